@@ -24,14 +24,11 @@ def count_where(df: DataFrame, cond: Column, name: str = "count") -> DataFrame:
 def distinct_count(df: DataFrame, col: str, keys: list[str] | None = None, name: str = "distinct") -> DataFrame:
     """Exact number of distinct non-null values of ``col``, overall or per key.
 
-    Planned as two aggregations: first per (keys, value), which removes
-    repeats with a shuffle spread over the values, then a count per key.
+    Spark plans this as an aggregation on (keys, value), which removes repeats
+    with a shuffle spread over the values, followed by a count per key.
     """
-    keys = keys or []
-    per_value = df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg()
-    if keys:
-        return per_value.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return per_value.agg(F.count(F.lit(1)).alias(name))
+    agg = F.count_distinct(F.col(col)).alias(name)
+    return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
 
 
 def approx_distinct_count(df: DataFrame, col: str, keys: list[str], name: str = "estimate",
