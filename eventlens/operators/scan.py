@@ -42,7 +42,7 @@ class Step:
 
     kind is one of:
       ``sum``, ``count``, ``max``, ``min``: inclusive running aggregate of expr;
-      ``max_before``: maximum of expr over the key's earlier rows only;
+      ``max_before``, ``min_before``: maximum / minimum of expr over the key's earlier rows only;
       ``first``: expr at the key's first row;
       ``prev``: expr at the key's previous row (null on the first row);
       ``next``: expr at the key's next row (null on the last row).
@@ -110,6 +110,9 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
         elif s.kind == "min":
             local[f"_l_{s.name}"] = F.min(s.expr).over(run)
             summary.append(F.min(s.expr).alias(f"_s_{s.name}"))
+        elif s.kind == "min_before":
+            local[f"_l_{s.name}"] = F.min(s.expr).over(w.rowsBetween(Window.unboundedPreceding, -1))
+            summary.append(F.min(s.expr).alias(f"_s_{s.name}"))
         elif s.kind == "first":
             local[f"_l_{s.name}"] = F.first(s.expr).over(run)
             summary.append(F.min_by(s.expr, ord_struct).alias(f"_s_{s.name}"))
@@ -133,7 +136,7 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
             carried[f"_c_{s.name}"] = F.sum(col).over(prior)
         elif s.kind in ("max", "max_before"):
             carried[f"_c_{s.name}"] = F.max(col).over(prior)
-        elif s.kind == "min":
+        elif s.kind in ("min", "min_before"):
             carried[f"_c_{s.name}"] = F.min(col).over(prior)
         elif s.kind == "first":
             carried[f"_c_{s.name}"] = F.first(col).over(prior)
@@ -153,7 +156,7 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
             out[s.name] = F.coalesce(cc, F.lit(0)) + lc
         elif s.kind in ("max", "max_before"):
             out[s.name] = F.greatest(cc, lc)
-        elif s.kind == "min":
+        elif s.kind in ("min", "min_before"):
             out[s.name] = F.least(cc, lc)
         elif s.kind == "first":
             out[s.name] = F.when(F.col("_c_blocks_before") > 0, cc).otherwise(lc)
