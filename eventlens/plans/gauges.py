@@ -416,3 +416,18 @@ def window_session_arrival(spark: SparkSession, base_dir: str, gap_seconds: int
                                               F.sum(F.col("vc").cast("bigint")).alias("vc_sum")])
     return d.select("id", F.timestamp_micros("session_start").alias("session_start"),
                     F.timestamp_micros("session_end").alias("session_end"), "readings", "vc_sum")
+
+
+RISE_SECONDS = 5
+
+
+def rising_alert(spark: SparkSession, base_dir: str, duration: int = RISE_SECONDS) -> DataFrame:
+    """Alerts when a gauge's level keeps rising for ``duration`` seconds with no flat or falling reading."""
+    from eventlens.operators.alerts import rising_alerts
+    d = rising_alerts(levels(spark, base_dir), "id", "vc", "ts", "seq", duration)
+    return d.select(F.col("key").alias("id"), "alert_ts", "armed_seq")
+
+
+def rising_alert_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The readings and, as a separate side output, the rising alerts."""
+    return {"readings": records(spark, base_dir, "sensor_log"), "alerts": rising_alert(spark, base_dir)}

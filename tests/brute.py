@@ -31,3 +31,27 @@ def reconcile(pays, receipts):
         if waiting is not None:
             unmatched.append(("pay" if waiting[1] == 0 else "receipt", waiting[0], tx, waiting[2][-1], False))
     return matches, unmatched
+
+
+def rising_alerts(rows, duration):
+    """rows: (seq, id, ts, vc) with vc not null. Sequential per-key timer simulation."""
+    by_key = defaultdict(list)
+    for seq, key, ts, vc in rows:
+        by_key[key].append((ts, seq, vc))
+    out = []
+    for key, evs in by_key.items():
+        evs.sort()
+        prev, deadline, armed = None, None, None
+        for ts, seq, vc in evs:
+            if deadline is not None and deadline <= ts:
+                out.append((key, deadline, armed))
+                deadline = None
+            if prev is None or vc > prev:
+                if deadline is None:
+                    deadline, armed = ts + duration, seq
+            else:
+                deadline = None
+            prev = vc
+        if deadline is not None:
+            out.append((key, deadline, armed))
+    return out
