@@ -21,7 +21,15 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "eventlens", extra: dict | None = None) -> SparkSession:
-    """A session for local runs and tests: UTC, AQE on, web UI off."""
+    """A session for local runs and tests: UTC, AQE on, web UI off.
+
+    The folder holding this package is added to PYTHONPATH before the JVM
+    starts, so local Python workers can import it for pandas functions.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -60,6 +68,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path for Python file I/O; other schemes are rejected."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    if "://" in uri:
+        raise ValueError(f"not a local or mounted path: {uri}")
+    return uri
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's files."""
     base = ensure_checkpoint_dir(spark)
