@@ -1,0 +1,260 @@
+"""Order-exact streaming jobs: micro-batches processed by the batch operators plus a small state table.
+
+Some jobs need every row in a global order that Spark's per-batch
+watermark does not give: lateness judged per row against everything that
+arrived before it, or two logs merged in ``seq`` order although their file
+streams advance independently. These jobs run in ``foreachBatch``: each
+batch is joined with a buffer carried from the previous batch, the batch
+operators of ``eventlens.operators`` compute what has become final, and
+the rest is buffered again. The buffer only holds rows newer than the
+watermark minus the job's time limit (or, for two logs, rows not yet
+covered by both), so it stays small.
+
+State and outputs are written under the batch id (``v=<id>`` and
+``_batch=<id>``), so a batch replayed after a failure rewrites the same
+files. ``finish`` closes everything still open once the input has ended.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.operators import patterns as P
+from eventlens.operators.reconcile import align
+from eventlens.operators.scan import Step, scan
+from eventlens.operators.transforms import route_by_tag
+from eventlens.plans.payments import matches
+from eventlens.sources.logs import read_log_stream
+from eventlens.streaming.common import start
+
+NO_TIME = -(2 ** 62)
+END = 2 ** 62
+
+
+class VersionedState:
+    """Small tables kept per batch id under one folder (``<name>/v=<batch id>``)."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _versions(self, name: str) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        out = []
+        for st in fs.listStatus(path):
+            n = st.getPath().getName()
+            if n.startswith("v="):
+                out.append(int(n[2:]))
+        return sorted(out)
+
+    def latest_before(self, name: str, batch_id: int) -> int | None:
+        earlier = [v for v in self._versions(name) if v < batch_id]
+        return earlier[-1] if earlier else None
+
+    def read(self, name: str, schema: str, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(os.path.join(self.folder, name, f"v={version}"))
+
+    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.folder, name, f"v={batch_id}"))
+
+
+def _write_output(df: DataFrame, result: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(os.path.join(result, f"_batch={batch_id}"))
+
+
+def read_output(spark: SparkSession, result: str, schema: str) -> DataFrame:
+    """All rows emitted by a buffered job."""
+    return spark.read.schema(schema).parquet(os.path.join(result, "_batch=*"))
+
+
+def _kept(rows: DataFrame, prev_max: int, delay: int) -> DataFrame:
+    """Rows not late: ts at most ``delay`` below the largest ts that arrived before them (any key)."""
+    d = scan(rows, [], ["seq"], [Step("_before", "max_before", F.col("ts"))], dedupe_on="seq")
+    before = F.greatest(F.col("_before"), F.lit(prev_max))
+    return d.filter(before - F.col("ts") <= delay).drop("_before")
+
+
+class _Job:
+    """One buffered job: the state schema, the batch step and the end-of-input step."""
+
+    META = "max_ts bigint, wm bigint, max_seq bigint"
+
+    def __init__(self, spark: SparkSession, state_dir: str, result: str):
+        self.spark = spark
+        self.state = VersionedState(spark, state_dir)
+        self.result = result
+
+    def _meta(self, version):
+        rows = self.state.read("meta", self.META, version).collect()
+        return tuple(rows[0]) if rows else (NO_TIME, NO_TIME, NO_TIME)
+
+    def _advance(self, batch: DataFrame, cols: list[str], max_ts: int, max_seq: int, delay: int):
+        """New rows of a batch (repeats of earlier seqs dropped), the kept ones, and the new maxima."""
+        rows = batch.select(*cols).filter(F.col("seq") > max_seq)
+        kept = _kept(rows, max_ts, delay)
+        top_ts, top_seq = rows.agg(F.max("ts"), F.max("seq")).first()
+        return kept, max(max_ts, top_ts if top_ts is not None else NO_TIME), \
+            max(max_seq, top_seq if top_seq is not None else NO_TIME)
+
+    def _save_meta(self, max_ts, wm, max_seq, batch_id):
+        self.state.write(self.spark.createDataFrame([(max_ts, wm, max_seq)], self.META), "meta", batch_id)
+
+    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        version = self.state.latest_before("meta", batch_id)
+        self.step(batch, batch_id, version, final=False)
+
+    def finish(self) -> None:
+        version = self.state.latest_before("meta", END)
+        batch_id = (version or 0) + 1
+        self.step(None, batch_id, version, final=True)
+
+
+class LoginBursts(_Job):
+    """Bursts of adjacent failed logins within ``limit`` seconds, under a shared watermark of ``delay``."""
+
+    BUFFER = "seq bigint, user_id bigint, event_type string, ts bigint"
+    OUT = "user_id bigint, first_seq bigint, last_seq bigint, first_ts bigint, last_ts bigint, fails int"
+
+    def __init__(self, spark, state_dir, result, limit: int = 2, delay: int = 2):
+        super().__init__(spark, state_dir, result)
+        self.limit, self.delay = limit, delay
+
+    def step(self, batch, batch_id, version, final):
+        max_ts, prev_wm, max_seq = self._meta(version)
+        buffer = self.state.read("buffer", self.BUFFER, version)
+        if batch is not None:
+            kept, max_ts, max_seq = self._advance(batch, ["seq", "user_id", "event_type", "ts"], max_ts, max_seq,
+                                                  self.delay)
+            combined = buffer.unionByName(kept)
+        else:
+            combined = buffer
+        wm = END if final else max_ts - self.delay
+        runs = P.burst_runs(combined, ["user_id"], "ts", "seq", F.col("event_type") == "fail", self.limit)
+        out = runs.filter((F.col("last_ts") > prev_wm) & (F.col("last_ts") <= wm))
+        _write_output(out.select(*[c.split()[0] for c in self.OUT.split(", ")]), self.result, batch_id)
+        self.state.write(combined.filter(F.col("ts") >= wm - self.limit), "buffer", batch_id)
+        self._save_meta(max_ts, wm, max_seq, batch_id)
+
+
+class OrderTimeouts(_Job):
+    """Creates classified as paid or timed out, under a shared watermark of ``delay`` seconds."""
+
+    BUFFER = "seq bigint, order_id bigint, event_type string, ts bigint, pending boolean"
+    OUT = "order_id bigint, create_seq bigint, create_ts bigint, status string, pay_seq bigint, pay_ts bigint"
+
+    def __init__(self, spark, state_dir, result, limit: int = 900, delay: int = 2):
+        super().__init__(spark, state_dir, result)
+        self.limit, self.delay = limit, delay
+
+    def step(self, batch, batch_id, version, final):
+        max_ts, _, max_seq = self._meta(version)
+        buffer = self.state.read("buffer", self.BUFFER, version)
+        if batch is not None:
+            kept, max_ts, max_seq = self._advance(batch, ["seq", "order_id", "event_type", "ts"], max_ts, max_seq,
+                                                  self.delay)
+            combined = buffer.unionByName(kept.withColumn("pending", F.col("event_type") == "create"))
+        else:
+            combined = buffer
+        wm = END if final else max_ts - self.delay
+        nxt = F.struct("event_type", "ts", "seq")
+        d = scan(combined, ["order_id"], ["ts", "seq"], [Step("_next", "next", nxt)], dedupe_on=None)
+        n = F.col("_next")
+        decided = (F.col("ts") + self.limit <= wm) | (n.isNotNull() & (n["ts"] <= wm))
+        is_create = F.col("event_type") == "create"
+        d = d.withColumn("_decided", is_create & F.col("pending") & decided)
+        paid = (n["event_type"] == "pay") & (n["ts"] - F.col("ts") < self.limit)
+        timeout = n.isNull() | (n["ts"] - F.col("ts") >= self.limit)
+        status = F.when(paid, F.lit("paid")).when(timeout, F.lit("timeout"))
+        out = d.filter("_decided").withColumn("status", status).filter(F.col("status").isNotNull()).select(
+            "order_id", F.col("seq").alias("create_seq"), F.col("ts").alias("create_ts"), "status",
+            F.when(paid, n["seq"]).alias("pay_seq"), F.when(paid, n["ts"]).alias("pay_ts"))
+        _write_output(out, self.result, batch_id)
+        keep = d.withColumn("pending", F.col("pending") & ~F.col("_decided")).filter(
+            F.col("pending") | (F.col("ts") >= wm - self.limit))
+        self.state.write(keep.select("seq", "order_id", "event_type", "ts", "pending"), "buffer", batch_id)
+        self._save_meta(max_ts, wm, max_seq, batch_id)
+
+
+class Reconcile(_Job):
+    """Payments matched to receipts from two logs read as streams, merged in exact seq order."""
+
+    EVENTS = "seq bigint, tx_id string, side int, order_id bigint, ts bigint, pay_channel string"
+    OUT = ("tx_id string, order_id bigint, pay_seq bigint, pay_ts bigint, receipt_seq bigint, receipt_ts bigint, "
+           "pay_channel string")
+    SEEN = "max_order_seq bigint, max_receipt_seq bigint, horizon bigint"
+
+    def step(self, batch, batch_id, version, final):
+        seen_rows = self.state.read("seen", self.SEEN, version).collect()
+        mo, mr, horizon = (seen_rows[0] if seen_rows else (NO_TIME, NO_TIME, NO_TIME))
+        buffer = self.state.read("buffer", self.EVENTS, version)
+        waiting = self.state.read("waiting", self.EVENTS, version)
+        if batch is not None:
+            tops = batch.groupBy("source").agg(F.max("seq").alias("m")).collect()
+            for r in tops:
+                if r["source"] == "order":
+                    mo = max(mo, r["m"])
+                else:
+                    mr = max(mr, r["m"])
+            events = batch.filter((F.col("seq") > horizon) & F.col("tx_id").isNotNull()).select(
+                *[c.split()[0] for c in self.EVENTS.split(", ")])
+            combined = buffer.unionByName(events).dropDuplicates(["seq", "side"])
+        else:
+            combined = buffer
+        new_horizon = END if final else min(mo, mr)
+        ready = combined.filter(F.col("seq") <= new_horizon)
+        seq_events = waiting.unionByName(ready).withColumn("_rid", F.struct("seq", "side"))
+        aligned = align(seq_events, "tx_id", ["seq", "side"], dedupe_on="_rid").drop("_rid")
+        _write_output(matches(aligned), self.result, batch_id)
+        still = aligned.filter(~F.col("in_match") & ~F.col("replaced")).select(
+            *[c.split()[0] for c in self.EVENTS.split(", ")])
+        self.state.write(still, "waiting", batch_id)
+        self.state.write(combined.filter(F.col("seq") > new_horizon), "buffer", batch_id)
+        self.state.write(self.spark.createDataFrame([(mo, mr, new_horizon)], self.SEEN), "seen", batch_id)
+        self._save_meta(0, 0, 0, batch_id)
+
+
+def _run(job: _Job, stream: DataFrame, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(job.run_batch)
+    return start(writer, checkpoint, available_now)
+
+
+def start_login_bursts(spark, source, checkpoint, result, available_now=True, max_files_per_trigger=None):
+    """Stream bursts of adjacent failed logins (2 s) with a 2 s shared watermark."""
+    job = LoginBursts(spark, os.path.join(checkpoint, "state"), result)
+    rows = read_log_stream(spark, source, "login_log", max_files_per_trigger)
+    return _run(job, rows, checkpoint, available_now), job
+
+
+def start_order_timeouts(spark, source, checkpoint, result, available_now=True, max_files_per_trigger=None):
+    """Stream paid / timed-out order creations (900 s) with a 2 s shared watermark."""
+    job = OrderTimeouts(spark, os.path.join(checkpoint, "state"), result)
+    rows = read_log_stream(spark, source, "order_log", max_files_per_trigger)
+    return _run(job, rows, checkpoint, available_now), job
+
+
+def start_reconcile(spark, orders_source, receipts_source, checkpoint, result, available_now=True,
+                    max_files_per_trigger=None):
+    """Stream payment reconciliation over the order and receipt logs."""
+    job = Reconcile(spark, os.path.join(checkpoint, "state"), result)
+    orders = read_log_stream(spark, orders_source, "order_log", max_files_per_trigger)
+    receipts = read_log_stream(spark, receipts_source, "receipt_log", max_files_per_trigger)
+    pays_ok = (F.col("event_type") == "pay") & (F.col("tx_id") != "")
+    o = orders.select("seq", F.when(pays_ok, F.col("tx_id")).alias("tx_id"), F.lit(0).alias("side"), "order_id",
+                      "ts", F.lit(None).cast("string").alias("pay_channel"), F.lit("order").alias("source"))
+    r = receipts.select("seq", "tx_id", F.lit(1).alias("side"), F.lit(None).cast("bigint").alias("order_id"),
+                        "ts", "pay_channel", F.lit("receipt").alias("source"))
+    return _run(job, o.unionByName(r), checkpoint, available_now), job
+
+
+def order_timeout_outputs(spark: SparkSession, result: str) -> dict[str, DataFrame]:
+    """The paid and timeout rows of the order stream as two outputs."""
+    return route_by_tag(read_output(spark, result, OrderTimeouts.OUT), ["paid", "timeout"], "status")

@@ -55,3 +55,21 @@ def rising_alerts(rows, duration):
         if deadline is not None:
             out.append((key, deadline, armed))
     return out
+
+
+def kept_by_watermark(rows, delay):
+    """rows: tuples starting (seq, ..., ts) in any order; keep those not late under a shared per-row watermark.
+
+    A row is late when its ts is more than ``delay`` below the largest ts of
+    rows with a smaller seq. Repeated seqs are kept once.
+    """
+    out, best, seen = [], None, set()
+    for r in sorted(rows, key=lambda r: r[0]):
+        if r[0] in seen:
+            continue
+        seen.add(r[0])
+        ts = r[-1]
+        if best is None or best - ts <= delay:
+            out.append(r)
+        best = ts if best is None else max(best, ts)
+    return out
