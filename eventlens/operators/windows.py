@@ -124,13 +124,40 @@ def on_time_rows(df: DataFrame, ts: str, size: int, delay: int, order: list[str]
 
 def apply_per_window(df: DataFrame, keys: list[str], ts: str, size: int,
                      func: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Run a pandas function on each whole (key, tumbling window) group.
-
-    The function receives all of a window's rows together with
-    ``window_start`` and ``window_end`` columns and returns rows of ``schema``.
-    Groups are one key's rows inside one window, so their size is bounded by
-    the window length.
+    """Run a pandas function over whole (key, tumbling window) groups.
+
+    Rows get ``window_start`` and ``window_end`` columns. Rows are hash
+    partitioned by (keys, window) and sorted inside each partition, so a
+    window never spans partitions; each call of ``func`` receives one or more
+    complete windows (a window cut by an Arrow batch boundary is held back
+    and joined to the next batch). A function that must see one window at a
+    time can be wrapped with ``one_window_at_a_time``. A window holds one
+    key's rows of one window length, so no call grows with the data.
     """
+    group = [*keys, "window_start"]
     d = df.withColumn("window_start", tumbling_start(ts, size)).withColumn(
         "window_end", F.col("window_start") + F.lit(size))
-    return d.groupBy(*keys, "window_start").applyInPandas(func, schema)
+    d = d.repartition(*[F.col(c) for c in group]).sortWithinPartitions(*group, ts)
+
+    def run(batches):
+        held = None
+        for pdf in batches:
+            if held is not None:
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            last = pdf[group].iloc[-1]
+            tail = (pdf[group] == last).all(axis=1)
+            held = pdf[tail]
+            if (~tail).any():
+                yield func(pdf[~tail])
+        if held is not None and len(held):
+            yield func(held)
+
+    return d.mapInPandas(run, schema)
+
+
+def one_window_at_a_time(func: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str]):
+    """Adapt a function of exactly one window's rows to ``apply_per_window``."""
+    def per_call(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [func(g) for _, g in pdf.groupby([*keys, "window_start"], sort=True)]
+        return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
+    return per_call

@@ -329,7 +329,7 @@ def window_process(spark: SparkSession, base_dir: str, size: int = SIZE) -> Data
 
 
 def _reemit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Whole-window function: re-emit each reading with its window bounds."""
+    """Whole-window function: re-emit each reading with its window bounds (any number of windows)."""
     return pdf[["seq", "id", "ts", "vc", "window_start", "window_end"]]
 
 

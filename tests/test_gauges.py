@@ -120,3 +120,27 @@ def test_count_windows_edges(spark):
     assert sorted((r.window_no, r.first_seq, r.last_seq, r.s) for r in t.collect()) == [(1, 1, 5, 15), (2, 6, 10, 40)]
     c = windows.count_windows_sliding(df, ["id"], ["seq"], 5, 2, [F.sum("vc").alias("s")], rows_per_block=2)
     assert [r.readings for r in c.orderBy("last_seq").collect()] == [2, 4, 5, 5, 5, 5]
+
+
+def test_one_window_at_a_time_sees_single_windows(spark):
+    df = six_readings(spark)
+    seen = windows.apply_per_window(
+        df, ["id"], "ts", 5,
+        windows.one_window_at_a_time(lambda g: g.assign(n=len(g))[["id", "window_start", "n"]], ["id"]),
+        "id string, window_start bigint, n long")
+    got = sorted(set((r.id, r.window_start, r.n) for r in seen.collect()))
+    assert got == [("a", 0, 3), ("a", 5, 1), ("b", 0, 1), ("b", 5, 1)]
+
+
+def test_window_apply_with_tiny_arrow_batches(spark, sf_mid):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        calls = windows.apply_per_window(
+            gauges.sensor_log(spark, sf_mid).dropDuplicates(["seq"]), ["id"], "ts", 5,
+            lambda pdf: pdf.groupby(["id", "window_start"]).size().reset_index(name="n"),
+            "id string, window_start bigint, n long")
+        got = {(r.id, r.window_start): r.n for r in calls.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {(r.id, r.window_start): r.readings for r in gauges.window_tumbling_event(spark, sf_mid).collect()}
+    assert got == want
