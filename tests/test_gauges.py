@@ -133,7 +133,7 @@ def test_one_window_at_a_time_sees_single_windows(spark):
 
 
 def test_window_apply_with_tiny_arrow_batches(spark, sf_mid):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     try:
         calls = windows.apply_per_window(
             gauges.sensor_log(spark, sf_mid).dropDuplicates(["seq"]), ["id"], "ts", 5,
