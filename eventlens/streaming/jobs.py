@@ -104,3 +104,39 @@ def start_jump_alerts(spark: SparkSession, source: str, checkpoint: str, result:
 def read_appended(spark: SparkSession, result: str, schema: str) -> DataFrame:
     """Rows appended by a file sink (only committed files are read)."""
     return spark.read.schema(schema).parquet(result)
+
+
+RUNNING_WORDS_SCHEMA = "seq bigint, pos int, word string, running_count bigint"
+RUNNING_WORDS_STATE = "count bigint, last_seq bigint, last_pos int"
+
+
+def _running_words(key, batches, state: GroupState):
+    count, last_seq, last_pos = state.get if state.exists else (0, None, None)
+    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["seq", "pos"]).sort_values(["seq", "pos"])
+    if last_seq is not None:
+        after = (pdf["seq"] > last_seq) | ((pdf["seq"] == last_seq) & (pdf["pos"] > last_pos))
+        pdf = pdf[after]
+    if pdf.empty:
+        yield pd.DataFrame({"seq": pd.Series([], dtype="int64"), "pos": pd.Series([], dtype="int32"),
+                            "word": pd.Series([], dtype=object), "running_count": pd.Series([], dtype="int64")})
+        return
+    pdf = pdf.assign(running_count=count + pd.RangeIndex(1, len(pdf) + 1).to_numpy())
+    state.update((int(pdf["running_count"].iloc[-1]), int(pdf["seq"].iloc[-1]), int(pdf["pos"].iloc[-1])))
+    yield pdf[["seq", "pos", "word", "running_count"]]
+
+
+def start_running_words(spark: SparkSession, source: str, checkpoint: str, result: str,
+                        available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Running count of every word occurrence from ``word_lines`` read as a stream.
+
+    The count so far and the last occurrence handled live in per-word state,
+    so a restart resumes without recounting lines; occurrences at or before
+    the last handled one are repeats and ignored.
+    """
+    from eventlens.plans.text import split_words
+    lines = read_log_stream(spark, source, "word_lines", max_files_per_trigger).select("seq", "line")
+    occ = split_words(lines)
+    counted = occ.groupBy("word").applyInPandasWithState(
+        _running_words, RUNNING_WORDS_SCHEMA, RUNNING_WORDS_STATE, "append", GroupStateTimeout.NoTimeout)
+    writer = counted.writeStream.outputMode("append").format("parquet").option("path", result)
+    return start(writer, checkpoint, available_now)
