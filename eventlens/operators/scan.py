@@ -58,7 +58,17 @@ def with_blocks(df: DataFrame, order: list[str], width: int | None = None,
     """Add the block number of each row (contiguous ranges of the first order column)."""
     if width is None:
         width = block_width(df, order[0], rows_per_block)
-    return df.withColumn(BLOCK, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint"))
+    return df.withColumn(BLOCK, block_of(order[0], width))
+
+
+def block_of(col: str, width: int) -> Column:
+    """floor(col / width) in exact integer arithmetic; never null.
+
+    Being non-null keeps Spark from inferring an ``isnotnull`` filter on one
+    branch of the scan only, so the summary branch reuses the main shuffle.
+    """
+    x = f"CAST(`{col}` AS BIGINT)"
+    return F.expr(f"coalesce(({x} - pmod({x}, {int(width)}L)) div {int(width)}L, 0L)")
 
 
 def block_window(keys: list[str], order: list[str]):
@@ -86,6 +96,7 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
     one shuffle.
     """
     d = df if blocked else with_blocks(df, order, width, rows_per_block)
+    input_cols = list(d.columns)
     if dedupe_on:
         d = drop_repeats(d, keys, order, dedupe_on)
     w = block_window(keys, order)
@@ -126,7 +137,13 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
             raise ValueError(f"unknown scan step kind: {s.kind}")
     d = d.withColumns(local)
 
+    # Referencing every input column keeps the summary branch's scan identical
+    # to the main branch's, so Spark reuses one shuffle for both.
+    summary.append(F.max(F.hash(*[F.col(c) for c in input_cols])).alias("_s_same_input"))
     summ = d.groupBy(*keys, BLOCK).agg(*summary)
+    # An always-true filter on that column keeps it from being pruned away.
+    same = F.col("_s_same_input")
+    summ = summ.filter(same.isNull() | same.isNotNull())
     wb = Window.partitionBy(*keys).orderBy(BLOCK)
     prior = wb.rowsBetween(Window.unboundedPreceding, -1)
     carried = {"_c_blocks_before": F.count(F.lit(1)).over(prior)}

@@ -201,9 +201,14 @@ def sensor_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_log(spark, base_dir, "sensor_log")
 
 
-def levels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings with a level, for the rolling jobs."""
-    return sensor_log(spark, base_dir).select("seq", "id", "ts", "vc").filter(F.col("vc").isNotNull())
+def levels(spark: SparkSession, base_dir: str, with_ts: bool = True) -> DataFrame:
+    """Readings with a level, for the rolling jobs.
+
+    Order-aware jobs pass only the columns they use, so the scan's summary
+    branch reads exactly what the main branch reads and shares its shuffle.
+    """
+    cols = ["seq", "id", "ts", "vc"] if with_ts else ["seq", "id", "vc"]
+    return sensor_log(spark, base_dir).select(*cols).filter(F.col("vc").isNotNull())
 
 
 def rolling_max(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,17 +231,17 @@ def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Level sum per gauge after each reading (bigint)."""
-    return rolling.running_sum(levels(spark, base_dir), ["id"], "vc", ORDER).select("seq", "id", "running_sum")
+    return rolling.running_sum(levels(spark, base_dir, False), ["id"], "vc", ORDER).select("seq", "id", "running_sum")
 
 
 def running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean level per gauge after each reading."""
-    return rolling.running_avg(levels(spark, base_dir), ["id"], "vc", ORDER).select("seq", "id", "running_avg")
+    return rolling.running_avg(levels(spark, base_dir, False), ["id"], "vc", ORDER).select("seq", "id", "running_avg")
 
 
 def running_top_k(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """The gauge's k highest levels so far after each reading, descending, duplicates kept."""
-    return rolling.running_top_k(levels(spark, base_dir), ["id"], "vc", ORDER, k=k).select("seq", "id", "top")
+    return rolling.running_top_k(levels(spark, base_dir, False), ["id"], "vc", ORDER, k=k).select("seq", "id", "top")
 
 
 def jump_alert(spark: SparkSession, base_dir: str, limit: int = JUMP_LIMIT) -> DataFrame:
@@ -250,7 +255,7 @@ def side_output(spark: SparkSession, base_dir: str, limit: int = JUMP_LIMIT) ->
 
     ``route_by_tag`` splits the result into one DataFrame per tag.
     """
-    d = rolling.previous_value(levels(spark, base_dir), ["id"], "vc", ORDER, "prev_vc")
+    d = rolling.previous_value(levels(spark, base_dir, False), ["id"], "vc", ORDER, "prev_vc")
     jump = F.abs(F.col("vc") - F.col("prev_vc")) > F.lit(limit)
     tags = F.when(jump, F.array(F.lit("main"), F.lit("alert"))).otherwise(F.array(F.lit("main")))
     return d.select(F.explode(tags).alias("tag"), "seq", "id", "vc")
@@ -342,7 +347,8 @@ def window_apply(spark: SparkSession, base_dir: str, size: int = SIZE) -> DataFr
 
 def window_session_event(spark: SparkSession, base_dir: str, gap: int = GAP) -> DataFrame:
     """Event-time sessions per gauge: readings up to ``gap`` seconds apart share a session."""
-    d = windows.sessions(sensor_log(spark, base_dir), ["id"], F.col("ts"), F.col("ts") + F.lit(gap),
+    d = windows.sessions(sensor_log(spark, base_dir).select("seq", "id", "ts", "vc"), ["id"], F.col("ts"),
+                         F.col("ts") + F.lit(gap),
                          ["ts", "seq"], [F.count(F.lit(1)).alias("readings"),
                                          F.sum(F.col("vc").cast("bigint")).alias("vc_sum")])
     return d.select("id", "session_start", "session_end", "readings", "vc_sum")
@@ -354,7 +360,7 @@ def _dynamic_gap_ok(gap_col: str):
 
 def window_session_dynamic(spark: SparkSession, base_dir: str, gap_col: str = "vc") -> DataFrame:
     """Event-time sessions per gauge where each reading's span is [ts, ts + its gap column)."""
-    ok = sensor_log(spark, base_dir).filter(_dynamic_gap_ok(gap_col))
+    ok = sensor_log(spark, base_dir).select("seq", "id", "ts", gap_col).filter(_dynamic_gap_ok(gap_col))
     d = windows.sessions(ok, ["id"], F.col("ts"), F.col("ts") + F.col(gap_col).cast("bigint"),
                          ["ts", "seq"], [F.count(F.lit(1)).alias("readings")])
     return d.select("id", "session_start", "session_end", "readings")
@@ -367,14 +373,14 @@ def window_session_dynamic_errors(spark: SparkSession, base_dir: str, gap_col: s
 
 def window_count_tumbling(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
     """Level sums over each run of ``size`` consecutive readings per gauge; incomplete runs never fire."""
-    d = windows.count_windows_tumbling(sensor_log(spark, base_dir), ["id"], ORDER, size,
+    d = windows.count_windows_tumbling(sensor_log(spark, base_dir).select("seq", "id", "vc"), ["id"], ORDER, size,
                                        [F.sum(F.col("vc").cast("bigint")).alias("vc_sum")])
     return d.select("id", "window_no", "first_seq", "last_seq", "vc_sum")
 
 
 def window_count_sliding(spark: SparkSession, base_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
     """On every ``slide``-th reading of a gauge, the level sum over its last ``size`` readings."""
-    d = windows.count_windows_sliding(sensor_log(spark, base_dir), ["id"], ORDER, size, slide,
+    d = windows.count_windows_sliding(sensor_log(spark, base_dir).select("seq", "id", "vc"), ["id"], ORDER, size, slide,
                                       [F.sum(F.col("vc").cast("bigint")).alias("vc_sum")])
     return d.select("id", "last_seq", "readings", "vc_sum")
 
@@ -410,7 +416,7 @@ def window_sliding_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_session_arrival(spark: SparkSession, base_dir: str, gap_seconds: int = GAP) -> DataFrame:
     """Arrival-time sessions per gauge with a ``gap_seconds`` gap: count and level sum."""
-    raw = sensor_log(spark, base_dir).withColumn("_arr_us", F.unix_micros("arrival_ts"))
+    raw = sensor_log(spark, base_dir).select("seq", "id", "vc", F.unix_micros("arrival_ts").alias("_arr_us"))
     d = windows.sessions(raw, ["id"], F.col("_arr_us"), F.col("_arr_us") + F.lit(gap_seconds * 1_000_000),
                          ["_arr_us", "seq"], [F.count(F.lit(1)).alias("readings"),
                                               F.sum(F.col("vc").cast("bigint")).alias("vc_sum")])

@@ -153,9 +153,13 @@ FROM f a JOIN f b ON b.user_id = a.user_id AND b.island = a.island AND b.pos > a
 """
 
 
-def logins(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw login records (copies dropped inside the order-aware scans)."""
-    return read_log(spark, base_dir, "login_log").select("seq", "user_id", "ip", "event_type", "ts")
+def logins(spark: SparkSession, base_dir: str, with_ip: bool = False) -> DataFrame:
+    """Raw login records (copies dropped inside the order-aware scans).
+
+    Only the columns a job uses are read, so each scan's branches share one shuffle.
+    """
+    cols = ["seq", "user_id", "ip", "event_type", "ts"] if with_ip else ["seq", "user_id", "event_type", "ts"]
+    return read_log(spark, base_dir, "login_log").select(*cols)
 
 
 def _records(spark, base_dir):
@@ -194,8 +198,9 @@ def pattern_not_next(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select("user_id", F.col("seq").alias("a_seq"), F.col("ts").alias("a_ts"))
 
 
-def _followed(spark, base_dir):
-    return P.followed_by(logins(spark, base_dir), KEYS, "ts", "seq", is_fail(), is_success(), ["ip"])
+def _followed(spark, base_dir, with_ip: bool = False):
+    carry = ["ip"] if with_ip else []
+    return P.followed_by(logins(spark, base_dir, with_ip), KEYS, "ts", "seq", is_fail(), is_success(), carry)
 
 
 def pattern_followed_by(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,7 +210,7 @@ def pattern_followed_by(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pattern_select(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each 'failure followed by success' match projected from its named stages."""
-    d = _followed(spark, base_dir).filter(F.col("later").isNotNull())
+    d = _followed(spark, base_dir, with_ip=True).filter(F.col("later").isNotNull())
     return d.select("user_id", F.col("seq").alias("a_seq"), F.col("ip").alias("fail_ip"),
                     F.col("later.ip").alias("success_ip"), (F.col("later.ts") - F.col("ts")).alias("wait_s"),
                     (F.col("ip") == F.col("later.ip")).alias("same_ip"))

@@ -43,7 +43,7 @@ def test_bursts_across_small_blocks(spark, sf_mid):
 
 
 def test_followed_by_across_small_blocks(spark, sf_mid):
-    d = P.followed_by(L.logins(spark, sf_mid), ["user_id"], "ts", "seq", L.is_fail(), L.is_success(), ["ip"],
+    d = P.followed_by(L.logins(spark, sf_mid, with_ip=True), ["user_id"], "ts", "seq", L.is_fail(), L.is_success(), ["ip"],
                       rows_per_block=23).filter("later is not null")
     assert_same(L._pair_cols(d, "later"), duck(sf_mid), L.PATTERN_FOLLOWED_BY_SQL)
 
