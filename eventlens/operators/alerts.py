@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import Step, scan
+from eventlens.session import ship_package
 
 ALERT_SCHEMA = "key string, alert_ts bigint, armed_seq bigint"
 
@@ -82,6 +83,7 @@ def rising_alerts(df: DataFrame, key: str, value: str, time: str, id_col: str, d
     Consecutive runs of a key are handed to the pandas function in batches of
     ``runs_per_group``, so one call handles many short runs.
     """
+    ship_package(df.sparkSession)
     order = [time, id_col]
     d = scan(df, [key], order, [Step("_prev", "prev", F.col(value))], keep_block=True, dedupe_on=id_col, **kw)
     rise = F.col("_prev").isNull() | (F.col(value) > F.col("_prev"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import sliding_starts, tumbling_start
 from eventlens.operators.scan import Step, positions, scan
+from eventlens.session import ship_package
 
 
 def tumbling(df: DataFrame, keys: list[str], ts: str, size: int, aggs: list[Column]) -> DataFrame:
@@ -134,6 +135,7 @@ def apply_per_window(df: DataFrame, keys: list[str], ts: str, size: int,
     time can be wrapped with ``one_window_at_a_time``. A window holds one
     key's rows of one window length, so no call grows with the data.
     """
+    ship_package(df.sparkSession)
     group = [*keys, "window_start"]
     d = df.withColumn("window_start", tumbling_start(ts, size)).withColumn(
         "window_end", F.col("window_start") + F.lit(size))

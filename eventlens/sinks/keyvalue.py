@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import ship_package
+
 
 def latest_json(df: DataFrame, key: Column, fields: list[str], order_col: str = "seq") -> DataFrame:
     """(key, value): the JSON object of ``fields`` from the row with the largest ``order_col`` per key.
@@ -63,6 +65,7 @@ def deliver(df: DataFrame, client_factory: Callable[[], object], write: Callable
     come from the caller); ``write(client, rows)`` sends one batch. A client
     with a ``close`` method is closed even when a batch fails.
     """
+    ship_package(df.sparkSession)
     def run(rows):
         client = client_factory()
         try:

@@ -15,9 +15,12 @@ from collections.abc import Callable
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from eventlens.session import ship_package
+
 
 def write_each(df: DataFrame, make_writer: Callable[[], object], epoch_id: int = 0) -> None:
     """Run a writer over a batch DataFrame: one open and one close per task."""
+    ship_package(df.sparkSession)
     def run(rows):
         writer = make_writer()
         ctx = TaskContext.get()
@@ -37,6 +40,7 @@ def write_each(df: DataFrame, make_writer: Callable[[], object], epoch_id: int =
 
 def write_each_stream(df: DataFrame, make_writer: Callable[[], object], checkpoint: str):
     """Run a writer over every micro-batch of a stream (``writeStream.foreach``)."""
+    ship_package(df.sparkSession)
     return df.writeStream.option("checkpointLocation", checkpoint).foreach(make_writer()).start()
 
 

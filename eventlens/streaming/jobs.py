@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.sources.logs import read_log_stream
+from eventlens.session import ship_package
 from eventlens.streaming.common import drop_repeats, read_totals, read_upserted, start, upsert_batches
 
 CLICK_KEYS = ["province", "ad_id"]
@@ -93,6 +94,7 @@ def start_jump_alerts(spark: SparkSession, source: str, checkpoint: str, result:
     seq is not beyond the last one handled for its gauge is a repeat and is
     ignored. Alerts are appended to ``result``.
     """
+    ship_package(spark)
     rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger).select("seq", "id", "ts", "vc")
     rows = rows.filter(F.col("vc").isNotNull())
     alerts = rows.groupBy("id").applyInPandasWithState(
@@ -134,6 +136,7 @@ def start_running_words(spark: SparkSession, source: str, checkpoint: str, resul
     the last handled one are repeats and ignored.
     """
     from eventlens.plans.text import split_words
+    ship_package(spark)
     lines = read_log_stream(spark, source, "word_lines", max_files_per_trigger).select("seq", "line")
     occ = split_words(lines)
     counted = occ.groupBy("word").applyInPandasWithState(

@@ -64,3 +64,16 @@ def test_text_round_trip(spark, tmp_path):
     path = str(tmp_path / "lines")
     write_text(df, path, files=3)
     assert sorted(r.value for r in read_text(spark, path).collect()) == sorted(values)
+
+
+def test_write_ingested_reruns_the_same(spark, sf_small, tmp_path):
+    out = str(tmp_path / "ingested")
+    first = landing.write_ingested(spark, sf_small, out)
+    snap = {k: sorted(map(tuple, spark.read.parquet(p).collect())) for k, p in first.items()}
+    landing.write_ingested(spark, sf_small, out)
+    again = {k: sorted(map(tuple, spark.read.parquet(p).collect())) for k, p in first.items()}
+    assert snap == again
+    status = landing.ingest_delimited(spark, sf_small)
+    ok = status.filter("ok").count()
+    assert sum(len(v) for k, v in snap.items() if k != "quarantine") == ok
+    assert len(snap["quarantine"]) == status.count() - ok
