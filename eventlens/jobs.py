@@ -10,6 +10,7 @@ JOBS = {
         ads.ad_clicks_by_province, ads.ad_clicks_by_province_hourly, ads.map_project,
         shop.page_views, shop.unique_visitors, shop.filter_rows, shop.hourly_page_views,
         shop.hourly_unique_visitors, shop.unique_visitors_approx, shop.hourly_top_items,
+        shop.page_views_running, shop.unique_visitors_running,
         marketing.marketing_by_channel, marketing.marketing_by_behavior, marketing.marketing_by_channel_hourly,
         gauges.rolling_max, gauges.rolling_max_by, gauges.rolling_reduce, gauges.running_sum, gauges.running_avg,
         gauges.running_top_k, gauges.jump_alert, gauges.side_output, gauges.key_by, gauges.keyed_process,

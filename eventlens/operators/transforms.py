@@ -84,3 +84,35 @@ def connect(left: DataFrame, right: DataFrame, left_map: dict[str, Column], righ
     a = left.select(F.lit(sides[0]).alias(side_col), *[c.alias(n) for n, c in left_map.items()])
     b = right.select(F.lit(sides[1]).alias(side_col), *[c.alias(n) for n, c in right_map.items()])
     return a.unionByName(b)
+
+
+def flat_map_with_setup(df: DataFrame, setup, process, teardown, schema: str) -> DataFrame:
+    """Run a user row function with per-task setup and teardown (``mapInPandas``).
+
+    ``setup()`` returns a context built once per task, ``process(ctx, pdf)``
+    maps a pandas batch to zero or more output rows, and ``teardown(ctx)``
+    runs when the task ends, also after a failure.
+    """
+    from eventlens.session import ship_package
+    ship_package(df.sparkSession)
+
+    def run(batches):
+        ctx = setup()
+        try:
+            for pdf in batches:
+                yield process(ctx, pdf)
+        finally:
+            teardown(ctx)
+
+    return df.mapInPandas(run, schema)
+
+
+def process_per_key(df: DataFrame, keys: list[str], func, schema: str) -> DataFrame:
+    """Run a user pandas function over all rows of each key (``applyInPandas``).
+
+    Use it only when a key's rows are bounded; order-aware logic that can be
+    written with columns belongs in the blocked scan instead.
+    """
+    from eventlens.session import ship_package
+    ship_package(df.sparkSession)
+    return df.groupBy(*keys).applyInPandas(func, schema)

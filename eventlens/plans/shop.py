@@ -139,3 +139,45 @@ def hourly_top_items(spark: SparkSession, base_dir: str, k: int = 3) -> DataFram
     per_item = views.groupBy("window_start", "item_id").agg(F.count(F.lit(1)).alias("views"))
     top = top_k_per_group(per_item, "window_start", "views", k)
     return top.select("window_start", "item_id", "views", F.col("rank").cast("int").alias("rank"))
+
+
+PAGE_VIEWS_RUNNING_SQL = """
+SELECT seq, row_number() OVER (ORDER BY seq) AS page_views
+FROM (SELECT DISTINCT seq, behavior FROM user_behavior) t WHERE behavior = 'pv'
+"""
+
+UNIQUE_VISITORS_RUNNING_SQL = """
+SELECT seq, SUM(CASE WHEN user_id IS NOT NULL AND rn = 1 THEN 1 ELSE 0 END)
+            OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS unique_visitors
+FROM (SELECT seq, user_id, row_number() OVER (PARTITION BY user_id ORDER BY seq) AS rn
+      FROM (SELECT DISTINCT seq, user_id, behavior FROM user_behavior) t WHERE behavior = 'pv') x
+"""
+
+
+def page_views_running(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After each page view in arrival order, the page views so far (one update per view).
+
+    A global running count: a blocked scan over seq ranges with the block
+    totals carried forward, so no single task sees all rows.
+    """
+    from eventlens.operators.scan import Step, scan
+    views = read_log(spark, base_dir, "user_behavior").select("seq", "behavior").filter(is_page_view())
+    return scan(views, [], ["seq"], [Step("page_views", "count", F.lit(1))]).select("seq", "page_views")
+
+
+def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After each page view in arrival order, the distinct visitors so far.
+
+    A view counts when it is its user's first (a per-user scan, which spreads
+    a hot user over blocks); a global running sum of those flags follows.
+    Anonymous views (null user) never count.
+    """
+    from eventlens.operators.scan import Step, scan
+    views = read_log(spark, base_dir, "user_behavior").select("seq", "user_id", "behavior").filter(is_page_view())
+    known = scan(views.filter(F.col("user_id").isNotNull()).select("seq", "user_id"), ["user_id"], ["seq"],
+                 [Step("_nth", "count", F.lit(1))])
+    firsts = known.select("seq", (F.col("_nth") == 1).cast("int").alias("_first"))
+    anonymous = views.filter(F.col("user_id").isNull()).select("seq", F.lit(0).alias("_first"))
+    flags = firsts.unionByName(anonymous)
+    d = scan(flags, [], ["seq"], [Step("unique_visitors", "sum", F.col("_first").cast("bigint"))])
+    return d.select("seq", "unique_visitors")

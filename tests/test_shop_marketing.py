@@ -45,3 +45,29 @@ def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame(rows, "window_start bigint, item_id bigint, views bigint")
     got = sorted((r.window_start, r.item_id, r.rank) for r in shop.top_k_per_group(df, "window_start", "views", 3).collect())
     assert got == [(0, 1, 1), (0, 2, 1), (0, 3, 3), (0, 4, 3), (3600, 9, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_running_forms_match_sql(spark, data_root, folder):
+    import os
+    sf = os.path.join(data_root, folder)
+    assert_same(shop.page_views_running(spark, sf), duck(sf), shop.PAGE_VIEWS_RUNNING_SQL)
+    assert_same(shop.unique_visitors_running(spark, sf), duck(sf), shop.UNIQUE_VISITORS_RUNNING_SQL)
+
+
+def test_generated_feeds_are_reproducible(spark):
+    from eventlens.sources import generated
+    a = generated.generate_sensor(spark, 500, seed=3, partitions=4).collect()
+    b = generated.generate_sensor(spark, 500, seed=3, partitions=2).collect()
+    assert sorted(a) == sorted(b)
+    assert all(0 <= r.vc < 100 for r in a) and len({r.id for r in a}) > 100
+    m = generated.generate_marketing(spark, 300, seed=1)
+    assert {r.channel for r in m.collect()} <= set(generated.CHANNELS)
+
+
+def test_flat_map_with_setup_runs_teardown(spark):
+    from eventlens.operators.transforms import flat_map_with_setup
+    df = spark.range(10).selectExpr("id AS seq", "concat('w', id) AS word")
+    out = flat_map_with_setup(df, lambda: {"prefix": ">"}, lambda ctx, pdf: pdf.assign(word=ctx["prefix"] + pdf["word"]),
+                              lambda ctx: None, "seq long, word string")
+    assert sorted(r.word for r in out.collect())[0] == ">w0"
