@@ -222,6 +222,54 @@ class Reconcile(_Job):
         self._save_meta(0, 0, 0, batch_id)
 
 
+class WatermarkWindows(_Job):
+    """Readings per key and tumbling window, late rows dropped, windows emitted once closed.
+
+    A row is late when its window [w, w + size) ended at or before the
+    shared watermark (largest earlier ts minus ``delay``). Open windows'
+    counts live in the state table; a window is emitted once the watermark
+    passes its end, so each window is written exactly once.
+    """
+
+    OPEN = "id string, window_start bigint, readings bigint"
+    OUT = "id string, window_start bigint, window_end bigint, readings bigint"
+
+    def __init__(self, spark, state_dir, result, size: int = 5, delay: int = 2):
+        super().__init__(spark, state_dir, result)
+        self.size, self.delay = size, delay
+
+    def step(self, batch, batch_id, version, final):
+        max_ts, _, max_seq = self._meta(version)
+        open_windows = self.state.read("open", self.OPEN, version)
+        if batch is not None:
+            rows = batch.select("seq", "id", "ts").filter(F.col("seq") > max_seq)
+            d = scan(rows, [], ["seq"], [Step("_before", "max_before", F.col("ts"))], dedupe_on="seq")
+            start = F.floor(F.col("ts") / self.size).cast("bigint") * self.size
+            wm_before = F.greatest(F.col("_before"), F.lit(max_ts)) - self.delay
+            kept = d.withColumn("window_start", start).filter(wm_before < F.col("window_start") + self.size)
+            counts = kept.groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("readings"))
+            top_ts, top_seq = rows.agg(F.max("ts"), F.max("seq")).first()
+            max_ts = max(max_ts, top_ts if top_ts is not None else NO_TIME)
+            max_seq = max(max_seq, top_seq if top_seq is not None else NO_TIME)
+            open_windows = (open_windows.unionByName(counts).groupBy("id", "window_start")
+                            .agg(F.sum("readings").alias("readings")))
+        wm = END if final else max_ts - self.delay
+        closed = F.col("window_start") + self.size <= wm
+        _write_output(open_windows.filter(closed).select(
+            "id", "window_start", (F.col("window_start") + self.size).alias("window_end"), "readings"),
+            self.result, batch_id)
+        self.state.write(open_windows.filter(~closed), "open", batch_id)
+        self._save_meta(max_ts, wm, max_seq, batch_id)
+
+
+def start_watermark_windows(spark, source, checkpoint, result, size: int = 5, delay: int = 2,
+                            available_now=True, max_files_per_trigger=None):
+    """Stream per-gauge window counts under a shared watermark, each window emitted once closed."""
+    job = WatermarkWindows(spark, os.path.join(checkpoint, "state"), result, size, delay)
+    rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger)
+    return _run(job, rows, checkpoint, available_now), job
+
+
 def _run(job: _Job, stream: DataFrame, checkpoint: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(job.run_batch)
     return start(writer, checkpoint, available_now)

@@ -143,3 +143,25 @@ def start_running_words(spark: SparkSession, source: str, checkpoint: str, resul
         _running_words, RUNNING_WORDS_SCHEMA, RUNNING_WORDS_STATE, "append", GroupStateTimeout.NoTimeout)
     writer = counted.writeStream.outputMode("append").format("parquet").option("path", result)
     return start(writer, checkpoint, available_now)
+
+
+def start_window_counts(spark: SparkSession, source: str, checkpoint: str, result: str, size: str = "5 seconds",
+                        delay: str = "2 seconds", available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
+    """Readings per gauge and event-time window with Spark's own watermark, appended once closed.
+
+    Spark advances the watermark between micro-batches, so lateness is judged
+    at batch granularity; ``streaming.buffered.start_watermark_windows``
+    judges it per row. Repeated deliveries of a reading count once.
+    """
+    rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger).select("seq", "id", "ts")
+    timed = rows.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    counts = (timed.dropDuplicatesWithinWatermark(["seq"])
+              .groupBy("id", F.window("event_time", size).alias("w")).agg(F.count(F.lit(1)).alias("readings"))
+              .select("id", F.unix_seconds(F.col("w.start")).alias("window_start"),
+                      F.unix_seconds(F.col("w.end")).alias("window_end"), "readings"))
+    writer = counts.writeStream.outputMode("append").format("parquet").option("path", result)
+    return start(writer, checkpoint, available_now)
+
+
+WINDOW_COUNTS_SCHEMA = "id string, window_start bigint, window_end bigint, readings bigint"
