@@ -53,11 +53,21 @@ class Step:
     expr: Column
 
 
+WIDTH_CONF = "eventlens.scan.blockWidth.{column}"
+
+
 def with_blocks(df: DataFrame, order: list[str], width: int | None = None,
                 rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Add the block number of each row (contiguous ranges of the first order column)."""
+    """Add the block number of each row (contiguous ranges of the first order column).
+
+    The width is, in this order: the ``width`` argument, the session setting
+    ``eventlens.scan.blockWidth.<column>`` (so production jobs with a known
+    density of their order column skip the statistics pass), or computed
+    from the column's min, max and count.
+    """
     if width is None:
-        width = block_width(df, order[0], rows_per_block)
+        configured = df.sparkSession.conf.get(WIDTH_CONF.format(column=order[0]), None)
+        width = int(configured) if configured else block_width(df, order[0], rows_per_block)
     return df.withColumn(BLOCK, block_of(order[0], width))
 
 

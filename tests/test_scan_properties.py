@@ -44,3 +44,14 @@ def test_scan_matches_sequential(spark, rows, width, copies):
              Step("mb", "max_before", F.col("v"))]
     got = {r.seq: (r.s, r.c, r.m, r.f, r.p, r.n, r.mb) for r in scan(df, ["key"], ["seq"], steps, width=width).collect()}
     assert got == expected(list({d[0]: d for d in data}.values()))
+
+
+def test_block_width_from_session_setting(spark):
+    from eventlens.operators.scan import BLOCK, with_blocks
+    df = spark.createDataFrame([(i, "k") for i in range(0, 100, 7)], "seq bigint, key string")
+    spark.conf.set("eventlens.scan.blockWidth.seq", "10")
+    try:
+        blocks = [r[BLOCK] for r in with_blocks(df, ["seq"]).orderBy("seq").collect()]
+    finally:
+        spark.conf.unset("eventlens.scan.blockWidth.seq")
+    assert blocks == [s // 10 for s in range(0, 100, 7)]
