@@ -165,3 +165,55 @@ def start_window_counts(spark: SparkSession, source: str, checkpoint: str, resul
 
 
 WINDOW_COUNTS_SCHEMA = "id string, window_start bigint, window_end bigint, readings bigint"
+
+
+ROLLING_SCHEMA = ("seq bigint, id string, first_ts bigint, running_sum bigint, running_avg double, max_vc int, "
+                  "max_seq bigint, max_ts bigint, top array<int>")
+ROLLING_STATE = ("last_seq bigint, n bigint, total bigint, first_ts bigint, max_vc int, max_seq bigint, "
+                 "max_ts bigint, top array<int>")
+
+
+def _rolling(k: int):
+    def step(key, batches, state: GroupState):
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+        if state.exists:
+            last_seq, n, total, first_ts, max_vc, max_seq, max_ts, top = state.get
+            top = list(top)
+            pdf = pdf[pdf["seq"] > last_seq]
+        else:
+            n, total, first_ts, max_vc, max_seq, max_ts, top = 0, 0, None, None, None, None, []
+        rows = []
+        for seq, ts, vc in zip(pdf["seq"].tolist(), pdf["ts"].tolist(), pdf["vc"].tolist()):
+            n += 1
+            total += vc
+            if first_ts is None:
+                first_ts = ts
+            if max_vc is None or vc > max_vc:
+                max_vc, max_seq, max_ts = vc, seq, ts
+            top = sorted(top + [vc], reverse=True)[:k]
+            rows.append((seq, key[0], first_ts, total, total / n, max_vc, max_seq, max_ts, list(top)))
+        if rows:
+            state.update((rows[-1][0], n, total, first_ts, max_vc, max_seq, max_ts, top))
+        cols = ["seq", "id", "first_ts", "running_sum", "running_avg", "max_vc", "max_seq", "max_ts", "top"]
+        out = pd.DataFrame(rows, columns=cols)
+        yield out.astype({"seq": "int64", "first_ts": "int64", "running_sum": "int64", "running_avg": "float64",
+                          "max_vc": "int32", "max_seq": "int64", "max_ts": "int64"})
+
+    return step
+
+
+def start_rolling(spark: SparkSession, source: str, checkpoint: str, result: str, k: int = 3,
+                  available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Per-gauge rolling values after every reading, kept in checkpointed state across batches.
+
+    One row per reading with a level: the gauge's first ts, running sum and
+    mean, the reading holding the maximum so far (earliest on ties) and the
+    k highest levels. State per gauge is a fixed handful of values plus k
+    levels; readings at or before the last handled seq are repeats.
+    """
+    ship_package(spark)
+    rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger).select("seq", "id", "ts", "vc")
+    out = rows.filter(F.col("vc").isNotNull()).groupBy("id").applyInPandasWithState(
+        _rolling(k), ROLLING_SCHEMA, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)
+    return start(out.writeStream.outputMode("append").format("parquet").option("path", result), checkpoint,
+                 available_now)
