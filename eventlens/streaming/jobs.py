@@ -217,3 +217,26 @@ def start_rolling(spark: SparkSession, source: str, checkpoint: str, result: str
         _rolling(k), ROLLING_SCHEMA, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)
     return start(out.writeStream.outputMode("append").format("parquet").option("path", result), checkpoint,
                  available_now)
+
+
+SESSION_SCHEMA = "id string, session_start bigint, session_end bigint, readings bigint, vc_sum bigint"
+
+
+def start_sessions(spark: SparkSession, source: str, checkpoint: str, result: str, gap: str = "5 seconds",
+                   delay: str = "2 seconds", available_now: bool = True,
+                   max_files_per_trigger: int | None = None):
+    """Event-time sessions per gauge with Spark's ``session_window``, appended once the watermark closes them.
+
+    Readings at most ``gap`` apart share a session; a reading behind the
+    watermark (``delay`` below the newest event time, advanced per
+    micro-batch) is dropped. Repeated deliveries count once.
+    """
+    rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger).select("seq", "id", "ts", "vc")
+    timed = rows.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    sessions = (timed.dropDuplicatesWithinWatermark(["seq"])
+                .groupBy("id", F.session_window("event_time", gap).alias("s"))
+                .agg(F.count(F.lit(1)).alias("readings"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum"))
+                .select("id", F.unix_seconds(F.col("s.start")).alias("session_start"),
+                        F.unix_seconds(F.col("s.end")).alias("session_end"), "readings", "vc_sum"))
+    writer = sessions.writeStream.outputMode("append").format("parquet").option("path", result)
+    return start(writer, checkpoint, available_now)
