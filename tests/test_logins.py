@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.operators import patterns as P
 from eventlens.plans import logins as L

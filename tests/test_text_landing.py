@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.plans import landing, text
 from eventlens.sources import delimited
