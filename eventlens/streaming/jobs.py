@@ -240,3 +240,59 @@ def start_sessions(spark: SparkSession, source: str, checkpoint: str, result: st
                         F.unix_seconds(F.col("s.end")).alias("session_end"), "readings", "vc_sum"))
     writer = sessions.writeStream.outputMode("append").format("parquet").option("path", result)
     return start(writer, checkpoint, available_now)
+
+
+COUNT_WINDOW_SCHEMA = ("kind string, id string, window_no bigint, first_seq bigint, last_seq bigint, readings bigint, "
+                       "vc_sum bigint")
+COUNT_WINDOW_STATE = "last_seq bigint, n bigint, recent_seq array<bigint>, recent_vc array<int>"
+
+
+def _count_windows(size: int, slide: int, tumble: int):
+    def step(key, batches, state: GroupState):
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+        if state.exists:
+            last_seq, n, recent_seq, recent_vc = state.get
+            recent = list(zip(recent_seq, recent_vc))
+            pdf = pdf[pdf["seq"] > last_seq]
+        else:
+            n, recent = 0, []
+        keep = max(size, tumble)
+        out = []
+        for seq, vc in zip(pdf["seq"].tolist(), pdf["vc"].tolist()):
+            n += 1
+            vc = None if pd.isna(vc) else int(vc)
+            recent = (recent + [(seq, vc)])[-keep:]
+            if n % slide == 0:
+                win = recent[-size:]
+                vals = [v for _, v in win if v is not None]
+                out.append(("sliding", key[0], None, None, seq, len(win), sum(vals) if vals else None))
+            if n % tumble == 0:
+                win = recent[-tumble:]
+                vals = [v for _, v in win if v is not None]
+                out.append(("tumbling", key[0], n // tumble, win[0][0], seq, tumble, sum(vals) if vals else None))
+        if len(pdf):
+            state.update((int(pdf["seq"].iloc[-1]), n, [s for s, _ in recent], [v for _, v in recent]))
+        cols = ["kind", "id", "window_no", "first_seq", "last_seq", "readings", "vc_sum"]
+        columns = list(zip(*out)) if out else [[] for _ in cols]
+        # Nullable integer arrays keep 64-bit ids exact (a float column would round them).
+        yield pd.DataFrame({
+            c: pd.array(list(v), dtype=object if c in ("kind", "id") else "Int64") for c, v in zip(cols, columns)})
+
+    return step
+
+
+def start_count_windows(spark: SparkSession, source: str, checkpoint: str, result: str, size: int = 5,
+                        slide: int = 2, tumble: int = 5, available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
+    """Count windows per gauge from a stream: every ``tumble`` readings, and every ``slide``-th over the last ``size``.
+
+    State per gauge is the reading count and the last max(size, tumble)
+    readings, so it stays fixed; rows are tagged 'tumbling' or 'sliding'.
+    """
+    ship_package(spark)
+    rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger).select("seq", "id", "vc")
+    out = rows.groupBy("id").applyInPandasWithState(
+        _count_windows(size, slide, tumble), COUNT_WINDOW_SCHEMA, COUNT_WINDOW_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+    return start(out.writeStream.outputMode("append").format("parquet").option("path", result), checkpoint,
+                 available_now)
