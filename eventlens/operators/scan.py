@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
-ROWS_PER_BLOCK = 1 << 20
+ROWS_PER_BLOCK = 1 << 22
 
 
 def block_width(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
