@@ -100,14 +100,14 @@ def _as_array(prefix: str, k: int) -> Column:
 
 def running_top_k(df: DataFrame, keys: list[str], value: str, order: list[str], k: int = 3,
                   name: str = "top", width: int | None = None, rows_per_block: int = ROWS_PER_BLOCK,
-                  dedupe_on: str | None = "seq") -> DataFrame:
+                  dedupe_on: str | None = "seq", hot_rows: int | None = None) -> DataFrame:
     """The k largest ``value`` so far per key after each row, descending, duplicates kept.
 
     Inside a block the k-pass running maximum gives the block-local top k.
     The top k of all earlier blocks is computed the same way over the small
     table of per-block top-k values and merged in (at most 2k values per row).
     """
-    d = with_blocks(df, order, width, rows_per_block)
+    d = with_blocks(df, order, width, rows_per_block, keys, hot_rows)
     if dedupe_on:
         d = drop_repeats(d, keys, order, dedupe_on)
     w = block_window(keys, order)

@@ -1,9 +1,9 @@
 """Ordered per-key scans that stay balanced when one key holds many rows.
 
 A window ``partitionBy(key).orderBy(seq)`` sends all rows of a key to one
-task, so a key holding a third of the data would run on one core. Here the
-order column is cut into contiguous blocks and the window runs per
-``(key, block)``. Each block is summarised (its total, maximum, first or last
+task, so a key holding a third of the data would run on one core. Here a
+hot key's order column is cut into contiguous blocks (other keys are one
+block each) and the window runs per ``(key, block)``. Each block is summarised (its total, maximum, first or last
 value), the summaries are scanned per key in block order (a small table: one
 row per non-empty key and block), and the carried-in value of all earlier
 blocks is joined back on ``(key, block)``. The big side is shuffled once, on
@@ -54,21 +54,50 @@ class Step:
 
 
 WIDTH_CONF = "eventlens.scan.blockWidth.{column}"
+HOT = "_hot"
+
+
+def hot_keys(df: DataFrame, keys: list[str], hot_rows: int, seed: int = 17) -> DataFrame:
+    """Keys likely to hold more than about ``hot_rows`` rows, found from a sample.
+
+    The sample keeps roughly 256 rows of a key of ``hot_rows`` rows; keys
+    reaching half that in the sample are flagged. At most 2 * rows /
+    ``hot_rows`` keys can be flagged, which bounds the broadcast table.
+    Flagging only changes how a key is split into blocks, never a result.
+    """
+    fraction = min(1.0, 256.0 / max(1, hot_rows))
+    sample = df.select(*keys)
+    if fraction < 1.0:
+        sample = sample.sample(fraction=fraction, seed=seed)
+    threshold = max(1.0, hot_rows * fraction / 2)
+    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") >= threshold).select(*keys, F.lit(True).alias(HOT))
 
 
 def with_blocks(df: DataFrame, order: list[str], width: int | None = None,
-                rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                rows_per_block: int = ROWS_PER_BLOCK, keys: list[str] | None = None,
+                hot_rows: int | None = None) -> DataFrame:
     """Add the block number of each row (contiguous ranges of the first order column).
 
     The width is, in this order: the ``width`` argument, the session setting
     ``eventlens.scan.blockWidth.<column>`` (so production jobs with a known
     density of their order column skip the statistics pass), or computed
     from the column's min, max and count.
+
+    With ``keys``, only hot keys (see ``hot_keys``; ``hot_rows`` defaults to
+    ``rows_per_block``) are cut into blocks; every other key is one block,
+    so the per-block summary holds one row per ordinary key.
     """
     if width is None:
         configured = df.sparkSession.conf.get(WIDTH_CONF.format(column=order[0]), None)
         width = int(configured) if configured else block_width(df, order[0], rows_per_block)
-    return df.withColumn(BLOCK, block_of(order[0], width))
+    block = block_of(order[0], width)
+    if not keys:
+        return df.withColumn(BLOCK, block)
+    hot = hot_keys(df, keys, hot_rows or rows_per_block)
+    flagged = df.join(F.broadcast(hot), on=keys, how="left")
+    split = F.when(F.col(HOT), block).otherwise(F.lit(0).cast("bigint"))
+    return flagged.withColumn(BLOCK, split).drop(HOT).select(*df.columns, BLOCK)
 
 
 def block_of(col: str, width: int) -> Column:
@@ -95,7 +124,8 @@ def drop_repeats(df: DataFrame, keys: list[str], order: list[str], id_col: str =
 
 def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
          width: int | None = None, rows_per_block: int = ROWS_PER_BLOCK,
-         dedupe_on: str | None = "seq", blocked: bool = False, keep_block: bool = False) -> DataFrame:
+         dedupe_on: str | None = "seq", blocked: bool = False, keep_block: bool = False,
+         hot_rows: int | None = None) -> DataFrame:
     """Add one column per step, computed over each key's rows in ``order``.
 
     ``keys`` must be non-null columns (rows with a null key should be handled
@@ -105,7 +135,7 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
     (from an earlier scan with ``keep_block=True``), so a chain of scans shares
     one shuffle.
     """
-    d = df if blocked else with_blocks(df, order, width, rows_per_block)
+    d = df if blocked else with_blocks(df, order, width, rows_per_block, keys, hot_rows)
     input_cols = list(d.columns)
     if dedupe_on:
         d = drop_repeats(d, keys, order, dedupe_on)

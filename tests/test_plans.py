@@ -36,9 +36,13 @@ def test_windows_over_raw_rows_are_blocked(spark, sf_small, job):
             assert "_s_" in plan[m.start(): m.start() + 400] or "_block" in plan[m.start(): m.start() + 400]
 
 
-def test_scan_reads_input_once(spark, sf_small):
+def test_scan_shuffles_input_once(spark, sf_small):
     plan = plan_of(gauges.running_sum(spark, sf_small))
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    big = [line for line in plan.splitlines()
+           if re.search(r"Exchange hashpartitioning\(id#\d+, _block", line) and "ReusedExchange" not in line]
+    assert len(big) == 1 and "ReusedExchange" in plan
+    # The only other read of the input is the sample that finds hot keys.
+    assert plan.count("FileScan") == 2 and "Sample" in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf_small):

@@ -33,8 +33,9 @@ def expected(rows):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, width=st.integers(1, 7), copies=st.lists(st.integers(0, 59), max_size=5))
-def test_scan_matches_sequential(spark, rows, width, copies):
+@given(rows=rows_strategy, width=st.integers(1, 7), copies=st.lists(st.integers(0, 59), max_size=5),
+       hot_rows=st.integers(1, 12))
+def test_scan_matches_sequential(spark, rows, width, copies, hot_rows):
     data = [(i * 3 + 1, k, v) for i, (k, v) in enumerate(rows)]
     # Repeated deliveries: identical rows sharing a seq.
     data += [data[c] for c in copies if c < len(data)]
@@ -42,7 +43,9 @@ def test_scan_matches_sequential(spark, rows, width, copies):
     steps = [Step("s", "sum", F.col("v").cast("bigint")), Step("c", "count", F.col("v")), Step("m", "max", F.col("v")),
              Step("f", "first", F.col("v")), Step("p", "prev", F.col("v")), Step("n", "next", F.col("v")),
              Step("mb", "max_before", F.col("v"))]
-    got = {r.seq: (r.s, r.c, r.m, r.f, r.p, r.n, r.mb) for r in scan(df, ["key"], ["seq"], steps, width=width).collect()}
+    # Keys with at least about hot_rows / 2 rows are cut into blocks, the others stay whole.
+    out = scan(df, ["key"], ["seq"], steps, width=width, hot_rows=hot_rows)
+    got = {r.seq: (r.s, r.c, r.m, r.f, r.p, r.n, r.mb) for r in out.collect()}
     assert got == expected(list({d[0]: d for d in data}.values()))
 
 
