@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import (BLOCK, ROWS_PER_BLOCK, Step, block_window, drop_repeats,
+from eventlens.operators.scan import (BLOCK, HOT, ROWS_PER_BLOCK, Step, block_window, drop_repeats,
                                       scan, with_blocks)
 
 
@@ -107,6 +107,8 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, order: list[str],
     The top k of all earlier blocks is computed the same way over the small
     table of per-block top-k values and merged in (at most 2k values per row).
     """
+    for key in keys:
+        df = df.filter(F.col(key).isNotNull())
     d = with_blocks(df, order, width, rows_per_block, keys, hot_rows)
     if dedupe_on:
         d = drop_repeats(d, keys, order, dedupe_on)
@@ -115,7 +117,8 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, order: list[str],
     d = d.withColumn("_local_top", _as_array("_m", k)).drop(*[f"_m{r}" for r in range(1, k + 1)])
 
     ord_struct = F.struct(*[F.col(c) for c in order])
-    block_top = d.groupBy(*keys, BLOCK).agg(F.max_by("_local_top", ord_struct).alias("_block_top"))
+    block_top = d.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(
+        F.max_by("_local_top", ord_struct).alias("_block_top"))
     flat = block_top.select(*keys, BLOCK, F.posexplode("_block_top").alias("_i", "_v"))
     wf = Window.partitionBy(*keys).orderBy(BLOCK, "_i")
     flat = _k_largest_so_far(flat, wf, F.col("_v"), k, "_b")
@@ -123,7 +126,8 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, order: list[str],
     carry = through.select(*keys, BLOCK, F.lag("_through").over(Window.partitionBy(*keys).orderBy(BLOCK))
                            .alias("_carry_top"))
 
-    d = d.join(carry, on=[*keys, BLOCK], how="inner")
+    d = d.join(carry, on=[*keys, BLOCK], how="left")
     merged = F.slice(F.sort_array(F.concat(F.coalesce(F.col("_carry_top"), F.filter("_local_top", lambda v: F.lit(False))),
                                            F.col("_local_top")), asc=False), 1, k)
-    return d.withColumn(name, merged).drop("_local_top", "_carry_top", BLOCK)
+    top = F.when(F.col(HOT), merged).otherwise(F.col("_local_top"))
+    return d.withColumn(name, top).drop("_local_top", "_carry_top", BLOCK, HOT)

@@ -85,19 +85,20 @@ def with_blocks(df: DataFrame, order: list[str], width: int | None = None,
     from the column's min, max and count.
 
     With ``keys``, only hot keys (see ``hot_keys``; ``hot_rows`` defaults to
-    ``rows_per_block``) are cut into blocks; every other key is one block,
-    so the per-block summary holds one row per ordinary key.
+    ``rows_per_block``) are cut into blocks; every other key is one block and
+    needs no carried values. The ``_hot`` column marks the rows of hot keys.
     """
     if width is None:
         configured = df.sparkSession.conf.get(WIDTH_CONF.format(column=order[0]), None)
         width = int(configured) if configured else block_width(df, order[0], rows_per_block)
     block = block_of(order[0], width)
     if not keys:
-        return df.withColumn(BLOCK, block)
+        return df.withColumn(BLOCK, block).withColumn(HOT, F.lit(True))
     hot = hot_keys(df, keys, hot_rows or rows_per_block)
     flagged = df.join(F.broadcast(hot), on=keys, how="left")
-    split = F.when(F.col(HOT), block).otherwise(F.lit(0).cast("bigint"))
-    return flagged.withColumn(BLOCK, split).drop(HOT).select(*df.columns, BLOCK)
+    is_hot = F.coalesce(F.col(HOT), F.lit(False))
+    split = F.when(is_hot, block).otherwise(F.lit(0).cast("bigint"))
+    return flagged.withColumn(BLOCK, split).withColumn(HOT, is_hot).select(*df.columns, BLOCK, HOT)
 
 
 def block_of(col: str, width: int) -> Column:
@@ -128,13 +129,16 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
          hot_rows: int | None = None) -> DataFrame:
     """Add one column per step, computed over each key's rows in ``order``.
 
-    ``keys`` must be non-null columns (rows with a null key should be handled
-    by the caller). ``order`` must be a total order within a key, ending in a
+    ``keys`` must be non-null columns: rows with a null key are left out
+    (callers handle them on their own). ``order`` must be a total order within a key, ending in a
     unique id such as ``seq``; its first column must be numeric and decides
     the blocks. With ``blocked=True`` the input already carries block numbers
     (from an earlier scan with ``keep_block=True``), so a chain of scans shares
     one shuffle.
     """
+    if not blocked:
+        for k in keys:
+            df = df.filter(F.col(k).isNotNull())
     d = df if blocked else with_blocks(df, order, width, rows_per_block, keys, hot_rows)
     input_cols = list(d.columns)
     if dedupe_on:
@@ -180,7 +184,7 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
     # Referencing every input column keeps the summary branch's scan identical
     # to the main branch's, so Spark reuses one shuffle for both.
     summary.append(F.max(F.hash(*[F.col(c) for c in input_cols])).alias("_s_same_input"))
-    summ = d.groupBy(*keys, BLOCK).agg(*summary)
+    summ = d.filter(F.col(HOT)).groupBy(*keys, BLOCK).agg(*summary)
     # An always-true filter on that column keeps it from being pruned away.
     same = F.col("_s_same_input")
     summ = summ.filter(same.isNull() | same.isNotNull())
@@ -203,7 +207,9 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
             carried[f"_c_{s.name}"] = F.lead(col).over(wb)
     carry = summ.select(*keys, BLOCK, *[v.alias(k) for k, v in carried.items()])
 
-    d = d.join(carry, on=[*keys, BLOCK], how="inner")
+    # Only hot keys have earlier blocks; the carry table is small and the
+    # other keys' rows keep their local values.
+    d = d.join(carry, on=[*keys, BLOCK], how="left")
     out = {}
     for s in steps:
         lc, cc = F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}")
@@ -221,10 +227,11 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
             out[s.name] = F.when(F.col("_lrn") == 1, cc).otherwise(lc)
         elif s.kind == "next":
             out[s.name] = F.when(F.col("_llast"), cc).otherwise(lc)
-    d = d.withColumns(out)
+    hot = F.col(HOT)
+    d = d.withColumns({name: F.when(hot, value).otherwise(F.col(f"_l_{name}")) for name, value in out.items()})
     internal = [c for c in d.columns if c.startswith("_l_") or c.startswith("_c_")] + ["_lrn", "_llast"]
     if not keep_block:
-        internal.append(BLOCK)
+        internal += [BLOCK, HOT]
     return d.drop(*internal)
 
 
