@@ -270,6 +270,49 @@ def start_watermark_windows(spark, source, checkpoint, result, size: int = 5, de
     return _run(job, rows, checkpoint, available_now), job
 
 
+class PatternStream(_Job):
+    """A time-limited pattern over one log read as a stream, under a shared watermark.
+
+    ``match`` maps rows (seq, key, ts and the pattern's columns) to matches;
+    ``decided`` names the match column holding the time at which the match
+    is settled: its last row's time, or for an expiring partial match the
+    expiry time. A match is written once the watermark reaches that time
+    (no later row can then change it) and never again. Only rows within the
+    pattern's time ``limit`` of the watermark are kept for later batches.
+    """
+
+    def __init__(self, spark, state_dir, result, match, decided: str, columns: str, out: str,
+                 limit: int, delay: int = 2):
+        super().__init__(spark, state_dir, result)
+        self.match, self.decided, self.columns, self.OUT = match, decided, columns, out
+        self.limit, self.delay = limit, delay
+
+    def step(self, batch, batch_id, version, final):
+        max_ts, prev_wm, max_seq = self._meta(version)
+        buffer = self.state.read("buffer", self.columns, version)
+        names = [c.split()[0] for c in self.columns.split(", ")]
+        if batch is not None:
+            kept, max_ts, max_seq = self._advance(batch, names, max_ts, max_seq, self.delay)
+            combined = buffer.unionByName(kept)
+        else:
+            combined = buffer
+        wm = END if final else max_ts - self.delay
+        found = self.match(combined)
+        out = found.filter((F.col(self.decided) > prev_wm) & (F.col(self.decided) <= wm))
+        _write_output(out.select(*[c.split()[0] for c in self.OUT.split(", ")]), self.result, batch_id)
+        self.state.write(combined.filter(F.col("ts") >= wm - self.limit), "buffer", batch_id)
+        self._save_meta(max_ts, wm, max_seq, batch_id)
+
+
+def start_pattern(spark, source, checkpoint, result, log: str, match, decided: str, columns: str, out: str,
+                  limit: int, delay: int = 2, available_now=True, max_files_per_trigger=None):
+    """Stream a time-limited pattern over ``log``; see ``PatternStream``."""
+    job = PatternStream(spark, os.path.join(checkpoint, "state"), result, match, decided, columns, out, limit,
+                        delay)
+    rows = read_log_stream(spark, source, log, max_files_per_trigger)
+    return _run(job, rows, checkpoint, available_now), job
+
+
 def _run(job: _Job, stream: DataFrame, checkpoint: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(job.run_batch)
     return start(writer, checkpoint, available_now)

@@ -1,0 +1,66 @@
+"""Time-limited login patterns from ``login_log`` read as a stream (see ``buffered.PatternStream``)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventlens.operators import patterns as P
+from eventlens.streaming.buffered import start_pattern
+
+KEYS = ["user_id"]
+COLUMNS = "seq bigint, user_id bigint, event_type string, ts bigint"
+PAIRS = "user_id bigint, a_seq bigint, b_seq bigint, a_ts bigint, b_ts bigint"
+RUNS = "user_id bigint, seqs array<bigint>, first_ts bigint, last_ts bigint"
+TIMEOUTS = "user_id bigint, a_seq bigint, status string, b_seq bigint, end_ts bigint"
+
+
+def _fails(d: DataFrame) -> DataFrame:
+    return d.filter(F.col("event_type") == "fail").select("user_id", "seq", "ts")
+
+
+def _successes(d: DataFrame) -> DataFrame:
+    return d.filter(F.col("event_type") == "success").select("user_id", "seq", "ts")
+
+
+def failure_then_any_success(limit: int):
+    """Each failed login with every later success less than ``limit`` seconds after it."""
+    def match(d: DataFrame) -> DataFrame:
+        return P.pairs_within(_fails(d), _successes(d), KEYS, "ts", "seq", limit).select(
+            "user_id", "a_seq", "b_seq", "a_ts", "b_ts")
+    return match
+
+
+def failure_runs(limit: int, min_len: int):
+    """Runs of ``min_len`` or more successive failed logins spanning less than ``limit`` seconds."""
+    def match(d: DataFrame) -> DataFrame:
+        return P.runs_within(_fails(d), KEYS, "ts", "seq", limit, min_len)
+    return match
+
+
+def failure_timeouts(limit: int):
+    """Each failed login matched with the first later success within ``limit``, or timed out."""
+    def match(d: DataFrame) -> DataFrame:
+        f = P.followed_by(d, KEYS, "ts", "seq", F.col("event_type") == "fail", F.col("event_type") == "success",
+                          [])
+        ok = F.col("later").isNotNull() & (F.col("later.ts") - F.col("ts") < limit)
+        return f.select("user_id", F.col("seq").alias("a_seq"),
+                        F.when(ok, F.lit("matched")).otherwise(F.lit("timeout")).alias("status"),
+                        F.when(ok, F.col("later.seq")).alias("b_seq"),
+                        F.when(ok, F.col("later.ts")).otherwise(F.col("ts") + limit).alias("end_ts"))
+    return match
+
+
+def start_followed_by_any(spark, source, checkpoint, result, limit: int = 60, delay: int = 2, **kw):
+    return start_pattern(spark, source, checkpoint, result, "login_log", failure_then_any_success(limit), "b_ts",
+                         COLUMNS, PAIRS, limit, delay, **kw)
+
+
+def start_failure_runs(spark, source, checkpoint, result, limit: int = 60, min_len: int = 1, delay: int = 2, **kw):
+    return start_pattern(spark, source, checkpoint, result, "login_log", failure_runs(limit, min_len), "last_ts",
+                         COLUMNS, RUNS, limit, delay, **kw)
+
+
+def start_timeouts(spark, source, checkpoint, result, limit: int = 60, delay: int = 2, **kw):
+    return start_pattern(spark, source, checkpoint, result, "login_log", failure_timeouts(limit), "end_ts",
+                         COLUMNS, TIMEOUTS, limit, delay, **kw)
