@@ -130,9 +130,9 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
     """Add one column per step, computed over each key's rows in ``order``.
 
     ``keys`` must be non-null columns: rows with a null key are left out
-    (callers handle them on their own). ``order`` must be a total order within a key, ending in a
-    unique id such as ``seq``; its first column must be numeric and decides
-    the blocks. With ``blocked=True`` the input already carries block numbers
+    (callers handle them on their own). ``order`` must be a total order
+    within a key, ending in a unique id such as ``seq``; its first column
+    must be numeric and decides the blocks. With ``blocked=True`` the input already carries block numbers
     (from an earlier scan with ``keep_block=True``), so a chain of scans shares
     one shuffle.
     """
