@@ -1,10 +1,16 @@
+import os
+
+import pytest
+
 from eventlens.plans import ads
 
 from oracle import assert_same, duck
 
 
-def test_ad_clicks_by_province_matches_sql(spark, sf_mid):
-    assert_same(ads.ad_clicks_by_province(spark, sf_mid), duck(sf_mid), ads.AD_CLICKS_BY_PROVINCE_SQL)
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_ad_clicks_by_province_matches_sql(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
+    assert_same(ads.ad_clicks_by_province(spark, sf), duck(sf), ads.AD_CLICKS_BY_PROVINCE_SQL)
 
 
 def test_ad_clicks_hourly_matches_sql(spark, sf_mid):
