@@ -58,3 +58,22 @@ def test_block_width_from_session_setting(spark):
     finally:
         spark.conf.unset("eventlens.scan.blockWidth.seq")
     assert blocks == [s // 10 for s in range(0, 100, 7)]
+
+
+def test_hot_key_is_cut_into_blocks(spark):
+    from eventlens.operators.scan import BLOCK, with_blocks
+    # Made-up readings: key "hot" holds a third of 30,000 rows, 2,000 other keys share the rest.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 2000}", i % 7) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "seq bigint, key string, v int")
+    blocks = with_blocks(df, ["seq"], rows_per_block=1000, keys=["key"])
+    per_key = {r.key: r.n for r in blocks.groupBy("key").agg(F.countDistinct(BLOCK).alias("n")).collect()}
+    assert per_key["hot"] >= 20
+    assert max(n for k, n in per_key.items() if k != "hot") == 1
+    summed = scan(df, ["key"], ["seq"], [Step("s", "sum", F.col("v").cast("bigint"))], rows_per_block=1000)
+    got = {r.seq: r.s for r in summed.filter("key = 'hot'").collect()}
+    running, want = 0, {}
+    for seq, key, v in rows:
+        if key == "hot":
+            running += v
+            want[seq] = running
+    assert got == want
