@@ -77,16 +77,20 @@ def _fire_runs(duration: int):
 
 
 def rising_alerts(df: DataFrame, key: str, value: str, time: str, id_col: str, duration: int,
-                  runs_per_group: int = 4096, **kw) -> DataFrame:
+                  runs_per_group: int = 4096, context_col: str | None = None, **kw) -> DataFrame:
     """Alerts (key, alert_ts, armed_seq) for levels that keep rising for ``duration`` time units.
 
     Consecutive runs of a key are handed to the pandas function in batches of
-    ``runs_per_group``, so one call handles many short runs.
+    ``runs_per_group``, so one call handles many short runs. Rows flagged
+    true in ``context_col`` only supply the previous level: they never arm
+    a deadline (a stream resumes from such a carried reading).
     """
     ship_package(df.sparkSession)
     order = [time, id_col]
     d = scan(df, [key], order, [Step("_prev", "prev", F.col(value))], keep_block=True, dedupe_on=id_col, **kw)
     rise = F.col("_prev").isNull() | (F.col(value) > F.col("_prev"))
+    if context_col:
+        rise = rise & ~F.coalesce(F.col(context_col), F.lit(False))
     d = d.withColumn("_rise", rise)
     d = scan(d, [key], order, [Step("_falls", "count", F.when(~F.col("_rise"), F.lit(1)))], blocked=True,
              dedupe_on=None)

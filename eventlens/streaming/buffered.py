@@ -313,6 +313,65 @@ def start_pattern(spark, source, checkpoint, result, log: str, match, decided: s
     return _run(job, rows, checkpoint, available_now), job
 
 
+class RisingAlerts(_Job):
+    """Rising-level alerts per gauge from a stream, under a shared watermark of ``delay`` seconds.
+
+    An alert at deadline D is settled once the watermark reaches D: every
+    reading before D is then known. For each gauge the buffer keeps the
+    readings from the one that armed its earliest unsettled deadline (less
+    than ``duration`` behind the watermark), or else only its last settled
+    reading, flagged as context so that it supplies the previous level
+    without arming.
+    """
+
+    BUFFER = "seq bigint, id string, ts bigint, vc int, _context boolean"
+    OUT = "id string, alert_ts bigint, armed_seq bigint"
+
+    def __init__(self, spark, state_dir, result, duration: int = 5, delay: int = 2):
+        super().__init__(spark, state_dir, result)
+        self.duration, self.delay = duration, delay
+
+    def step(self, batch, batch_id, version, final):
+        from eventlens.operators.alerts import rising_alerts
+        max_ts, prev_wm, max_seq = self._meta(version)
+        buffer = self.state.read("buffer", self.BUFFER, version)
+        if batch is not None:
+            rows = batch.filter(F.col("vc").isNotNull())
+            kept, max_ts, max_seq = self._advance(rows, ["seq", "id", "ts", "vc"], max_ts, max_seq, self.delay)
+            combined = buffer.unionByName(kept.withColumn("_context", F.lit(False)))
+        else:
+            combined = buffer
+        wm = END if final else max_ts - self.delay
+        alerts = rising_alerts(combined, "id", "vc", "ts", "seq", self.duration, context_col="_context").select(
+            F.col("key").alias("id"), "alert_ts", "armed_seq")
+        _write_output(alerts.filter((F.col("alert_ts") > prev_wm) & (F.col("alert_ts") <= wm)), self.result,
+                      batch_id)
+        open_arm = (alerts.filter(F.col("alert_ts") > wm).groupBy("id")
+                    .agg(F.min("armed_seq").alias("_arm_seq")))
+        arm_rows = combined.join(open_arm, "id").filter(F.col("seq") == F.col("_arm_seq")).select(
+            "id", F.col("ts").alias("_arm_ts"), "_arm_seq")
+        from_arm = (combined.join(arm_rows, "id")
+                    .filter((F.col("ts") > F.col("_arm_ts")) |
+                            ((F.col("ts") == F.col("_arm_ts")) & (F.col("seq") >= F.col("_arm_seq"))))
+                    .withColumn("_context", F.lit(False)).select(*combined.columns))
+        rest = combined.join(open_arm, "id", "left_anti")
+        last = (rest.filter(F.col("ts") <= wm).groupBy("id")
+                .agg(F.max_by(F.struct("seq", "ts", "vc"), F.struct("ts", "seq")).alias("_r"))
+                .select(F.col("_r.seq").alias("seq"), "id", F.col("_r.ts").alias("ts"), F.col("_r.vc").alias("vc"),
+                        F.lit(True).alias("_context")))
+        unsettled = rest.filter(F.col("ts") > wm)
+        self.state.write(from_arm.unionByName(last).unionByName(unsettled), "buffer", batch_id)
+        self._save_meta(max_ts, wm, max_seq, batch_id)
+
+
+def start_rising_alerts(spark, source, checkpoint, result, duration: int = 5, delay: int = 2,
+                        available_now=True, max_files_per_trigger=None):
+    """Stream rising-level alerts per gauge under a shared watermark."""
+    job = RisingAlerts(spark, os.path.join(checkpoint, "state"), result, duration, delay)
+    rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger)
+    return _run(job, rows, checkpoint, available_now), job
+
+
 def _run(job: _Job, stream: DataFrame, checkpoint: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(job.run_batch)
     return start(writer, checkpoint, available_now)
