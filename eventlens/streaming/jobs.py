@@ -296,3 +296,43 @@ def start_count_windows(spark: SparkSession, source: str, checkpoint: str, resul
         GroupStateTimeout.NoTimeout)
     return start(out.writeStream.outputMode("append").format("parquet").option("path", result), checkpoint,
                  available_now)
+
+
+def live_arrival_windows(df: DataFrame, keys: list[str], size: str, slide: str | None, aggs: list,
+                         retention: str = "30 seconds", seq_col: str = "seq") -> DataFrame:
+    """Windows of the receiving clock: each row is stamped with the time its micro-batch is processed.
+
+    All rows of one micro-batch share that time, so windows advance with the
+    batches; run it in update mode to see windows change as rows arrive. The
+    watermark on the receiving clock lets finished windows leave the state,
+    and a repeated delivery arriving within ``retention`` of the first one
+    counts once (a later repeat would count again).
+    """
+    stamped = (df.withColumn("_received", F.current_timestamp()).withWatermark("_received", retention)
+               .dropDuplicatesWithinWatermark([seq_col]))
+    win = F.window("_received", size, slide) if slide else F.window("_received", size)
+    grouped = stamped.groupBy(*keys, win.alias("w")).agg(*aggs)
+    measures = [c for c in grouped.columns if c not in (*keys, "w")]
+    return grouped.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          *measures)
+
+
+def start_live_line_counts(spark: SparkSession, source: str, checkpoint: str, result: str,
+                           available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Identical text lines per 5-second window of the receiving clock, updated after each batch."""
+    lines = read_log_stream(spark, source, "word_lines", max_files_per_trigger).select("seq", "line")
+    counts = live_arrival_windows(lines, ["line"], "5 seconds", None,
+                                  [F.count(F.lit(1)).alias("lines")])
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_batches(result))
+    return start(writer, checkpoint, available_now)
+
+
+def start_live_sensor_windows(spark: SparkSession, source: str, checkpoint: str, result: str,
+                              available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Readings and level sums per gauge in 5-second windows sliding every 2 s of the receiving clock."""
+    rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger).select("seq", "id", "vc")
+    counts = live_arrival_windows(rows, ["id"], "5 seconds", "2 seconds",
+                                  [F.count(F.lit(1)).alias("readings"),
+                                   F.sum(F.col("vc").cast("bigint")).alias("vc_sum")])
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert_batches(result))
+    return start(writer, checkpoint, available_now)

@@ -76,3 +76,21 @@ def test_write_ingested_reruns_the_same(spark, sf_small, tmp_path):
     ok = status.filter("ok").count()
     assert sum(len(v) for k, v in snap.items() if k != "quarantine") == ok
     assert len(snap["quarantine"]) == status.count() - ok
+
+
+def test_text_folder_as_batch_and_stream(spark, tmp_path):
+    from eventlens.sinks.tables import preview_stream
+    from eventlens.sources.text import read_text_stream
+    # Made-up lines written as two files of one folder.
+    folder = str(tmp_path / "in")
+    write_text(spark.createDataFrame([("a b a",), ("",), ("b",)], "value string"), folder, files=2)
+    counts = {r.word: r.occurrences for r in text.word_count_files(spark, folder).collect()}
+    assert counts == {"a": 2, "b": 2}
+    stream = read_text_stream(spark, folder)
+    q = stream.writeStream.format("memory").queryName("lines_seen").option(
+        "checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r.value for r in spark.table("lines_seen").collect()) == ["", "a b a", "b"]
+    preview = preview_stream(read_text_stream(spark, folder), label="lines")
+    preview.processAllAvailable()
+    preview.stop()
