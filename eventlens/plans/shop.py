@@ -161,7 +161,7 @@ def page_views_running(spark: SparkSession, base_dir: str) -> DataFrame:
     totals carried forward, so no single task sees all rows.
     """
     from eventlens.operators.scan import Step, scan
-    views = read_log(spark, base_dir, "user_behavior").select("seq", "behavior").filter(is_page_view())
+    views = read_log(spark, base_dir, "user_behavior").filter(is_page_view()).select("seq")
     return scan(views, [], ["seq"], [Step("page_views", "count", F.lit(1))]).select("seq", "page_views")
 
 
