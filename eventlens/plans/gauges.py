@@ -360,8 +360,9 @@ def _dynamic_gap_ok(gap_col: str):
 
 def window_session_dynamic(spark: SparkSession, base_dir: str, gap_col: str = "vc") -> DataFrame:
     """Event-time sessions per gauge where each reading's span is [ts, ts + its gap column)."""
-    ok = sensor_log(spark, base_dir).select("seq", "id", "ts", gap_col).filter(_dynamic_gap_ok(gap_col))
-    d = windows.sessions(ok, ["id"], F.col("ts"), F.col("ts") + F.col(gap_col).cast("bigint"),
+    ok = (sensor_log(spark, base_dir).filter(_dynamic_gap_ok(gap_col))
+          .select("seq", "id", "ts", (F.col("ts") + F.col(gap_col).cast("bigint")).alias("_span_end")))
+    d = windows.sessions(ok, ["id"], F.col("ts"), F.col("_span_end"),
                          ["ts", "seq"], [F.count(F.lit(1)).alias("readings")])
     return d.select("id", "session_start", "session_end", "readings")
 
