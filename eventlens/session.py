@@ -100,7 +100,14 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="eventlens-pkg-"), "eventlens.zip")
+    try:
+        folder = local_path(work_dir(spark, "package"))
+    except ValueError:
+        # The checkpoint folder is not a mounted path: Spark still serves the
+        # archive from the driver to the executors.
+        folder = tempfile.mkdtemp(prefix="eventlens-pkg-")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "eventlens.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(pkg):
             for name in files:
