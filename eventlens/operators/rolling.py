@@ -131,3 +131,13 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, order: list[str],
                                            F.col("_local_top")), asc=False), 1, k)
     top = F.when(F.col(HOT), merged).otherwise(F.col("_local_top"))
     return d.withColumn(name, top).drop("_local_top", "_carry_top", BLOCK, HOT)
+
+
+def final_per_key(df: DataFrame, keys: list[str], order_col: str, cols: list[str]) -> DataFrame:
+    """The last row per key in ``order_col`` order: the final value of a rolling aggregate.
+
+    ``max_by`` is a partial aggregate, so a hot key is reduced inside each
+    task before the shuffle.
+    """
+    last = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_last"))
+    return last.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in cols])

@@ -147,3 +147,12 @@ def test_window_apply_with_tiny_arrow_batches(spark, sf_mid):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = {(r.id, r.window_start): r.readings for r in gauges.window_tumbling_event(spark, sf_mid).collect()}
     assert got == want
+
+
+def test_last_rolling_row_equals_final_values(spark, sf_mid):
+    lv = gauges.levels(spark, sf_mid, with_ts=False)
+    each = rolling.running_sum(lv, ["id"], "vc", ["seq"], rows_per_block=97)
+    final = {r.id: r.running_sum for r in rolling.final_per_key(each, ["id"], "seq", ["running_sum"]).collect()}
+    totals = {r.id: r.total for r in lv.dropDuplicates(["seq"]).groupBy("id").agg(
+        F.sum(F.col("vc").cast("bigint")).alias("total")).collect()}
+    assert final == totals
