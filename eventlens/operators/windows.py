@@ -45,7 +45,7 @@ def time_windows(df: DataFrame, keys: list[str], time_col: str, size: str, slide
 
 
 def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, order: list[str],
-             aggs: list[Column], **kw) -> DataFrame:
+             aggs: list[Column], consumed: tuple[str, ...] = (), **kw) -> DataFrame:
     """Merge each row's span [start, end) with overlapping or touching spans of its key.
 
     Rows are scanned per key in ``order`` (which must sort by ``start``). A
@@ -54,12 +54,15 @@ def sessions(df: DataFrame, keys: list[str], start: Column, end: Column, order:
     running values use the blocked scan, so a key with many rows is spread
     over many tasks, and the final grouping per session is pre-aggregated
     inside each task. Output: keys, ``session_start``, ``session_end`` (the
-    largest end) and ``aggs``.
+    largest end) and ``aggs``. ``consumed`` names input columns used only to
+    build ``start`` / ``end``; they are dropped once those are computed.
     """
-    d = df.withColumn("_start", start).withColumn("_end", end)
+    d = df.withColumn("_start", start).withColumn("_end", end).drop(*consumed)
     d = scan(d, keys, order, [Step("_end_before", "max_before", F.col("_end"))], keep_block=True, **kw)
     opens = F.col("_end_before").isNull() | (F.col("_start") > F.col("_end_before"))
-    d = d.withColumn("_opens", F.when(opens, F.col("_start")))
+    # Helper columns are dropped before the second scan, so both scans read
+    # the same columns and share one shuffle.
+    d = d.withColumn("_opens", F.when(opens, F.col("_start"))).drop("_end_before", "_start")
     d = scan(d, keys, order, [Step("session_start", "max", F.col("_opens"))], blocked=True, dedupe_on=None)
     return (d.groupBy(*keys, "session_start")
             .agg(F.max("_end").alias("session_end"), *aggs))

@@ -363,7 +363,7 @@ def window_session_dynamic(spark: SparkSession, base_dir: str, gap_col: str = "v
     ok = (sensor_log(spark, base_dir).filter(_dynamic_gap_ok(gap_col))
           .select("seq", "id", "ts", (F.col("ts") + F.col(gap_col).cast("bigint")).alias("_span_end")))
     d = windows.sessions(ok, ["id"], F.col("ts"), F.col("_span_end"),
-                         ["ts", "seq"], [F.count(F.lit(1)).alias("readings")])
+                         ["ts", "seq"], [F.count(F.lit(1)).alias("readings")], consumed=("_span_end",))
     return d.select("id", "session_start", "session_end", "readings")
 
 
