@@ -161,11 +161,11 @@ def burst_runs(df: DataFrame, keys: list[str], ts: str, id_col: str, is_a: Colum
     (first, last) inside one island within the limit is one run. Output:
     keys, first_seq, last_seq, first_ts, last_ts, fails.
     """
-    d = df.withColumn("_a", holds(is_a))
+    d = df.select(*keys, ts, id_col, holds(is_a).alias("_a"))
     d = scan(d, keys, [ts, id_col], [Step("_pos", "count", F.lit(1)), Step("_prev_a", "prev", F.col("_a"))],
              dedupe_on=id_col, keep_block=True, **kw)
     opens = F.col("_a") & ~F.coalesce(F.col("_prev_a"), F.lit(False))
-    d = d.withColumn("_open", F.when(opens, F.col("_pos")))
+    d = d.withColumn("_open", F.when(opens, F.col("_pos"))).drop("_prev_a")
     d = scan(d, keys, [ts, id_col], [Step("_island", "max", F.col("_open"))], blocked=True, dedupe_on=None)
     fails = d.filter("_a").select(*keys, "_island", "_pos", ts, id_col)
     pairs = pairs_within(fails, fails, [*keys, "_island"], ts, id_col, limit)

@@ -85,14 +85,14 @@ def payment_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return pays.unionByName(receipts)
 
 
-def reconcile(events: DataFrame, **kw) -> DataFrame:
+def reconcile(events: DataFrame, with_partner: bool = True, **kw) -> DataFrame:
     """Aligned payment sequence per tx_id in (seq, side) order: every row with its match status.
 
     A record is (seq, side); its repeated deliveries are adjacent in that
     order and dropped inside the scan.
     """
     ev = events.withColumn("_rid", F.struct("seq", "side"))
-    return align(ev, "tx_id", ["seq", "side"], dedupe_on="_rid", **kw).drop("_rid")
+    return align(ev, "tx_id", ["seq", "side"], dedupe_on="_rid", with_partner=with_partner, **kw).drop("_rid")
 
 
 def matches(aligned: DataFrame) -> DataFrame:
@@ -116,7 +116,8 @@ def reconcile_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments and receipts left out of every match, and whether a newer row replaced them."""
-    a = reconcile(payment_events(spark, base_dir))
+    events = payment_events(spark, base_dir).select("seq", "tx_id", "side", "ts")
+    a = reconcile(events, with_partner=False)
     return a.filter(~F.col("in_match")).select(
         F.when(F.col("side") == 0, F.lit("pay")).otherwise(F.lit("receipt")).alias("side"),
         "seq", "tx_id", "ts", "replaced")
