@@ -65,3 +65,37 @@ def test_writer_removes_partial_file_on_failure(tmp_path):
     w.open(0, 0)
     w.close(RuntimeError("made-up failure"))
     assert os.listdir(tmp_path) == []
+
+
+def test_hash_and_bulk_writers(spark, sf_small, tmp_path):
+    class Recorder:
+        """Store client made up for the test: records each call as a JSON line in a file of its own."""
+
+        def __init__(self, folder):
+            import uuid
+            self.out = open(os.path.join(folder, f"{uuid.uuid4().hex}.txt"), "w", encoding="utf-8")
+
+        def hset(self, name, field, value):
+            self.out.write(json.dumps(["hset", name, field, value]) + "\n")
+
+        def bulk(self, actions):
+            self.out.write(json.dumps(["bulk", len(actions), actions]) + "\n")
+
+        def close(self):
+            self.out.close()
+
+    folder = str(tmp_path)
+    hashes = delivery.sink_kv_hash(spark, sf_small)
+    docs = delivery.sink_search_index(spark, sf_small)
+    keyvalue.deliver(hashes, lambda: Recorder(folder), keyvalue.set_hash_fields, batch_size=50)
+    keyvalue.deliver(docs, lambda: Recorder(folder), keyvalue.bulk_index, batch_size=40)
+    calls = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as f:
+            calls.extend(json.loads(line) for line in f)
+    hset = {(c[1], c[2]): c[3] for c in calls if c[0] == "hset"}
+    assert hset == {(r.hash, r.field): r.value for r in hashes.collect()}
+    bulks = [c for c in calls if c[0] == "bulk"]
+    assert all(n <= 40 for _, n, _ in bulks)
+    indexed = {(a["index"], a["id"]): a["source"] for _, _, acts in bulks for a in acts}
+    assert indexed == {(r["index"], r["doc_id"]): r["source"] for r in docs.collect()}
