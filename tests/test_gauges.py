@@ -156,3 +156,14 @@ def test_last_rolling_row_equals_final_values(spark, sf_mid):
     totals = {r.id: r.total for r in lv.dropDuplicates(["seq"]).groupBy("id").agg(
         F.sum(F.col("vc").cast("bigint")).alias("total")).collect()}
     assert final == totals
+
+
+def test_rolling_max_by_tie_rule(spark):
+    rows = [(1, "g", 10, 5), (2, "g", 11, 7), (3, "g", 12, 7), (4, "g", 13, 6)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int")
+    first = {r.seq: r.max_seq for r in rolling.rolling_max_by(df, ["id"], "vc", ["seq"], ["seq", "ts"],
+                                                               first=True, rows_per_block=1).collect()}
+    latest = {r.seq: r.max_seq for r in rolling.rolling_max_by(df, ["id"], "vc", ["seq"], ["seq", "ts"],
+                                                                first=False, rows_per_block=1).collect()}
+    assert first == {1: 1, 2: 2, 3: 2, 4: 2}
+    assert latest == {1: 1, 2: 2, 3: 3, 4: 3}
