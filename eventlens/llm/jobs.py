@@ -9,9 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.llm.bpe import token_digests
+from eventlens.llm.contamination import benchmark_overlap
 from eventlens.llm.minhash import near_duplicates
+from eventlens.llm.repeats import cut_repeats
 from eventlens.llm.toxicity import score_severity, train_severity
 
 
@@ -35,3 +38,17 @@ def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = train_severity(docs, _table(spark, folder, "labels"))
     return score_severity(docs.select("doc_id", "text"), model).drop("text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages of ten words or more in every document."""
+    found = benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that came before."""
+    cut = cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

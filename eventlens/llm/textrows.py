@@ -72,11 +72,11 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[ends[0]:ends[-1]], ends - ends[0]
 
 
-def pieces(batches, column: str):
-    """Slices of the batches that hold at most PIECE bytes of text, or one longer text."""
+def pieces(batches, column: str, size: int = PIECE):
+    """Slices of the batches that hold at most ``size`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = np.diff(flat(batch.column(column))[1])
-        group = (np.cumsum(sizes) - sizes) // PIECE
+        group = (np.cumsum(sizes) - sizes) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b > a:
@@ -136,6 +136,32 @@ def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndar
     return spread(out)
 
 
+def byte_windows(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash every run of ``size`` consecutive bytes."""
+    up, down = _powers()
+    codes = byte_codes()
+    n = max(len(data) - size + 1, 0)
+    out = np.empty(n, np.uint64)
+    step = SEGMENT - size + 1
+    for base in range(0, n, step):
+        part = codes[data[base:base + SEGMENT]]
+        part *= up[:len(part)]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part, out=sums[1:])
+        out[base:base + step] = (sums[size:] - sums[:-size]) * down[:len(part) - size + 1]
+    return spread(out)
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    have = 1
+    while 2 * have <= width:
+        values = np.minimum(values[:-have], values[have:]) if len(values) > have else values[:0]
+        have *= 2
+    rest = width - have
+    return values if not rest else np.minimum(values[:-rest], values[rest:]) if len(values) > rest else values[:0]
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash every run of ``size`` consecutive word hashes, across text borders too."""
     n = max(len(hashes) - size + 1, 0)

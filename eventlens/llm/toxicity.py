@@ -2,9 +2,9 @@
 
 Grades are 0 (clean), 1 (toxic) and 2 (toxic, with more of the telling words
 than half of the toxic documents). All thresholds share one weight for each
-word: P(grade <= k) = logistic(threshold_k - sum of the weights of the words
-in the text). A penalty on the weights' size leaves only words that tell, so
-long clean texts don't gather noise.
+word: P(grade <= k) = logistic(threshold_k - sum of the weights of the words and word
+beginnings in the text). A penalty on the weights' size leaves only features
+that tell, so long clean texts don't gather noise.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.textrows import NON_WORD_ASCII, flat, pieces, words
+from eventlens.llm.textrows import NON_WORD_ASCII, flat, folded_codes, pieces, spans, words
 from eventlens.session import ship_package
 
-SAMPLE = 3000  # labelled documents of each class that the model is fitted on, at most
+SAMPLE = 8000  # labelled documents that the model is fitted on, at most
 MIN_DOCUMENTS = 8  # of the sample, that must hold a word
-PENALTY = 2e-3
+PENALTY = 3e-4
+RATIO = 2  # features with less than this contrast between the classes are left out
+LIMIT = 0.4  # probability from which a text counts as toxic
+BEGINNINGS = (4, 5, 6, 7, 8)  # bytes of a longer word that count as features too: inflected and compound words
 
 
 @dataclass
@@ -74,10 +77,18 @@ def fit_severity(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, turn
     return weights, thresholds
 
 
-def _distinct_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row, word hash) for each distinct word of each text."""
-    hashes, _, _, first = words(*flat(text), NON_WORD_ASCII)
+def _features(text: pa.Array):
+    """(row, feature hash) arrays: the words of each text, then their beginnings of each length."""
+    data, offsets = flat(text)
+    hashes, starts, ends, first = words(data, offsets, NON_WORD_ASCII)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    yield owner, hashes
+    for size in BEGINNINGS:
+        longer = ends - starts > size
+        yield owner[longer], spans(data, starts[longer], starts[longer] + size, folded_codes())
+
+
+def _distinct(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
@@ -87,7 +98,7 @@ def _distinct_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _word_sets(batches):
     for batch in pieces(batches, "text"):
-        owner, hashes = _distinct_words(batch.column("text"))
+        owner, hashes = _distinct(*map(np.concatenate, zip(*_features(batch.column("text")))))
         cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch.column("toxic"), pa.ListArray.from_arrays(cuts, pa.array(hashes.view(np.int64)))], ["toxic", "words"])
@@ -95,7 +106,7 @@ def _word_sets(batches):
 
 def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic", sample: int = SAMPLE) -> SeverityModel:
-    """Fit the model on at most ``sample`` documents of each label (0 or 1), picked by a hash of the id.
+    """Fit the model on at most ``sample`` labelled documents, picked by a hash of the id.
 
     Rows without an id, label or text are left out. Without toxic or without
     clean examples every text gets severity 0.
@@ -103,13 +114,11 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     ship_package(docs.sparkSession)
     empty = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([60.0, 61.0]))
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
-    picked = None
-    for value in (0, 1):
-        some = labels.where(F.col("id").isNotNull() & (F.col("toxic") == value)).distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
-        picked = some if picked is None else picked.union(some)
+    known = labels.where("id is not null and toxic in (0, 1)").distinct()
+    picked = known.orderBy(F.xxhash64("id"), "id", "toxic").limit(sample)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     rows = (
-        texts.join(F.broadcast(picked), "id").select("toxic", "text")  # at most 2 * sample ids
+        texts.join(F.broadcast(picked), "id").select("toxic", "text")  # at most ``sample`` ids
         .mapInArrow(_word_sets, "toxic int, words array<long>").toArrow()
     )
     toxic = rows["toxic"].to_numpy()
@@ -119,7 +128,8 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     found = sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     owner = np.repeat(np.arange(len(toxic)), sets.value_lengths().to_numpy(zero_copy_only=False))
     vocabulary, column, count = np.unique(found, return_inverse=True, return_counts=True)
-    common = count >= MIN_DOCUMENTS
+    among = np.bincount(column, toxic[owner]) / max(toxic.sum(), 1), np.bincount(column, 1 - toxic[owner]) / max((1 - toxic).sum(), 1)
+    common = (count >= MIN_DOCUMENTS) & (np.maximum(*among) > RATIO * np.minimum(*among))
     number = np.cumsum(common) - 1
     used = common[column]
     owner, column, vocabulary = owner[used], number[column[used]], vocabulary[common]
@@ -135,24 +145,27 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
 
 def _scorer(model: SeverityModel):
+    size = len(model.words)
+
     def score(batches):
         for batch in pieces(batches, "\ttext"):
-            hashes, _, _, first = words(*flat(batch.column("\ttext")), NON_WORD_ASCII)
-            at = np.searchsorted(model.words, hashes).clip(max=max(len(model.words) - 1, 0))
-            hit = np.flatnonzero(model.words[at] == hashes) if len(model.words) else np.zeros(0, int)
-            owner = np.searchsorted(first, hit, "right") - 1
-            seen = np.unique(owner * (len(model.words) + 1) + at[hit])  # a word counts once in a text
-            sums = np.bincount(seen // (len(model.words) + 1), model.weights[seen % (len(model.words) + 1)], batch.num_rows)
+            found = [np.zeros(0, int)]
+            for owner, hashes in _features(batch.column("\ttext")) if size else ():
+                at = np.searchsorted(model.words, hashes).clip(max=size - 1)
+                hit = model.words[at] == hashes
+                found.append(owner[hit] * size + at[hit])
+            seen = np.unique(np.concatenate(found))  # a feature counts once in a text
+            sums = np.bincount(seen // max(size, 1), model.weights[seen % max(size, 1)], batch.num_rows)
             over = model.probabilities(sums)
             rest = [c for c in batch.schema.names if c != "\ttext"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in rest), pa.array(over.sum(axis=1)), pa.array(over[:, 0]), pa.array(over[:, 0] >= 0.5)],
+                [*(batch.column(c) for c in rest), pa.array(over.sum(axis=1)), pa.array(over[:, 0]), pa.array(over[:, 0] >= LIMIT)],
                 [*rest, "severity", "toxic_probability", "toxic"])
     return score
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
-    """Add ``severity`` (expected grade), ``toxic_probability`` and ``toxic`` (probability of 0.5 or more).
+    """Add ``severity`` (expected grade), ``toxic_probability`` and ``toxic`` (probability of LIMIT or more).
 
     Every row of ``docs`` stays with its columns; columns of the three new
     names are replaced. Null and empty texts score like a text without
