@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.bpe import token_digests
 from eventlens.llm.contamination import benchmark_overlap
+from eventlens.llm.language import predict_language, train_language
 from eventlens.llm.minhash import near_duplicates
+from eventlens.llm.pagetext import extract_text
 from eventlens.llm.repeats import cut_repeats
 from eventlens.llm.toxicity import score_severity, train_severity
 
@@ -52,3 +54,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that came before."""
     cut = cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of the ids is kept from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = train_language(docs.where(~held_out))
+    return predict_language(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), model)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_text(_table(spark, folder, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))

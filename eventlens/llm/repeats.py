@@ -19,12 +19,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.presence import maybe_present, presence_table
-from eventlens.llm.textrows import byte_codes, byte_windows, flat, pieces, sliding_least, spans
+from eventlens.llm.textrows import byte_codes, byte_windows, flat, pieces, sliding_least, spans, spread
 from eventlens.session import ensure_checkpoint_dir, ship_package
 
 SLICE = 2 << 20  # text bytes searched at a time
 PLACE = np.uint64((1 << 31) - 1)
-STRETCHES = "id long, key long, low int, n int, print long, stretch long, again boolean"
+STRETCHES = "id long, key long, place long, print long, stretch long"
+# Bits of a stretch's place, from the top: first window start, number of
+# windows, repeated within its slice, hashes of the text before and behind the
+# short string. Sorting by place sorts by window start.
+LOW, COUNT, AGAIN, BEFORE, BEHIND = 32, 21, 20, 10, 0
+TEN_BITS = (1 << 10) - 1
 
 
 def _starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
@@ -36,9 +41,15 @@ def _starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def _stretches(length: int):
+def _keys(batch: pa.RecordBatch, shared_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, keys): a key tells texts of one id apart and is 0 where an id surely has one text."""
+    ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "key"))
+    return ids, np.where(maybe_present(shared_ids, ids), keys, 0)
+
+
+def _stretches(length: int, shared_ids: np.ndarray):
     """Each text's runs of windows that share their smallest short string."""
-    short = max(length // 3, 1)
+    short = length // 3
 
     def read(batches):
         for batch in pieces(batches, "text", SLICE):
@@ -59,18 +70,22 @@ def _stretches(length: int):
             stretch = spans(data, low, high + length, byte_codes())
             prints = grams[anchor[low]]
             owner = np.searchsorted(offsets, low, "right") - 1
-            ids, keys = batch.column("id").to_numpy(zero_copy_only=False), batch.column("key").to_numpy(zero_copy_only=False)
+            ids, keys = _keys(batch, shared_ids)
             # Of equal stretches in this slice only the earliest is compared with the rest of the corpus.
-            place = np.empty(len(ids), np.int64)
-            place[np.lexsort((keys, ids))] = np.arange(len(ids))
-            order = np.lexsort((low, place[owner], stretch))
+            rank = np.empty(len(ids), np.int64)
+            rank[np.lexsort((keys, ids))] = np.arange(len(ids))
+            order = np.lexsort((low, rank[owner], stretch))
             again = np.zeros(len(low), bool)
             again[order[1:]] = stretch[order[1:]] == stretch[order[:-1]]
-            prints[again] = spans(data, low[again], low[again] + 1, byte_codes()) + low[again].astype(np.uint64)  # spread them out
+            prints[again] = spread(stretch[again] + low[again].astype(np.uint64))  # settled: spread them out
+            place = (low - offsets[owner] << LOW) | (high - low + 1 << COUNT) | (again.astype(np.int64) << AGAIN)
+            for bits, at, inside in ((BEFORE, anchor[low] - short, anchor[low] - short >= offsets[owner]),
+                                     (BEHIND, anchor[low] + short, anchor[low] + 2 * short <= offsets[owner + 1])):
+                near = np.where(inside, grams[np.where(inside, at, 0)], spread(low.astype(np.uint64)))
+                place |= (near & np.uint64(TEN_BITS)).astype(np.int64) << bits
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids[owner]), pa.array(keys[owner]), pa.array((low - offsets[owner]).astype(np.int32)),
-                pa.array((high - low + 1).astype(np.int32)), pa.array(prints.view(np.int64)), pa.array(stretch.view(np.int64)), pa.array(again),
-            ], ["id", "key", "low", "n", "print", "stretch", "again"])
+                pa.array(ids[owner]), pa.array(keys[owner]), pa.array(place), pa.array(prints.view(np.int64)), pa.array(stretch.view(np.int64)),
+            ], ["id", "key", "place", "print", "stretch"])
     return read
 
 
@@ -96,10 +111,13 @@ def _positions(length: int):
     return read
 
 
-def _candidates(table: np.ndarray):
+def _listed(table: np.ndarray, shared_ids: np.ndarray, wanted: bool):
+    """Rows whose document may be in the table's source, or those that surely aren't; with settled keys."""
     def read(batches):
         for batch in batches:
-            yield batch.filter(pa.array(maybe_present(table, batch.column("key").to_numpy(zero_copy_only=False))))
+            ids, keys = _keys(batch, shared_ids)
+            batch = batch.set_column(batch.schema.get_field_index("key"), "key", pa.array(keys))
+            yield batch.filter(pa.array(maybe_present(table, ids ^ keys) == wanted))
     return read
 
 
@@ -148,6 +166,8 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     different texts under one id are ordered by a hash. Columns of the four
     new names are replaced.
     """
+    if not 3 <= length <= 3000:
+        raise ValueError("length must be between 3 and 3000 bytes")
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
@@ -155,20 +175,30 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     place = F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(place.alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
 
-    same = Window.partitionBy("print", "stretch").orderBy("id", "key", "low")
+    several = texts.groupBy("id").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
+    shared_ids = presence_table(several, "id")
+
+    same = Window.partitionBy("print", "stretch").orderBy("id", "key", "place")
     alike = Window.partitionBy("print")
-    first = F.first(F.struct("id", "key", "low")).over(same)
+    bits = lambda at, mask: F.shiftright("place", at).bitwiseAND(F.lit(mask))
+    differ = lambda column: F.min(column).over(alike) != F.max(column).over(alike)
     compared = (
-        texts.mapInArrow(_stretches(length), STRETCHES)
-        .withColumn("repeated", F.col("again") | (first != F.struct("id", "key", "low")))
-        .withColumn("edge", ~F.col("repeated") & (F.min("stretch").over(alike) != F.max("stretch").over(alike)))
-        .where("repeated or edge").groupBy("id", "key")
-        .agg(F.collect_list(F.when(F.col("repeated"), F.struct("low", "n"))).alias("spans"), F.collect_list(F.when(F.col("edge"), F.struct("low", "n"))).alias("edges"))
+        texts.mapInArrow(_stretches(length, shared_ids), STRETCHES).repartition("print")
+        .withColumn("repeated", (bits(AGAIN, 1) == 1) | (F.first(F.struct("id", "key", "place")).over(same) != F.struct("id", "key", "place")))
+        .withColumn("before", bits(BEFORE, TEN_BITS)).withColumn("behind", bits(BEHIND, TEN_BITS))
+        # Two stretches that differ before and behind the short string share no window.
+        .withColumn("apart", (F.sum(F.when(F.col("repeated"), 0).otherwise(1)).over(alike) == 2) & differ("before") & differ("behind"))
+        .withColumn("edge", ~F.col("repeated") & differ("stretch") & ~F.col("apart"))
+        .where("repeated or edge")
+        .withColumn("span", F.struct(F.shiftright("place", LOW).cast("int").alias("low"), bits(COUNT, 2047).cast("int").alias("n")))
+        .groupBy("id", "key")
+        .agg(F.collect_list(F.when(F.col("repeated"), F.col("span"))).alias("spans"), F.collect_list(F.when(F.col("edge"), F.col("span"))).alias("edges"))
         .checkpoint()
     )
+    document = F.col("id").bitwiseXOR(F.col("key"))
     edges = compared.where(F.size("edges") > 0).select("id", "key", "edges")
     positions = (
-        texts.mapInArrow(_candidates(presence_table(edges, "key")), "id long, key long, text string")
+        texts.mapInArrow(_listed(presence_table(edges, document), shared_ids, True), "id long, key long, text string")
         .distinct().join(edges, ["id", "key"])
         .mapInArrow(_positions(length), "id long, key long, low int, half long, other long")
     )
@@ -185,9 +215,12 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     )
     rest = [c for c in docs.columns if c != text_column]
     marked = docs.select(F.struct(*rest).alias("row"), place.alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    kind = docs.select(F.struct(*rest).alias("row")).schema[0].dataType.simpleString()
+    kind = marked.schema["row"].dataType.simpleString()
+    table = presence_table(found, document)
+    listed, others = (marked.mapInArrow(_listed(table, shared_ids, wanted), f"row {kind}, id long, key long, text string") for wanted in (True, False))
     return (
-        marked.join(found, ["id", "key"], "left").select("row", "text", "spans")
+        listed.join(found, ["id", "key"], "left").select("row", "text", "spans")
+        .union(others.select("row", "text", F.lit(None).cast("array<struct<low:int,n:int>>")))
         .mapInArrow(_cutter(length), f"row {kind}, kept_bytes binary, n_bytes long, n_removed long, n_spans long")
         .select("row.*", "kept_bytes", "n_bytes", "n_removed", "n_spans")
     )
