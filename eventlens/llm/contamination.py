@@ -74,7 +74,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     Words are runs of letters, digits and non-ASCII characters, A-Z
     lower-cased. A benchmark item gives each run of ``window`` words, or all
     its words if it has fewer. Returns, for every row of ``docs``, the id,
-    ``n_words``, ``n_hit`` (words inside an occurrence) and ``items`` (sorted
+    ``row_key`` (xxhash64 of id and text), ``n_words``, ``n_hit`` (words inside an occurrence) and ``items`` (sorted
     distinct item ids as strings).
 
     Null and empty texts have no words and no hits; items without words match
@@ -112,6 +112,6 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     same = lambda other: F.col("d.id").eqNullSafe(F.col(f"{other}.id")) & (F.col("d.key") == F.col(f"{other}.key"))
     return (
         read.alias("d").join(covered.alias("c"), same("c"), "left").join(named.alias("n"), same("n"), "left")
-        .select(F.col("d.id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        .select(F.col("d.id").alias(id_column), F.col("d.key").alias("row_key"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.bpe import token_digests
 from eventlens.llm.contamination import benchmark_overlap
+from eventlens.llm.fingerprints import compare_neighbours
 from eventlens.llm.language import predict_language, train_language
+from eventlens.llm.lattice import text_likelihood
 from eventlens.llm.minhash import near_duplicates
 from eventlens.llm.pagetext import extract_text
 from eventlens.llm.repeats import cut_repeats
 from eventlens.llm.toxicity import score_severity, train_severity
+from eventlens.llm.urls import judge_urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +70,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return extract_text(_table(spark, folder, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+# Hosts and paths with a known verdict.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for the address of every page."""
+    pages = judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a fifth of the ids is kept from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = text_likelihood(_table(spark, folder, "documents").select("doc_id", "text"), held_out, pieces)
+    return scores.withColumn("held_out", held_out)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a copy whose second half comes from the next one."""
+    return compare_neighbours(_table(spark, folder, "documents").select("doc_id", "text"))

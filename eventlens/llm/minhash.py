@@ -28,7 +28,7 @@ from eventlens.session import ensure_checkpoint_dir, ship_package
 ROWS = 5  # sketch coordinates of a band
 BANDS = 28  # at a similarity of 0.8 a pair shares no band once in 60,000 times
 SIGNATURE = 16  # 64-bit words of a bit signature
-SIGNED = "id long, n_shingles long, set_id binary, slot long, bands array<long>, signature array<long>"
+SIGNED = "id long, row_key long, n_shingles long, set_id binary, slot long, bands array<long>, signature array<long>"
 
 
 def _set_ids(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -60,10 +60,10 @@ def _signer(size: int):
             ids = _set_ids(elements, first)
             bands = band_keys(similarity_sketch(elements, first, ROWS * BANDS), ROWS)
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), pa.array(np.diff(first)),
+                batch.column("id"), batch.column("row_key"), pa.array(np.diff(first)),
                 pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(ids[:, 0].view(np.int64)),
                 _lists(bands.view(np.int64)), _lists(_signatures(elements, first)),
-            ], ["id", "n_shingles", "set_id", "slot", "bands", "signature"])
+            ], ["id", "row_key", "n_shingles", "set_id", "slot", "bands", "signature"])
     return sign
 
 
@@ -108,8 +108,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns ``id_column``, ``n_shingles``, ``component_id`` (the smallest id
-    reachable over links) and ``kept`` (the document is that smallest one), a
-    row for every row of ``docs``; other columns are ignored.
+    reachable over links), ``kept`` (the document is that smallest one) and
+    ``row_key`` (xxhash64 of id and text), a row for every row of ``docs``;
+    other columns are ignored.
 
     Words are runs of non-whitespace, A-Z lower-cased. A shorter text is one
     shingle. Null, empty and blank texts have no shingles and stay alone.
@@ -119,7 +120,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(id_column, text_column).alias("row_key"), F.col(text_column).alias("text"))
     signed = docs.mapInArrow(_signer(shingle_words), SIGNED).checkpoint()
 
     classes = (
@@ -167,5 +168,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lowest = grouped.groupBy("root").agg(F.min("least").alias("component_id"), F.sum("copies").alias("copies")).where("copies > 1")
     named = grouped.select("set_id", "root").join(lowest, "root").select("set_id", "component_id").checkpoint()
     component = F.coalesce("component_id", "id")
-    return signed.select("id", "n_shingles", "set_id").join(named, "set_id", "left").select(
-        F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
+    return signed.select("id", "row_key", "n_shingles", "set_id").join(named, "set_id", "left").select(
+        F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"), "row_key")

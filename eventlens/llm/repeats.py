@@ -23,13 +23,14 @@ from eventlens.llm.textrows import byte_codes, byte_windows, flat, pieces, slidi
 from eventlens.session import ensure_checkpoint_dir, ship_package
 
 SLICE = 2 << 20  # text bytes searched at a time
-PLACE = np.uint64((1 << 31) - 1)
+PLACE = np.uint64((1 << 30) - 1)  # the largest text has a gigabyte
 STRETCHES = "id long, key long, place long, print long, stretch long"
 # Bits of a stretch's place, from the top: first window start, number of
 # windows, repeated within its slice, hashes of the text before and behind the
 # short string. Sorting by place sorts by window start.
-LOW, COUNT, AGAIN, BEFORE, BEHIND = 32, 21, 20, 10, 0
-TEN_BITS = (1 << 10) - 1
+LOW, COUNT, AGAIN, BEFORE, BEHIND = 33, 25, 24, 12, 0
+NEAR = (1 << 12) - 1
+WINDOWS = (1 << 8) - 1
 
 
 def _starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
@@ -82,7 +83,7 @@ def _stretches(length: int, shared_ids: np.ndarray):
             for bits, at, inside in ((BEFORE, anchor[low] - short, anchor[low] - short >= offsets[owner]),
                                      (BEHIND, anchor[low] + short, anchor[low] + 2 * short <= offsets[owner + 1])):
                 near = np.where(inside, grams[np.where(inside, at, 0)], spread(low.astype(np.uint64)))
-                place |= (near & np.uint64(TEN_BITS)).astype(np.int64) << bits
+                place |= (near & np.uint64(NEAR)).astype(np.int64) << bits
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[owner]), pa.array(keys[owner]), pa.array(place), pa.array(prints.view(np.int64)), pa.array(stretch.view(np.int64)),
             ], ["id", "key", "place", "print", "stretch"])
@@ -166,8 +167,8 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     different texts under one id are ordered by a hash. Columns of the four
     new names are replaced.
     """
-    if not 3 <= length <= 3000:
-        raise ValueError("length must be between 3 and 3000 bytes")
+    if not 3 <= length <= 360:
+        raise ValueError("length must be between 3 and 360 bytes")
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
@@ -181,16 +182,16 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     same = Window.partitionBy("print", "stretch").orderBy("id", "key", "place")
     alike = Window.partitionBy("print")
     bits = lambda at, mask: F.shiftright("place", at).bitwiseAND(F.lit(mask))
-    differ = lambda column: F.min(column).over(alike) != F.max(column).over(alike)
+    differ = lambda window: F.min("fresh").over(window) != F.max("fresh").over(window)
     compared = (
         texts.mapInArrow(_stretches(length, shared_ids), STRETCHES).repartition("print")
         .withColumn("repeated", (bits(AGAIN, 1) == 1) | (F.first(F.struct("id", "key", "place")).over(same) != F.struct("id", "key", "place")))
-        .withColumn("before", bits(BEFORE, TEN_BITS)).withColumn("behind", bits(BEHIND, TEN_BITS))
-        # Two stretches that differ before and behind the short string share no window.
-        .withColumn("apart", (F.sum(F.when(F.col("repeated"), 0).otherwise(1)).over(alike) == 2) & differ("before") & differ("behind"))
-        .withColumn("edge", ~F.col("repeated") & differ("stretch") & ~F.col("apart"))
+        .withColumn("fresh", F.when(~F.col("repeated"), F.col("stretch"))).withColumn("mixed", differ(alike)).where("repeated or mixed")
+        # A window holds the short string and what stands before or behind it: without either in common there is no shared window.
+        .withColumn("before", bits(BEFORE, NEAR)).withColumn("behind", bits(BEHIND, NEAR))
+        .withColumn("edge", ~F.col("repeated") & (differ(Window.partitionBy("print", "before")) | differ(Window.partitionBy("print", "behind"))))
         .where("repeated or edge")
-        .withColumn("span", F.struct(F.shiftright("place", LOW).cast("int").alias("low"), bits(COUNT, 2047).cast("int").alias("n")))
+        .withColumn("span", F.struct(F.shiftright("place", LOW).cast("int").alias("low"), bits(COUNT, WINDOWS).cast("int").alias("n")))
         .groupBy("id", "key")
         .agg(F.collect_list(F.when(F.col("repeated"), F.col("span"))).alias("spans"), F.collect_list(F.when(F.col("edge"), F.col("span"))).alias("edges"))
         .checkpoint()
@@ -224,3 +225,16 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
         .mapInArrow(_cutter(length), f"row {kind}, kept_bytes binary, n_bytes long, n_removed long, n_spans long")
         .select("row.*", "kept_bytes", "n_bytes", "n_removed", "n_spans")
     )
+
+
+def kept_texts(cut: DataFrame, text_column: str = "text") -> DataFrame:
+    """Turn ``kept_bytes`` into text; characters of which a part was removed go."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema if f.name != "kept_bytes")
+
+    def decode(batches):
+        for batch in batches:
+            texts = [kept.as_py().decode("utf-8", "ignore") for kept in batch.column("kept_bytes")]
+            rest = [c for c in batch.schema.names if c != "kept_bytes"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(texts, pa.string())], [*rest, text_column])
+
+    return cut.mapInArrow(decode, f"{schema}, `{text_column}` string")
