@@ -19,6 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.textrows import pieces
 from eventlens.session import ship_package
 
 # Split pattern of the vocabulary's tokenizer: each match is encoded alone.
@@ -95,7 +96,7 @@ def _codec(rank_file: bytes) -> TreeCodec:
 def _column_encoder(rank_file: bytes, text_column: str, keep_ids: bool):
     def run(batches):
         codec = _codec(rank_file)
-        for batch in batches:
+        for batch in pieces(batches, text_column):
             counts, digests, decoded, lists = [], [], [], []
             for text in batch.column(text_column):
                 ids = codec.encode(text.as_py() or "")

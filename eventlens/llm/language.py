@@ -170,5 +170,5 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_column: str = "
     """
     ship_package(docs.sparkSession)
     docs = docs.withColumn("\ttext", F.col(text_column)).drop(text_column, "lang_pred", "score")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "\ttext")
-    return docs.mapInArrow(_predictor(model), f"{schema}, lang_pred string, score double")
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "\ttext")
+    return docs.mapInArrow(_predictor(model), f"{schema}lang_pred string, score double")

@@ -73,11 +73,12 @@ def _stretches(length: int, shared_ids: np.ndarray):
             owner = np.searchsorted(offsets, low, "right") - 1
             ids, keys = _keys(batch, shared_ids)
             # Of equal stretches in this slice only the earliest is compared with the rest of the corpus.
-            rank = np.empty(len(ids), np.int64)
-            rank[np.lexsort((keys, ids))] = np.arange(len(ids))
+            rank = np.unique(np.stack([ids, keys], axis=1), axis=0, return_inverse=True)[1].ravel()
             order = np.lexsort((low, rank[owner], stretch))
-            again = np.zeros(len(low), bool)
-            again[order[1:]] = stretch[order[1:]] == stretch[order[:-1]]
+            begins = np.flatnonzero(np.append(True, stretch[order[1:]] != stretch[order[:-1]]))
+            earliest = order[np.repeat(begins, np.diff(np.append(begins, len(order))))]
+            again = np.empty(len(low), bool)  # a repeated row shares its place with the first
+            again[order] = (rank[owner[order]] != rank[owner[earliest]]) | (low[order] != low[earliest])
             prints[again] = spread(stretch[again] + low[again].astype(np.uint64))  # settled: spread them out
             place = (low - offsets[owner] << LOW) | (high - low + 1 << COUNT) | (again.astype(np.int64) << AGAIN)
             for bits, at, inside in ((BEFORE, anchor[low] - short, anchor[low] - short >= offsets[owner]),

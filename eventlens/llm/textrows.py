@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SEGMENT = 1 << 19  # bytes hashed at a time; bounds the working memory
 BASE = 0x9E3779B97F4A7C13
-PIECE = 4 << 20  # text bytes of one slice of a batch
+PIECE = 1 << 20  # text bytes of one slice of a batch
 
 
 def spread(x: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.textrows import NON_WORD_ASCII, flat, folded_codes, pieces, spans, words
-from eventlens.session import ship_package
+from eventlens.session import ensure_checkpoint_dir, ship_package
 
 SAMPLE = 8000  # labelled documents that the model is fitted on, at most
 MIN_DOCUMENTS = 8  # of the sample, that must hold a word
@@ -104,6 +104,20 @@ def _word_sets(batches):
             [batch.column("toxic"), pa.ListArray.from_arrays(cuts, pa.array(hashes.view(np.int64)))], ["toxic", "words"])
 
 
+def _places(vocabulary: np.ndarray):
+    """The numbers of those features of each text that are in the vocabulary."""
+    def find(batches):
+        for batch in batches:
+            lists = batch.column("words")
+            hashes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            at = np.searchsorted(vocabulary, hashes).clip(max=len(vocabulary) - 1)
+            hit = vocabulary[at] == hashes
+            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+            cuts = np.concatenate([[0], np.cumsum(hit)])[ends].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(cuts, pa.array(at[hit].astype(np.int32)))], ["toxic", "places"])
+    return find
+
+
 def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic", sample: int = SAMPLE) -> SeverityModel:
     """Fit the model on at most ``sample`` labelled documents, picked by a hash of the id.
@@ -112,6 +126,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     clean examples every text gets severity 0.
     """
     ship_package(docs.sparkSession)
+    ensure_checkpoint_dir(docs.sparkSession)
     empty = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([60.0, 61.0]))
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
     known = labels.where("id is not null and toxic in (0, 1)").distinct()
@@ -119,22 +134,23 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     rows = (
         texts.join(F.broadcast(picked), "id").select("toxic", "text")  # at most ``sample`` ids
-        .mapInArrow(_word_sets, "toxic int, words array<long>").toArrow()
+        .mapInArrow(_word_sets, "toxic int, words array<long>").checkpoint()
     )
-    toxic = rows["toxic"].to_numpy()
-    if toxic.min(initial=1) == toxic.max(initial=0):
+    sizes = dict(rows.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
         return empty
-    sets = rows["words"].combine_chunks()
-    found = sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    owner = np.repeat(np.arange(len(toxic)), sets.value_lengths().to_numpy(zero_copy_only=False))
-    vocabulary, column, count = np.unique(found, return_inverse=True, return_counts=True)
-    among = np.bincount(column, toxic[owner]) / max(toxic.sum(), 1), np.bincount(column, 1 - toxic[owner]) / max((1 - toxic).sum(), 1)
-    common = (count >= MIN_DOCUMENTS) & (np.maximum(*among) > RATIO * np.minimum(*among))
-    number = np.cumsum(common) - 1
-    used = common[column]
-    owner, column, vocabulary = owner[used], number[column[used]], vocabulary[common]
+    among = lambda value: F.count_if(F.col("toxic") == value) / sizes[value]
+    vocabulary = np.sort(
+        rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), among(0).alias("clean"), among(1).alias("toxic"))
+        .where((F.col("n") >= MIN_DOCUMENTS) & (F.greatest("clean", "toxic") > RATIO * F.least("clean", "toxic")))
+        .select("word").toArrow()["word"].to_numpy().view(np.uint64))
     if not len(vocabulary):
         return empty
+    found = rows.mapInArrow(_places(vocabulary), "toxic int, places array<int>").toArrow()
+    toxic = found["toxic"].to_numpy().astype(np.int64)
+    places = found["places"].combine_chunks()
+    column = places.flatten().to_numpy(zero_copy_only=False)
+    owner = np.repeat(np.arange(len(toxic)), places.value_lengths().to_numpy(zero_copy_only=False))
     weights, _ = fit_severity(owner, column, toxic)
     telling = np.bincount(owner, weights[column] > 0.1, len(toxic))
     usual = np.median(telling[toxic == 1])
