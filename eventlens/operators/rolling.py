@@ -76,7 +76,7 @@ def jump_alerts(df: DataFrame, keys: list[str], value: str, order: list[str], li
                 prev_name: str = "prev_vc", **kw) -> DataFrame:
     """Rows whose ``value`` differs from the key's previous row by strictly more than ``limit``."""
     d = previous_value(df, keys, value, order, prev_name, **kw)
-    return d.filter(F.abs(F.col(value) - F.col(prev_name)) > F.lit(limit))
+    return d.filter(F.abs(F.col(value).cast("bigint") - F.col(prev_name)) > F.lit(limit))
 
 
 def _k_largest_so_far(df: DataFrame, w, x: Column, k: int, prefix: str) -> DataFrame:

@@ -6,29 +6,18 @@ explicit partitioning controls (keyed, seeded-random, even) a job can ask for.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.session import ship_package
 
-# Above this many listed values the list is joined as a broadcast table
-# instead of being written into the scan filter.
-INLINE_LIST_LIMIT = 1000
 
-
-def keep_listed(spark: SparkSession, df: DataFrame, col: str, values: list) -> DataFrame:
+def keep_listed(df: DataFrame, col: str, values: list) -> DataFrame:
     """Rows whose ``col`` equals one of ``values`` exactly; repeats in the list do not repeat rows.
 
-    A short list becomes an ``IN`` filter that reaches the Parquet scan. A long
-    list is broadcast: its size is the caller's list, known before the join.
+    The list becomes an ``IN`` filter that reaches the Parquet scan.
     """
-    distinct = list(dict.fromkeys(v for v in values if v is not None))
-    if not distinct:
-        return df.limit(0)
-    if len(distinct) <= INLINE_LIST_LIMIT:
-        return df.filter(F.col(col).isin(distinct))
-    listed = spark.createDataFrame([(v,) for v in distinct], [col])
-    return df.join(F.broadcast(listed), on=col, how="left_semi")
+    return df.filter(F.col(col).isin(list(dict.fromkeys(v for v in values if v is not None))))
 
 
 def parity_key(df: DataFrame, value: str, name: str = "parity", partitions: int | None = None) -> DataFrame:
@@ -63,9 +52,11 @@ def rebalance(df: DataFrame, partitions: int, narrow: bool = False) -> DataFrame
     return df.coalesce(partitions) if narrow else df.repartition(partitions)
 
 
-def route_by_tag(df: DataFrame, tags: list[str], tag_col: str = "tag") -> dict[str, DataFrame]:
-    """One DataFrame per tag value: the side outputs of a single pass."""
-    return {t: df.filter(F.col(tag_col) == F.lit(t)) for t in tags}
+def route_by_tag(df: DataFrame, tags: list[str], path: str, tag_col: str = "tag") -> dict[str, DataFrame]:
+    """One DataFrame per tag value: ``df`` runs once, into a new folder ``path`` with a part for each tag."""
+    df.write.partitionBy(tag_col).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    return {t: written.filter(F.col(tag_col) == F.lit(t)) for t in tags}
 
 
 def tag_rows(df: DataFrame, tag: str, tag_col: str = "origin") -> DataFrame:

@@ -55,7 +55,7 @@ def sink_labelled(spark: SparkSession, base_dir: str, labels: tuple[str, ...] =
     path = path or work_dir(spark, "labelled")
     rows = readings(spark, base_dir)
     for label in labels:
-        out = rows.repartition(8, "id") if label == "keyed" else rows.repartition(8)
+        out = rows.repartition("id") if label == "keyed" else rows.hint("rebalance")
         tables.write_labelled(out, path, label)
     return tables.read_labelled(spark, path).select("label", "seq", "id", "ts", "vc")
 

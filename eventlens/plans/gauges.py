@@ -14,6 +14,7 @@ from eventlens.operators import rolling, windows
 from eventlens.operators.alerts import rising_alerts
 from eventlens.operators.transforms import (keep_listed, parity_key, rebalance, route_by_tag,
                                             shuffle_by_seed)
+from eventlens.session import work_dir
 from eventlens.sources.logs import read_log, records
 
 SIZE = 5
@@ -252,19 +253,16 @@ def jump_alert(spark: SparkSession, base_dir: str, limit: int = JUMP_LIMIT) -> D
 
 
 def side_output(spark: SparkSession, base_dir: str, limit: int = JUMP_LIMIT) -> DataFrame:
-    """Every reading tagged 'main', jump alerts also tagged 'alert', from one pass.
-
-    ``route_by_tag`` splits the result into one DataFrame per tag.
-    """
+    """Every reading tagged 'main', jump alerts also tagged 'alert', from one pass."""
     d = rolling.previous_value(levels(spark, base_dir, False), ["id"], "vc", ORDER, "prev_vc")
-    jump = F.abs(F.col("vc") - F.col("prev_vc")) > F.lit(limit)
+    jump = F.abs(F.col("vc").cast("bigint") - F.col("prev_vc")) > F.lit(limit)
     tags = F.when(jump, F.array(F.lit("main"), F.lit("alert"))).otherwise(F.array(F.lit("main")))
     return d.select(F.explode(tags).alias("tag"), "seq", "id", "vc")
 
 
 def side_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The 'main' and 'alert' outputs of ``side_output`` as separate DataFrames."""
-    return route_by_tag(side_output(spark, base_dir), ["main", "alert"])
+    """The 'main' and 'alert' outputs of ``side_output``, written in one pass and read apart."""
+    return route_by_tag(side_output(spark, base_dir), ["main", "alert"], work_dir(spark, "tagged"))
 
 
 def key_by(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
@@ -291,7 +289,7 @@ def rebalance_rows(spark: SparkSession, base_dir: str, partitions: int = 12) ->
 def source_collection(spark: SparkSession, base_dir: str, ids: list[str] | None = None) -> DataFrame:
     """Readings of the gauges named in a literal list (exact match)."""
     ids = LISTED_GAUGES if ids is None else ids
-    return keep_listed(spark, records(spark, base_dir, "sensor_log"), "id", ids)
+    return keep_listed(records(spark, base_dir, "sensor_log"), "id", ids)
 
 
 def _all(spark, base_dir):

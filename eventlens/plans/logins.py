@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import patterns as P
 from eventlens.operators.transforms import route_by_tag
+from eventlens.session import work_dir
 from eventlens.sources.logs import read_log, records
 
 KEYS = ["user_id"]
@@ -228,7 +229,7 @@ def pattern_timeouts(spark: SparkSession, base_dir: str, limit: int = LIMIT) ->
 
 def pattern_timeout_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """Matched and timed-out partial matches as two outputs."""
-    return route_by_tag(pattern_timeouts(spark, base_dir), ["matched", "timeout"], "status")
+    return route_by_tag(pattern_timeouts(spark, base_dir), ["matched", "timeout"], work_dir(spark, "tagged"), "status")
 
 
 def _fails(spark, base_dir):

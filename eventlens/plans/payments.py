@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.reconcile import align
 from eventlens.operators.scan import Step, scan
 from eventlens.operators.transforms import connect, route_by_tag
+from eventlens.session import work_dir
 from eventlens.sources.logs import read_log, records
 
 PAY_WINDOW = 900
@@ -160,4 +161,4 @@ def order_timeouts(spark: SparkSession, base_dir: str, limit: int = PAY_WINDOW)
 
 def order_timeout_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The 'paid' and 'timeout' rows as two separate outputs."""
-    return route_by_tag(order_timeouts(spark, base_dir), ["paid", "timeout"], "status")
+    return route_by_tag(order_timeouts(spark, base_dir), ["paid", "timeout"], work_dir(spark, "tagged"), "status")

@@ -24,9 +24,10 @@ def write_labelled(df: DataFrame, path: str, label: str, label_col: str = "label
      .option("partitionOverwriteMode", "dynamic").partitionBy(label_col).parquet(path))
 
 
-def read_labelled(spark: SparkSession, path: str) -> DataFrame:
-    """Read a labelled folder back; the label comes from the partition folders."""
-    return spark.read.parquet(path)
+def read_labelled(spark: SparkSession, path: str, label_col: str = "label") -> DataFrame:
+    """Read a labelled folder back; labels are the partition folders' names, always as strings."""
+    fields = [f"`{f.name}` {'string' if f.name == label_col else f.dataType.simpleString()}" for f in spark.read.parquet(path).schema]
+    return spark.read.schema(", ".join(fields)).parquet(path)
 
 
 def preview_stream(df: DataFrame, label: str | None = None, rows: int = 20):

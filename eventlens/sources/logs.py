@@ -52,13 +52,14 @@ def distinct_records(df: DataFrame, *cols: str) -> DataFrame:
     """One row per record: drop repeated deliveries, which share ``seq``.
 
     ``cols`` prunes the columns first, so only they travel through the
-    shuffle on ``seq``. The shuffle is keyed by ``seq`` and never skewed:
-    a ``seq`` holds one record and its few copies.
+    shuffle. Copies are equal in every column, so rows are compared whole:
+    a filter applied afterwards then reaches the file scan, before the
+    shuffle. The shuffle is never skewed: a ``seq`` has few copies.
     """
     if cols:
         keep = ["seq"] + [c for c in cols if c != "seq"]
         df = df.select(*keep)
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def records(spark: SparkSession, base_dir: str, name: str, *cols: str) -> DataFrame:

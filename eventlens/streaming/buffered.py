@@ -28,6 +28,7 @@ from eventlens.operators.reconcile import align
 from eventlens.operators.scan import Step, scan
 from eventlens.operators.transforms import route_by_tag
 from eventlens.plans.payments import matches
+from eventlens.session import work_dir
 from eventlens.sources.logs import read_log_stream
 from eventlens.streaming.common import start
 
@@ -140,7 +141,7 @@ class LoginBursts(_Job):
             combined = buffer
         wm = END if final else max_ts - self.delay
         runs = P.burst_runs(combined, ["user_id"], "ts", "seq", F.col("event_type") == "fail", self.limit)
-        out = runs.filter((F.col("last_ts") > prev_wm) & (F.col("last_ts") <= wm))
+        out = runs.filter((F.col("last_ts") >= prev_wm) & (F.col("last_ts") < wm))
         _write_output(out.select(*[c.split()[0] for c in self.OUT.split(", ")]), self.result, batch_id)
         self.state.write(combined.filter(F.col("ts") >= wm - self.limit), "buffer", batch_id)
         self._save_meta(max_ts, wm, max_seq, batch_id)
@@ -299,7 +300,7 @@ class PatternStream(_Job):
             combined = buffer
         wm = END if final else max_ts - self.delay
         found = self.match(combined)
-        out = found.filter((F.col(self.decided) > prev_wm) & (F.col(self.decided) <= wm))
+        out = found.filter((F.col(self.decided) >= prev_wm) & (F.col(self.decided) < wm))
         _write_output(out.select(*[c.split()[0] for c in self.OUT.split(", ")]), self.result, batch_id)
         self.state.write(combined.filter(F.col("ts") >= wm - self.limit), "buffer", batch_id)
         self._save_meta(max_ts, wm, max_seq, batch_id)
@@ -319,9 +320,9 @@ class RisingAlerts(_Job):
 
     An alert at deadline D is settled once the watermark reaches D: every
     reading before D is then known. For each gauge the buffer keeps the
-    readings from the one that armed its earliest unsettled deadline (less
-    than ``duration`` behind the watermark), or else only its last settled
-    reading, flagged as context so that it supplies the previous level
+    readings from the one that armed its earliest unsettled deadline, if that
+    one is settled itself. Otherwise a late reading may still come before it:
+    the buffer keeps all unsettled readings and the last settled one, flagged as context so that it supplies the previous level
     without arming.
     """
 
@@ -349,12 +350,12 @@ class RisingAlerts(_Job):
         open_arm = (alerts.filter(F.col("alert_ts") > wm).groupBy("id")
                     .agg(F.min("armed_seq").alias("_arm_seq")))
         arm_rows = combined.join(open_arm, "id").filter(F.col("seq") == F.col("_arm_seq")).select(
-            "id", F.col("ts").alias("_arm_ts"), "_arm_seq")
+            "id", F.col("ts").alias("_arm_ts"), "_arm_seq").filter(F.col("_arm_ts") <= wm)
         from_arm = (combined.join(arm_rows, "id")
                     .filter((F.col("ts") > F.col("_arm_ts")) |
                             ((F.col("ts") == F.col("_arm_ts")) & (F.col("seq") >= F.col("_arm_seq"))))
                     .withColumn("_context", F.lit(False)).select(*combined.columns))
-        rest = combined.join(open_arm, "id", "left_anti")
+        rest = combined.join(arm_rows, "id", "left_anti")
         last = (rest.filter(F.col("ts") <= wm).groupBy("id")
                 .agg(F.max_by(F.struct("seq", "ts", "vc"), F.struct("ts", "seq")).alias("_r"))
                 .select(F.col("_r.seq").alias("seq"), "id", F.col("_r.ts").alias("ts"), F.col("_r.vc").alias("vc"),
@@ -407,4 +408,4 @@ def start_reconcile(spark, orders_source, receipts_source, checkpoint, result, a
 
 def order_timeout_outputs(spark: SparkSession, result: str) -> dict[str, DataFrame]:
     """The paid and timeout rows of the order stream as two outputs."""
-    return route_by_tag(read_output(spark, result, OrderTimeouts.OUT), ["paid", "timeout"], "status")
+    return route_by_tag(read_output(spark, result, OrderTimeouts.OUT), ["paid", "timeout"], work_dir(spark, "tagged"), "status")

@@ -1,0 +1,34 @@
+"""Streams must count a kept row that arrives behind newer ones; rows here are made up for the test."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from eventlens.sources.logs import LOG_SCHEMAS
+from eventlens.streaming import buffered
+
+
+def _stream(spark, tmp_path, log, start, batches, out):
+    source = str(tmp_path / "source")
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, LOG_SCHEMAS[log]).coalesce(1).write.mode("append").parquet(source)
+        for name in os.listdir(source):  # files are taken in order of their time
+            if name.endswith(".parquet") and os.path.getmtime(f"{source}/{name}") > 2000:
+                os.utime(f"{source}/{name}", (1000 + number, 1000 + number))
+    query, job = start(spark, source, str(tmp_path / "checkpoint"), str(tmp_path / "result"), max_files_per_trigger=1)
+    query.awaitTermination()
+    job.finish()
+    return spark.read.schema(out).parquet(str(tmp_path / "result") + "/*")
+
+
+def test_a_failure_at_the_watermark_is_part_of_a_burst(spark, tmp_path):
+    batches = [[(1, 7, "", "fail", 97), (2, 8, "", "success", 100)], [(3, 7, "", "fail", 98)]]
+    found = _stream(spark, tmp_path, "login_log", buffered.start_login_bursts, batches, buffered.LoginBursts.OUT)
+    assert found.count() == 1
+
+
+def test_a_late_reading_is_compared_with_the_one_before_it(spark, tmp_path):
+    reading = lambda seq, ts, vc: (seq, "g", ts, vc, None)
+    batches = [[reading(1, 90, 80), reading(2, 98, 50), reading(3, 100, 60)], [reading(4, 99, 40)]]
+    found = _stream(spark, tmp_path, "sensor_log", buffered.start_rising_alerts, batches, buffered.RisingAlerts.OUT)
+    assert sorted(row.alert_ts for row in found.collect()) == [95, 105]
