@@ -83,7 +83,7 @@ def _stretches(length: int, shared_ids: np.ndarray):
             place = (low - offsets[owner] << LOW) | (high - low + 1 << COUNT) | (again.astype(np.int64) << AGAIN)
             for bits, at, inside in ((BEFORE, anchor[low] - short, anchor[low] - short >= offsets[owner]),
                                      (BEHIND, anchor[low] + short, anchor[low] + 2 * short <= offsets[owner + 1])):
-                near = np.where(inside, grams[np.where(inside, at, 0)], spread(low.astype(np.uint64)))
+                near = np.where(inside, grams[np.where(inside, at, 0)], spread((low - offsets[owner]).astype(np.uint64)))
                 place |= (near & np.uint64(NEAR)).astype(np.int64) << bits
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[owner]), pa.array(keys[owner]), pa.array(place), pa.array(prints.view(np.int64)), pa.array(stretch.view(np.int64)),
