@@ -19,8 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.setup import prepare
 from eventlens.llm.textrows import pieces
-from eventlens.session import ship_package
 
 # Split pattern of the vocabulary's tokenizer: each match is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -128,7 +128,7 @@ def encode_texts(docs: DataFrame, rank_path: str, text_column: str = "text") ->
     read. Null and empty texts have no tokens. Columns of the two new names
     are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = _names(docs, "n_tokens", "token_ids")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     with open(rank_path, "rb") as file:
@@ -143,7 +143,7 @@ def token_digests(docs: DataFrame, rank_path: str, id_column: str = "doc_id", te
     space) and ``decoded_sha256`` (the decoded bytes). Null texts count as
     empty; repeated rows stay.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select(F.col(id_column), F.col(text_column).alias("\ttext"))
     kind = docs.schema[0].dataType.simpleString()
     with open(rank_path, "rb") as file:

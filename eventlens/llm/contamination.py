@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.presence import maybe_present, presence_table
+from eventlens.llm.setup import prepare
 from eventlens.llm.textrows import NON_WORD_ASCII, flat, pieces, sliding_least, windows, words
-from eventlens.session import ensure_checkpoint_dir, ship_package
 
 RUN = 5  # words hashed together for a fingerprint
 ITEM_ROWS = "item string, size int, print long, whole long"
@@ -82,8 +82,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     rows get equal answers. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     bench = (
         items.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).alias("text"))
         .mapInArrow(_item_windows(window), ITEM_ROWS).distinct().checkpoint()

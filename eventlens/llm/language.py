@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.llm.setup import prepare
 from eventlens.llm.textrows import flat, pieces
-from eventlens.session import ship_package
 
 # Families of language codes; a code that is not listed is a family of its own.
 FAMILIES = {
@@ -117,7 +117,7 @@ def train_language(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Rows without an id, a text or a language are left out.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     picked = docs.select("id", "lang").withColumn("turn", turn).where(F.col("turn") <= sample).select("id", "lang")
@@ -168,7 +168,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_column: str = "
     ``und`` and 0, as does everything under a model without languages. Other
     columns stay; columns of the two new names are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.withColumn("\ttext", F.col(text_column)).drop(text_column, "lang_pred", "score")
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "\ttext")
     return docs.mapInArrow(_predictor(model), f"{schema}lang_pred string, score double")

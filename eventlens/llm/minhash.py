@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.graph import components
 from eventlens.llm.presence import maybe_present, presence_table
+from eventlens.llm.setup import prepare
 from eventlens.llm.sketch import band_keys, similarity_sketch
 from eventlens.llm.textrows import flat, pieces, shingles, spread, words
-from eventlens.session import ensure_checkpoint_dir, ship_package
 
 ROWS = 5  # sketch coordinates of a band
 BANDS = 28  # at a similarity of 0.8 a pair shares no band once in 60,000 times
@@ -118,8 +118,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     other but never names a component; alone, its component is null.
     """
     spark = docs.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(id_column, text_column).alias("row_key"), F.col(text_column).alias("text"))
     signed = docs.mapInArrow(_signer(shingle_words), SIGNED).checkpoint()
 

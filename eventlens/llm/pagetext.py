@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import ship_package
+from eventlens.llm.setup import prepare
 
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
@@ -208,7 +208,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     and pages without an article, give an empty text. Other columns stay; a
     column named ``text`` is replaced.
     """
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     pages = pages.withColumn("\thtml", F.col(html_column)).drop(html_column, "text")
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in pages.schema if f.name != "\thtml")
     return pages.mapInArrow(_extractor, f"{schema}text string")

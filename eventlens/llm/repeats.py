@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.presence import maybe_present, presence_table
+from eventlens.llm.setup import prepare
 from eventlens.llm.textrows import byte_codes, byte_windows, flat, pieces, sliding_least, spans, spread
-from eventlens.session import ensure_checkpoint_dir, ship_package
 
 SLICE = 2 << 20  # text bytes searched at a time
 PLACE = np.uint64((1 << 30) - 1)  # the largest text has a gigabyte
@@ -171,8 +171,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     if not 3 <= length <= 360:
         raise ValueError("length must be between 3 and 360 bytes")
     spark = docs.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     docs = docs.drop("kept_bytes", "n_bytes", "n_removed", "n_spans")
     place = F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63)))
     texts = docs.select(place.alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.setup import prepare
 from eventlens.llm.textrows import NON_WORD_ASCII, flat, folded_codes, pieces, spans, words
-from eventlens.session import ensure_checkpoint_dir, ship_package
 
 SAMPLE = 8000  # labelled documents that the model is fitted on, at most
 MIN_DOCUMENTS = 8  # of the sample, that must hold a word
@@ -125,8 +125,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     Rows without an id, label or text are left out. Without toxic or without
     clean examples every text gets severity 0.
     """
-    ship_package(docs.sparkSession)
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     empty = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([60.0, 61.0]))
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
     known = labels.where("id is not null and toxic in (0, 1)").distinct()
@@ -187,7 +186,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "te
     names are replaced. Null and empty texts score like a text without
     telling words.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.drop("severity", "toxic_probability", "toxic")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.withColumn("\ttext", F.col(text_column)).mapInArrow(_scorer(model), f"{schema}, severity double, toxic_probability double, toxic boolean")
