@@ -179,7 +179,7 @@ def login_failure_bursts(spark: SparkSession, base_dir: str, limit: int = BURST_
 
 def pattern_single(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every failed login."""
-    return _records(spark, base_dir).filter(P.holds(is_fail())).select("user_id", "seq", "ts")
+    return _records(spark, base_dir).filter(is_fail()).select("user_id", "seq", "ts")
 
 
 def pattern_next(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,11 +233,11 @@ def pattern_timeout_outputs(spark: SparkSession, base_dir: str) -> dict[str, Dat
 
 
 def _fails(spark, base_dir):
-    return _records(spark, base_dir).filter(P.holds(is_fail())).select("user_id", "seq", "ts")
+    return _records(spark, base_dir).filter(is_fail()).select("user_id", "seq", "ts")
 
 
 def _successes(spark, base_dir):
-    return _records(spark, base_dir).filter(P.holds(is_success())).select("user_id", "seq", "ts")
+    return _records(spark, base_dir).filter(is_success()).select("user_id", "seq", "ts")
 
 
 def pattern_followed_by_any(spark: SparkSession, base_dir: str, limit: int = LIMIT) -> DataFrame:
@@ -307,7 +307,7 @@ def pattern_greedy(spark: SparkSession, base_dir: str, n: int = 2, m: int = 3) -
     a failure itself (it does not keep only the longest loop).
     """
     d = P.with_next(logins(spark, base_dir), KEYS, "ts", "seq", ["event_type"])
-    fails = d.filter(P.holds(is_fail())).select("user_id", "seq", "ts", "nxt")
+    fails = d.filter(is_fail()).select("user_id", "seq", "ts", "nxt")
     r = P.runs(fails, KEYS, "ts", "seq", n, m)
     c = F.col("last.nxt")
     ok = c.isNotNull() & c["event_type"].isNotNull() & (c["event_type"] != "fail")
