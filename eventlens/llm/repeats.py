@@ -22,7 +22,7 @@ from eventlens.llm.presence import maybe_present, presence_table
 from eventlens.llm.setup import prepare
 from eventlens.llm.textrows import byte_codes, byte_windows, flat, pieces, sliding_least, spans, spread
 
-SLICE = 2 << 20  # text bytes searched at a time
+SLICE = 1 << 19  # text bytes searched at a time; a search holds about 60 times as many
 PLACE = np.uint64((1 << 30) - 1)  # the largest text has a gigabyte
 STRETCHES = "id long, key long, place long, print long, stretch long"
 # Bits of a stretch's place, from the top: first window start, number of
