@@ -48,6 +48,12 @@ def _keys(batch: pa.RecordBatch, shared_ids: np.ndarray) -> tuple[np.ndarray, np
     return ids, np.where(maybe_present(shared_ids, ids), keys, 0)
 
 
+def _anchors(grams: np.ndarray, width: int) -> np.ndarray:
+    """The place of the smallest short string in each window; the first of equal ones."""
+    ranked = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
+    return (sliding_least(ranked, width) & PLACE).astype(np.int64)
+
+
 def _stretches(length: int, shared_ids: np.ndarray):
     """Each text's runs of windows that share their smallest short string."""
     short = length // 3
@@ -59,8 +65,7 @@ def _stretches(length: int, shared_ids: np.ndarray):
             if not valid.any():
                 continue
             grams = byte_windows(data, short)
-            ranked = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
-            anchor = (sliding_least(ranked, length - short + 1) & PLACE).astype(np.int64)
+            anchor = _anchors(grams, length - short + 1)
             valid = valid[:len(anchor)]
             new = np.ones(len(anchor), bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | ~valid[:-1]
@@ -92,8 +97,12 @@ def _stretches(length: int, shared_ids: np.ndarray):
 
 
 def _positions(length: int):
-    """The single window starts of the listed stretches, with the hashes of both halves."""
-    half = length // 2
+    """The single window starts of the listed stretches, with the hashes of both halves.
+
+    A window that holds all that stands before the short string (or behind it)
+    is left out where no other stretch has the same there.
+    """
+    half, short = length // 2, length // 3
 
     def read(batches):
         for batch in pieces(batches, "text", SLICE):
@@ -105,6 +114,10 @@ def _positions(length: int):
             owner = np.repeat(np.repeat(np.arange(batch.num_rows), cuts), n)
             at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
             whole = at + offsets[owner]
+            anchor = _anchors(byte_windows(data, short), length - short + 1)[whole]
+            before, behind = (np.repeat(edges.flatten().field(i).to_numpy(zero_copy_only=False), n) for i in (2, 3))
+            open_ = (before | (whole > anchor - short)) & (behind | (whole + length < anchor + 2 * short))
+            owner, at, whole = owner[open_], at[open_], whole[open_]
             ids, keys = batch.column("id").to_numpy(zero_copy_only=False), batch.column("key").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[owner]), pa.array(keys[owner]), pa.array(at.astype(np.int32)),
@@ -189,18 +202,20 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
         .withColumn("fresh", F.when(~F.col("repeated"), F.col("stretch"))).withColumn("mixed", differ(alike)).where("repeated or mixed")
         # A window holds the short string and what stands before or behind it: without either in common there is no shared window.
         .withColumn("before", bits(BEFORE, NEAR)).withColumn("behind", bits(BEHIND, NEAR))
-        .withColumn("edge", ~F.col("repeated") & (differ(Window.partitionBy("print", "before")) | differ(Window.partitionBy("print", "behind"))))
+        .withColumn("like_before", differ(Window.partitionBy("print", "before"))).withColumn("like_behind", differ(Window.partitionBy("print", "behind")))
+        .withColumn("edge", ~F.col("repeated") & (F.col("like_before") | F.col("like_behind")))
         .where("repeated or edge")
         .withColumn("span", F.struct(F.shiftright("place", LOW).cast("int").alias("low"), bits(COUNT, WINDOWS).cast("int").alias("n")))
         .groupBy("id", "key")
-        .agg(F.collect_list(F.when(F.col("repeated"), F.col("span"))).alias("spans"), F.collect_list(F.when(F.col("edge"), F.col("span"))).alias("edges"))
+        .agg(F.collect_list(F.when(F.col("repeated"), F.col("span"))).alias("spans"),
+             F.collect_list(F.when(F.col("edge"), F.struct("span.*", "like_before", "like_behind"))).alias("edges"))
         .checkpoint()
     )
     document = F.col("id").bitwiseXOR(F.col("key"))
     edges = compared.where(F.size("edges") > 0).select("id", "key", "edges")
     positions = (
         texts.mapInArrow(_listed(presence_table(edges, document), shared_ids, True), "id long, key long, text string")
-        .distinct().join(edges, ["id", "key"])
+        .dropDuplicates(["id", "key"]).join(edges, ["id", "key"])
         .mapInArrow(_positions(length), "id long, key long, low int, half long, other long")
     )
     half = Window.partitionBy("half")
