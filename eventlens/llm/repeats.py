@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.presence import maybe_present, presence_table
-from eventlens.llm.setup import prepare
+from eventlens.llm.setup import prepare, settle
 from eventlens.llm.textrows import byte_codes, byte_windows, flat, pieces, sliding_least, spans, spread
 
 SLICE = 1 << 19  # text bytes searched at a time; a search holds about 60 times as many
@@ -196,7 +196,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     alike = Window.partitionBy("print")
     bits = lambda at, mask: F.shiftright("place", at).bitwiseAND(F.lit(mask))
     differ = lambda window: F.min("fresh").over(window) != F.max("fresh").over(window)
-    compared = (
+    compared = settle(
         texts.mapInArrow(_stretches(length, shared_ids), STRETCHES).repartition("print")
         .withColumn("repeated", (bits(AGAIN, 1) == 1) | (F.first(F.struct("id", "key", "place")).over(same) != F.struct("id", "key", "place")))
         .withColumn("fresh", F.when(~F.col("repeated"), F.col("stretch"))).withColumn("mixed", differ(alike)).where("repeated or mixed")
@@ -209,7 +209,6 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
         .groupBy("id", "key")
         .agg(F.collect_list(F.when(F.col("repeated"), F.col("span"))).alias("spans"),
              F.collect_list(F.when(F.col("edge"), F.struct("span.*", "like_before", "like_behind"))).alias("edges"))
-        .checkpoint()
     )
     document = F.col("id").bitwiseXOR(F.col("key"))
     edges = compared.where(F.size("edges") > 0).select("id", "key", "edges")
@@ -225,9 +224,9 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
         .withColumn("earliest", F.first(F.struct("id", "key", "low")).over(whole)).where("earliest <> struct(id, key, low)")
         .groupBy("id", "key").agg(F.collect_list(F.struct("low", F.lit(1).alias("n"))).alias("spans"))
     )
-    found = (
+    found = settle(
         compared.select("id", "key", "spans").union(single).where(F.size("spans") > 0)
-        .groupBy("id", "key").agg(F.flatten(F.collect_list("spans")).alias("spans")).checkpoint()
+        .groupBy("id", "key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
     rest = [c for c in docs.columns if c != text_column]
     marked = docs.select(F.struct(*rest).alias("row"), place.alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
