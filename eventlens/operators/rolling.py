@@ -7,6 +7,8 @@ adds the key's value "so far" in ``order``. They run on the blocked scan of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,18 @@ def rolling_reduce(df: DataFrame, keys: list[str], value: str, order: list[str],
     return d
 
 
+def rolling_fold(df: DataFrame, keys: list[str], order: list[str],
+                 folds: dict[str, tuple[Column, Callable[[Column, Column], Column]]], **kw) -> DataFrame:
+    """Add a column per fold: the caller's aggregate over the key's rows so far.
+
+    Each fold is (aggregate, merge), like ``(F.bit_or("flags"), lambda a, b:
+    a.bitwiseOR(b))``. ``merge`` joins the values of an earlier and a later
+    stretch of rows, so a hot key's blocks are folded apart. Nulls are left
+    out of a merge.
+    """
+    return scan(df, keys, order, [Step(name, "fold", rows, merge) for name, (rows, merge) in folds.items()], **kw)
+
+
 def previous_value(df: DataFrame, keys: list[str], value: str, order: list[str], name: str = "prev",
                    **kw) -> DataFrame:
     """The key's previous row's ``value`` (null on the key's first row)."""

@@ -15,6 +15,8 @@ other inside a block and are dropped there without a shuffle of their own.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,13 +29,15 @@ ROWS_PER_BLOCK = 1 << 22
 def block_width(df: DataFrame, order_col: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
     """Width of an order-column range that holds about ``rows_per_block`` rows.
 
-    Reads only the order column (min, max and count) in one aggregation.
+    Reads only the order column (two quantiles and the count) in one
+    aggregation. The outer hundredths are left out, so a few far-off values
+    don't stretch the blocks; they get blocks of their own.
     """
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    if not n or lo is None:
+    ends, n = df.agg(F.percentile_approx(order_col, [0.01, 0.99]), F.count(F.lit(1))).first()
+    if not n or not ends:
         return 1
     blocks = max(1, -(-n // rows_per_block))
-    return max(1, (int(hi) - int(lo)) // blocks + 1)
+    return max(1, (int(ends[1]) - int(ends[0])) // blocks + 1)
 
 
 @dataclass(frozen=True)
@@ -45,12 +49,15 @@ class Step:
       ``max_before``, ``min_before``: maximum / minimum of expr over the key's earlier rows only;
       ``first``: expr at the key's first row;
       ``prev``: expr at the key's previous row (null on the first row);
-      ``next``: expr at the key's next row (null on the last row).
+      ``next``: expr at the key's next row (null on the last row);
+      ``fold``: expr, any aggregate, over the rows so far; ``merge`` joins the
+      values of an earlier and a later stretch of rows.
     """
 
     name: str
     kind: str
     expr: Column
+    merge: Callable[[Column, Column], Column] = operator.add
 
 
 WIDTH_CONF = "eventlens.scan.blockWidth.{column}"
@@ -153,6 +160,9 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
         if s.kind == "sum":
             local[f"_l_{s.name}"] = F.sum(s.expr).over(run)
             summary.append(F.sum(s.expr).alias(f"_s_{s.name}"))
+        elif s.kind == "fold":
+            local[f"_l_{s.name}"] = s.expr.over(run)
+            summary.append(s.expr.alias(f"_s_{s.name}"))
         elif s.kind == "count":
             local[f"_l_{s.name}"] = F.count(s.expr).over(run)
             summary.append(F.count(s.expr).alias(f"_s_{s.name}"))
@@ -195,6 +205,9 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
         col = F.col(f"_s_{s.name}")
         if s.kind in ("sum", "count"):
             carried[f"_c_{s.name}"] = F.sum(col).over(prior)
+        elif s.kind == "fold":
+            earlier = F.collect_list(col).over(prior)
+            carried[f"_c_{s.name}"] = F.reduce(F.slice(earlier, F.lit(2), F.size(earlier)), F.get(earlier, F.lit(0)), s.merge)
         elif s.kind in ("max", "max_before"):
             carried[f"_c_{s.name}"] = F.max(col).over(prior)
         elif s.kind in ("min", "min_before"):
@@ -213,8 +226,8 @@ def scan(df: DataFrame, keys: list[str], order: list[str], steps: list[Step], *,
     out = {}
     for s in steps:
         lc, cc = F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}")
-        if s.kind == "sum":
-            out[s.name] = F.when(cc.isNull(), lc).when(lc.isNull(), cc).otherwise(cc + lc)
+        if s.kind in ("sum", "fold"):
+            out[s.name] = F.when(cc.isNull(), lc).when(lc.isNull(), cc).otherwise(s.merge(cc, lc))
         elif s.kind == "count":
             out[s.name] = F.coalesce(cc, F.lit(0)) + lc
         elif s.kind in ("max", "max_before"):

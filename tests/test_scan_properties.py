@@ -77,3 +77,27 @@ def test_hot_key_is_cut_into_blocks(spark):
             running += v
             want[seq] = running
     assert got == want
+
+
+def test_caller_fold_over_blocks(spark):
+    from eventlens.operators.rolling import rolling_fold
+    # Made-up readings of one hot key and a small one, some without a value.
+    rows = [(i, "hot" if i % 9 else "small", None if i % 5 == 0 else i * 37 % 101) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq bigint, key string, v int")
+    folds = {"x": (F.bit_xor("v"), lambda a, b: a.bitwiseXOR(b))}
+    got = {r.seq: r.x for r in rolling_fold(df, ["key"], ["seq"], folds, width=20, hot_rows=40).collect()}
+    so_far, want = {}, {}
+    for seq, key, v in rows:
+        if v is not None:
+            so_far[key] = so_far.get(key, 0) ^ v
+        want[seq] = so_far.get(key)
+    assert got == want
+
+
+def test_far_off_time_leaves_blocks_even(spark):
+    from eventlens.operators.scan import BLOCK, with_blocks
+    # Made-up readings: one clock was reset to 0.
+    rows = [(1_770_000_000 + i, "hot") for i in range(20_000)] + [(0, "hot")]
+    df = spark.createDataFrame(rows, "ts bigint, key string")
+    sizes = [r["count"] for r in with_blocks(df, ["ts"], rows_per_block=1000, keys=["key"]).groupBy(BLOCK).count().collect()]
+    assert len(sizes) >= 20 and max(sizes) <= 1100
