@@ -89,7 +89,7 @@ def with_blocks(df: DataFrame, order: list[str], width: int | None = None,
     The width is, in this order: the ``width`` argument, the session setting
     ``eventlens.scan.blockWidth.<column>`` (so production jobs with a known
     density of their order column skip the statistics pass), or computed
-    from the column's min, max and count.
+    from two quantiles of the column and its count.
 
     With ``keys``, only hot keys (see ``hot_keys``; ``hot_rows`` defaults to
     ``rows_per_block``) are cut into blocks; every other key is one block and
