@@ -79,16 +79,17 @@ def _stretches(length: int, shared_ids: np.ndarray):
             ids, keys = _keys(batch, shared_ids)
             # Of equal stretches in this slice only the earliest is compared with the rest of the corpus.
             rank = np.unique(np.stack([ids, keys], axis=1), axis=0, return_inverse=True)[1].ravel()
-            order = np.lexsort((low, rank[owner], stretch))
+            start = low - offsets[owner]
+            order = np.lexsort((start, rank[owner], stretch))
             begins = np.flatnonzero(np.append(True, stretch[order[1:]] != stretch[order[:-1]]))
             earliest = order[np.repeat(begins, np.diff(np.append(begins, len(order))))]
             again = np.empty(len(low), bool)  # a repeated row shares its place with the first
-            again[order] = (rank[owner[order]] != rank[owner[earliest]]) | (low[order] != low[earliest])
+            again[order] = (rank[owner[order]] != rank[owner[earliest]]) | (start[order] != start[earliest])
             prints[again] = spread(stretch[again] + low[again].astype(np.uint64))  # settled: spread them out
-            place = (low - offsets[owner] << LOW) | (high - low + 1 << COUNT) | (again.astype(np.int64) << AGAIN)
+            place = (start << LOW) | (high - low + 1 << COUNT) | (again.astype(np.int64) << AGAIN)
             for bits, at, inside in ((BEFORE, anchor[low] - short, anchor[low] - short >= offsets[owner]),
                                      (BEHIND, anchor[low] + short, anchor[low] + 2 * short <= offsets[owner + 1])):
-                near = np.where(inside, grams[np.where(inside, at, 0)], spread((low - offsets[owner]).astype(np.uint64)))
+                near = np.where(inside, grams[np.where(inside, at, 0)], spread(start.astype(np.uint64)))
                 place |= (near & np.uint64(NEAR)).astype(np.int64) << bits
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids[owner]), pa.array(keys[owner]), pa.array(place), pa.array(prints.view(np.int64)), pa.array(stretch.view(np.int64)),

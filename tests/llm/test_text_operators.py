@@ -89,6 +89,16 @@ def test_repeats_equal_brute_force(docs, rows, empty):
     assert cut_repeats(empty).count() == 0
 
 
+def test_repeated_rows_side_by_side_keep_their_text(spark):
+    random.seed(8)
+    say = lambda n: " ".join("".join(random.choices("abcdefgh", k=5)) for _ in range(n))
+    first, second, passage = say(60), say(60), say(30)
+    texts = [(1, first + passage, "a"), (1, first + passage, "b"), (2, second, "a"), (2, second, "a"), (3, passage, "a"), (3, passage, "a")]
+    found = cut_repeats(spark.createDataFrame(texts, "doc_id long, text string, source string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.source, bytes(r.kept_bytes).decode()) for r in found) == [
+        (1, "a", first + passage), (1, "b", first + passage), (2, "a", second), (2, "a", second), (3, "a", ""), (3, "a", "")]
+
+
 def test_benchmark_overlap(spark, docs, rows, empty):
     passage = next(text for i, text in rows if i == 66).split()[10:25]
     items = spark.createDataFrame([(1, " ".join(passage)), (2, "one"), (3, None), (4, ""), (1, " ".join(passage))], "item_id long, text string")
