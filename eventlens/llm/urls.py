@@ -2,9 +2,10 @@
 
 The addresses that a rule decides are the labelled ones. Each host has a tree
 of path templates: numbers, and segments with many values, become wildcards.
-A template's share of blocked pages is smoothed with that of its parent, and
-a template that can't be told from its parent takes the parent's share. Pages
-of a template whose share reaches one half are blocked.
+A template's share of blocked pages among its labelled ones is smoothed with
+that of its parent, and a host's with the share over all hosts. A template that
+can't be told from its parent takes the parent's share. Pages of a template
+whose share reaches one half are blocked.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 DEPTH = 3  # path segments that a template tells apart
 WIDE = 30  # different values that turn a segment into a wildcard
-PRIOR = 5.0  # pages of evidence that the parent counts for
+PRIOR = 5.0  # labelled pages that the parent counts for
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,6 +44,30 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
+def _rejected(pages: DataFrame, level: Sequence[str]) -> DataFrame:
+    """``_reject`` for each host and its path segments in ``level``, learned from the pages whose ``_known`` is set."""
+    leaves = pages.groupBy("host", *level).agg(
+        F.count("_known").alias("n"), F.count_if(F.col("_known") == "block").alias("blocked"))
+    template = leaves.withColumns({f"t{i}": F.col(name) for i, name in enumerate(level)})
+    names = ["host", *(f"t{i}" for i in range(len(level)))]
+    for i, name in enumerate(names[1:], 1):
+        parent = names[:i]
+        wide = template.select(*parent, name).distinct().groupBy(*parent).count().where(F.col("count") > WIDE).drop("count")
+        template = template.join(wide.withColumn("wide", F.lit(True)), parent, "left").withColumn(name, F.when(F.col("wide"), "*").otherwise(F.col(name))).drop("wide")
+
+    # Without any labelled page all are allowed.
+    share = template.agg((F.coalesce(F.sum("blocked"), F.lit(0)) / (F.coalesce(F.sum("n"), F.lit(0)) + PRIOR)).alias("share"))
+    for i, name in enumerate(names):
+        parent = names[:i]
+        branch = template.groupBy(*parent, name).agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+        branch = branch.join(share, parent) if parent else branch.crossJoin(share)
+        expected = F.col("n") * F.col("share")
+        alike = F.pow(F.col("blocked") - expected, 2) <= 4 * expected * (1 - F.col("share"))
+        smooth = (F.col("blocked") + PRIOR * F.col("share")) / (F.col("n") + PRIOR)
+        share = branch.select(*parent, name, (F.when(alike, F.col("share")).otherwise(smooth) if i else smooth).alias("share"))
+    return template.join(share, names).select("host", *level, (F.col("share") >= 0.5).alias("_reject"))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to every row.
 
@@ -57,26 +82,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: s
     level = [f"_segment{i}" for i in range(DEPTH)]
     pages = pages.withColumns({"rule": rule, "_known": verdict} | {
         name: F.coalesce(F.get(segments, F.lit(i)), F.lit("")) for i, name in enumerate(level)})
-
-    leaves = pages.groupBy("host", *level).agg(
-        F.count("*").alias("n"), F.count_if(F.col("_known") == "block").alias("blocked"))
-    template = leaves.withColumns({f"t{i}": F.col(name) for i, name in enumerate(level)})
-    for i in range(DEPTH):
-        parent = ["host", *(f"t{j}" for j in range(i))]
-        wide = template.select(*parent, f"t{i}").distinct().groupBy(*parent).count().where(F.col("count") > WIDE).drop("count")
-        template = template.join(wide.withColumn("wide", F.lit(True)), parent, "left").withColumn(f"t{i}", F.when(F.col("wide"), "*").otherwise(F.col(f"t{i}"))).drop("wide")
-
-    share = template.groupBy("host").agg((F.sum("blocked") / (F.sum("n") + PRIOR)).alias("share"))
-    for i in range(DEPTH):
-        parent = ["host", *(f"t{j}" for j in range(i))]
-        branch = template.groupBy(*parent, f"t{i}").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).join(share, parent)
-        own = F.col("blocked") / F.col("n")
-        alike = F.abs(own - F.col("share")) <= 2 * F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("n"))
-        smooth = (F.col("blocked") + PRIOR * F.col("share")) / (F.col("n") + PRIOR)
-        share = branch.select(*parent, f"t{i}", F.when(alike, F.col("share")).otherwise(smooth).alias("share"))
-    judged = template.join(share, ["host", *(f"t{i}" for i in range(DEPTH))]).select("host", *level, (F.col("share") >= 0.5).alias("_reject"))
     return (
-        pages.join(judged, ["host", *level], "left")
+        pages.join(_rejected(pages, level), ["host", *level], "left")
         .withColumn("verdict", F.coalesce("_known", F.when(F.col("_reject"), "block").otherwise("allow")))
         .drop("_known", "_reject", *level)
     )

@@ -193,6 +193,13 @@ def test_url_rules(spark):
         ("", "", None, "allow"), ("xexample.net", "/en/1", "net/", "block")}
 
 
+def test_url_templates_learn_from_labelled_pages_only(spark):
+    rules = [("bad.example/ad/", "block"), ("good.example/x/", "allow")]
+    urls = [f"http://{path}/{i}" for path, n in (("bad.example/ad", 6), ("bad.example/b", 20), ("good.example/x", 6), ("good.example/y", 20)) for i in range(n)]
+    found = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules)
+    assert {(r.host, r.verdict) for r in found.collect()} == {("bad.example", "block"), ("good.example", "allow")}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 60).selectExpr("id a", "id + 1 b")
     assert {r.root for r in components(links).collect()} == {1}
