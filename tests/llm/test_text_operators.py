@@ -4,14 +4,16 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.llm import bpe
 from eventlens.llm.contamination import benchmark_overlap
 from eventlens.llm.fingerprints import compare_neighbours
 from eventlens.llm.graph import components
 from eventlens.llm.language import predict_language, train_language
-from eventlens.llm.lattice import text_likelihood
+from eventlens.llm.lattice import Pieces, text_likelihood
 from eventlens.llm.minhash import near_duplicates
 from eventlens.llm.pagetext import extract_text, main_text
 from eventlens.llm.repeats import cut_repeats
@@ -148,6 +150,31 @@ def test_likelihood_base_equals_counts(docs, rows, empty):
     assert text_likelihood(empty, held_out, path).count() == 0
 
 
+def test_likelihood_fits_pieces_to_all_words(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    random.seed(9)
+    words = sorted({"".join(random.choices("abcdeilnorst", k=6)) for _ in range(36_000)})
+    table = spark.createDataFrame([(i, " ".join(words[i::100])) for i in range(100)], "doc_id long, text string")
+    load, loaded = Pieces.load, []
+    monkeypatch.setattr(Pieces, "load", lambda path: loaded.append(load(path)) or loaded[-1])
+    text_likelihood(table, F.lit(False), path)
+    plain = load(path)
+    letters = np.frombuffer("".join(f" {word}" for word in words).encode(), np.uint8).reshape(-1, 7)
+    arcs = list(plain.arcs(letters))
+    for _ in range(13):
+        forward, backward = np.zeros((8, len(words))), np.zeros((8, len(words)))
+        forward[0] = backward[7] = 1
+        for start, end, rows, at in arcs:
+            forward[end, rows] += forward[start, rows] * np.exp(plain.logs[at])
+        for start, end, rows, at in sorted(arcs, key=lambda arc: -arc[1]):
+            backward[start, rows] += backward[end, rows] * np.exp(plain.logs[at])
+        counts = np.full(len(plain.logs), 0.1)
+        for start, end, rows, at in arcs:
+            np.add.at(counts, at, forward[start, rows] * np.exp(plain.logs[at]) * backward[end, rows] / forward[7, rows])
+        plain.logs = np.log(counts / counts.sum())
+    assert np.allclose(loaded[0].logs, plain.logs, atol=1e-6)
+
+
 def test_severity_finds_toxic_words(spark, docs, empty):
     random.seed(5)
     plain = ["tree", "river", "stone", "cloud", "house", "bread", "light", "water"]
