@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.bpe import token_digests
 from eventlens.llm.contamination import benchmark_overlap
+from eventlens.llm.credentials import find_secrets, labelled_strings, train_pairs
 from eventlens.llm.fingerprints import compare_neighbours
+from eventlens.llm.interactions import audit_filters
 from eventlens.llm.language import predict_language, train_language
 from eventlens.llm.lattice import text_likelihood
 from eventlens.llm.minhash import near_duplicates
@@ -93,3 +95,20 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose second half comes from the next one."""
     return compare_neighbours(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and places of the known kinds, and all places."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(docs, train_pairs(labelled_strings(docs))).select("doc_id", "secrets")
+    count = lambda name: F.size(F.filter("secrets", lambda span: span["kind"] == name)).cast("long").alias(f"n_{name}")
+    places = lambda spans: F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+    known = F.filter("secrets", lambda span: span["kind"] != "random")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(known), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"), count("random"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes in every order, for each source."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
