@@ -20,7 +20,7 @@ KINDS = "assign", "access", "hex", "random"
 
 FIRST, CODES = 43, 80  # the characters of STRING lie in "+" to "z"
 PRIOR = 0.5  # times that every pair counts as seen
-LIMIT = 20.0  # how much likelier, as a natural logarithm, a random string is than an ordinary one
+LIMIT = 10.0  # how much likelier, as a natural logarithm, a random string is than an ordinary one
 SAMPLE = 200  # texts that the models learn from, about
 
 
