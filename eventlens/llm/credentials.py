@@ -7,8 +7,7 @@ clearly better. All work stays in Spark's own functions.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,8 @@ STRING = "[A-Za-z0-9+/_-]{16,}"  # what the models judge: a run of at least 16 c
 KINDS = "assign", "access", "hex", "random"
 
 FIRST, CODES = 43, 80  # the characters of STRING lie in "+" to "z"
-PRIOR = 0.5  # times that every pair counts as seen
+PRIOR = 0.5  # times that every character counts as seen
+WEIGHT = 5.0  # pairs that the characters' general shares count for
 LIMIT = 10.0  # how much likelier, as a natural logarithm, a random string is than an ordinary one
 SAMPLE = 200  # texts that the models learn from, about
 
@@ -85,17 +85,14 @@ def train_pairs(samples: DataFrame) -> list[float]:
         .where(F.col("pair").rlike("^[A-Za-z0-9+/_-]{2}$")).groupBy("pair")
         .agg(F.count_if("random"), F.count_if(~F.col("random"))).collect()  # one row for each pair of 66 characters at most
     )
-    seen = {(ord(pair[0]) - FIRST, ord(pair[1]) - FIRST): counts for pair, *counts in counted}
-    totals = [[PRIOR * 66] * 2 for _ in range(CODES)]
-    for (first, _), counts in seen.items():
-        for kind in range(2):
-            totals[first][kind] += counts[kind]
-    out = []
-    for first in range(CODES):
-        for second in range(CODES):
-            random, ordinary = seen.get((first, second), (0, 0))
-            out.append(math.log((random + PRIOR) / totals[first][0]) - math.log((ordinary + PRIOR) / totals[first][1]))
-    return out
+    seen = np.zeros((2, CODES, CODES))
+    for pair, *counts in counted:
+        seen[:, ord(pair[0]) - FIRST, ord(pair[1]) - FIRST] = counts
+    # A character rarely seen is followed as characters are in general.
+    general = seen.sum(axis=1, keepdims=True) + PRIOR
+    general /= general.sum(axis=2, keepdims=True)
+    random, ordinary = (seen + WEIGHT * general) / (seen.sum(axis=2, keepdims=True) + WEIGHT)
+    return np.log(random / ordinary).ravel().tolist()
 
 
 def _randomness(string: Column, pairs: list[float]) -> Column:
