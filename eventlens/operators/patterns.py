@@ -173,3 +173,48 @@ def burst_runs(df: DataFrame, keys: list[str], ts: str, id_col: str, is_a: Colum
     return pairs.filter(n >= min_len).select(
         *keys, F.col("a_" + id_col).alias("first_seq"), F.col("b_" + id_col).alias("last_seq"),
         F.col("a_" + ts).alias("first_ts"), F.col("b_" + ts).alias("last_ts"), n.cast("int").alias("fails"))
+
+
+def repeated_sequence(df: DataFrame, keys: list[str], ts: str, id_col: str, value: str, stages: list, times: int,
+                      **kw) -> DataFrame:
+    """Every match of ``times`` groups of neighbouring rows whose ``value`` equals ``stages`` in turn.
+
+    The first group may start anywhere. Each next one must start at the first
+    row after the group before it that equals the first stage. A null equals no
+    stage. Output: keys, seqs, first_ts, last_ts.
+
+    Each group knows where its successor would have to start, so chains of
+    groups are joined to chains twice as long: the number of joins grows with
+    the logarithm of ``times``, and a join key has one row on either side.
+    """
+    if not stages or times < 1:
+        raise ValueError("at least one stage and one repeat are needed")
+    size = len(stages)
+    starts = F.when(F.col(value) == stages[0], F.col("_pos"))
+    rows = with_ordinal(df.select(*keys, ts, id_col, value), keys, ts, id_col, "_pos", **kw)
+    # The next place of a first stage, seen from each row.
+    rows = with_first_later(rows, keys, ts, id_col, starts.isNotNull(), ["_pos"], "_later", **kw)
+    fits = F.array(*(F.when(F.col(value) == stage, F.lit(i)) for i, stage in enumerate(stages)))
+    member = rows.select(
+        *keys, F.explode(F.filter(fits, lambda i: i.isNotNull())).alias("_i"), "_pos",
+        F.struct("_pos", F.col(ts).alias("ts"), F.col(id_col).alias("seq"), F.col("_later._pos").alias("next")).alias("_row"))
+    groups = member.groupBy(*keys, (F.col("_pos") - F.col("_i")).alias("_start")).agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
+    groups = groups.filter(F.size("_rows") == size)  # one row for each stage at most
+    last = F.element_at("_rows", -1)
+    chain = groups.select(
+        *keys, "_start", F.transform("_rows", lambda row: row["seq"]).alias("seqs"), F.get("_rows", F.lit(0))["ts"].alias("first_ts"),
+        last["ts"].alias("last_ts"), last["next"].alias("_next"))
+
+    def append(front: DataFrame, back: DataFrame) -> DataFrame:
+        back = back.select(*keys, F.col("_start").alias("_next"), F.col("seqs").alias("_seqs"), F.col("last_ts").alias("_last"), F.col("_next").alias("_then"))
+        return front.join(back, [*keys, "_next"]).select(
+            *keys, "_start", F.concat("seqs", "_seqs").alias("seqs"), "first_ts", F.col("_last").alias("last_ts"), F.col("_then").alias("_next"))
+
+    found = None
+    while times:
+        if times % 2:
+            found = chain if found is None else append(found, chain)
+        times //= 2
+        if times:
+            chain = append(chain, chain)
+    return found.select(*keys, "seqs", "first_ts", "last_ts")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import rolling, windows
 from eventlens.operators.alerts import rising_alerts
+from eventlens.operators.ordered import Aggregate, Fold, aggregate_in_order, fold_rows
 from eventlens.operators.transforms import (keep_listed, parity_key, rebalance, route_by_tag,
                                             shuffle_by_seed)
 from eventlens.session import work_dir
@@ -436,3 +437,67 @@ def rising_alert(spark: SparkSession, base_dir: str, duration: int = RISE_SECOND
 def rising_alert_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The readings and, as a separate side output, the rising alerts."""
     return {"readings": records(spark, base_dir, "sensor_log"), "alerts": rising_alert(spark, base_dir)}
+
+
+ROLLING_FOLD_SQL = f"""
+SELECT seq, id, first_value(ts) {_RUN} AS ts, vc AS last_vc, CAST(sum(greatest(vc::BIGINT - before, 0)) {_RUN} AS BIGINT) AS climb
+FROM (SELECT *, coalesce(lag(vc) OVER (PARTITION BY id ORDER BY seq), vc) AS before FROM ({_LEVELS}) s) x
+"""
+
+CLIMB = Fold(
+    "ts bigint, last_vc int, climb bigint",
+    start=lambda reading: (reading.ts, reading.vc, 0),
+    step=lambda state, reading: (state[0], reading.vc, state[2] + max(reading.vc - state[1], 0)))
+
+
+def rolling_fold(spark: SparkSession, base_dir: str, fold: Fold = CLIMB, **kw) -> DataFrame:
+    """A gauge's folded state after each reading in arrival order; here, how far the level has climbed in all."""
+    levels = read_log(spark, base_dir, "sensor_log").select("seq", "id", "ts", "vc").filter("vc is not null")
+    out = fold_rows(levels, ["id"], ORDER, fold, **kw)
+    return out.select("seq", "id", *[c for c in out.columns if c not in ("seq", "id")])
+
+
+FLAT_STRETCHES_SQL = f"""
+WITH r AS (SELECT *, ts - ((ts % 3600) + 3600) % 3600 AS h FROM ({_LEVELS}) s),
+     m AS (SELECT *, CASE WHEN vc = lag(vc) OVER w THEN 0 ELSE 1 END AS new FROM r WINDOW w AS (PARTITION BY id, h ORDER BY ts, seq)),
+     g AS (SELECT *, sum(new) OVER (PARTITION BY id, h ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS n FROM m),
+     f AS (SELECT id, h, n, min(ts) AS a, max(ts) - min(ts) AS len, any_value(vc) AS vc, count(*) AS c FROM g GROUP BY ALL)
+SELECT id, h AS window_start, h + 3600 AS window_end, CAST(sum(c) AS BIGINT) AS readings, arg_min(a, (-len, n)) AS flat_start,
+       max(len) AS flat_seconds, arg_min(vc, (-len, n)) AS flat_vc
+FROM f GROUP BY id, h
+"""
+
+
+def _join_flats(a: tuple, b: tuple) -> tuple:
+    """Join two neighbouring stretches of readings; see ``LONGEST_FLAT``."""
+    readings = a[0] + b[0]
+    if a[2][2] != b[1][2]:
+        return readings, a[1], b[2], max(a[3], b[3], key=lambda flat: flat[1] - flat[0])
+    joined = (a[2][0], b[1][1], b[1][2])
+    first = joined if a[1] == a[2] else a[1]
+    last = joined if b[1] == b[2] else b[2]
+    return readings, first, last, max(a[3], joined, b[3], key=lambda flat: flat[1] - flat[0])
+
+
+def _one_reading(reading) -> tuple:
+    flat = (reading.ts, reading.ts, reading.vc)
+    return 1, flat, flat, flat
+
+
+# The number of readings, and the first, the last and the longest flat stretch, each as (from, to, level).
+LONGEST_FLAT = Aggregate(
+    "n bigint, a array<bigint>, z array<bigint>, longest array<bigint>",
+    "readings bigint, flat_start bigint, flat_seconds bigint, flat_vc int",
+    start=_one_reading,
+    add=lambda state, reading: _join_flats(state, _one_reading(reading)),
+    merge=lambda one, other: _join_flats(*((s[0], *map(tuple, s[1:])) for s in (one, other))),
+    finish=lambda state: (state[0], state[3][0], state[3][1] - state[3][0], state[3][2]))
+
+
+def flat_stretches(spark: SparkSession, base_dir: str, aggregate: Aggregate = LONGEST_FLAT, size: int = 3600) -> DataFrame:
+    """The longest time each gauge's level stood still in every hour, or another aggregate over its readings in order."""
+    levels = read_log(spark, base_dir, "sensor_log").select("seq", "id", "ts", "vc").filter("vc is not null")
+    levels = levels.withColumn("window_start", F.col("ts") - F.pmod("ts", F.lit(size)))
+    out = aggregate_in_order(levels, ["id", "window_start"], ["ts", "seq"], aggregate)
+    rest = [c for c in out.columns if c not in ("id", "window_start")]
+    return out.select("id", "window_start", (F.col("window_start") + size).alias("window_end"), *rest)

@@ -326,3 +326,21 @@ def pattern_group(spark: SparkSession, base_dir: str) -> DataFrame:
     m = p.join(p2, on=["user_id", "a2_seq"], how="inner")
     return m.select("user_id", F.array("seq", "b_seq", "a2_seq", "b2_seq").alias("seqs"),
                     F.col("ts").alias("first_ts"), F.col("b2_ts").alias("last_ts"))
+
+
+_SIX = "[" + ", ".join(f"lead({{0}}, {i}) OVER w" for i in range(3)) + "]"
+PATTERN_SEQUENCE_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER ({_W}) AS pos FROM {_R} r),
+     g AS (SELECT user_id, pos, ts, {_SIX.format('seq')} AS seqs, {_SIX.format('event_type')} AS kinds, lead(ts, 2) OVER w AS last_ts
+           FROM p WINDOW w AS (PARTITION BY user_id ORDER BY pos)),
+     h AS (SELECT * FROM g WHERE kinds = ['fail', 'fail', 'success'])
+SELECT a.user_id, list_concat(a.seqs, b.seqs) AS seqs, a.ts AS first_ts, b.last_ts
+FROM h a JOIN h b ON b.user_id = a.user_id
+ AND b.pos = (SELECT min(pos) FROM p WHERE p.user_id = a.user_id AND p.pos >= a.pos + 3 AND p.event_type = 'fail')
+"""
+
+
+def pattern_sequence(spark: SparkSession, base_dir: str, stages: tuple[str, ...] = ("fail", "fail", "success"),
+                     times: int = 2, **kw) -> DataFrame:
+    """Logins that follow ``stages`` one after the other, ``times`` times; here, two break-ins after two failures each."""
+    return P.repeated_sequence(logins(spark, base_dir), KEYS, "ts", "seq", "event_type", list(stages), times, **kw)

@@ -8,7 +8,7 @@ Both logs share one arrival clock, ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.reconcile import align
@@ -162,3 +162,33 @@ def order_timeouts(spark: SparkSession, base_dir: str, limit: int = PAY_WINDOW)
 def order_timeout_outputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The 'paid' and 'timeout' rows as two separate outputs."""
     return route_by_tag(order_timeouts(spark, base_dir), ["paid", "timeout"], work_dir(spark, "tagged"), "status")
+
+
+SETTLEMENT_DELAY_SQL = f"""
+WITH d AS (SELECT pay_ts - ((pay_ts % 86400) + 86400) % 86400 AS day_start, pay_channel, receipt_ts - pay_ts AS delay
+           FROM ({RECONCILE_PAYMENTS_SQL}) m),
+     n AS (SELECT *, row_number() OVER (PARTITION BY day_start, pay_channel ORDER BY delay) AS i,
+                  count(*) OVER (PARTITION BY day_start, pay_channel) AS n FROM d)
+SELECT day_start, pay_channel, count(*) AS matches, min(delay) FILTER (i >= (n + 1) // 2) AS median_delay,
+       min(delay) FILTER (i >= (95 * n + 99) // 100) AS p95_delay
+FROM n GROUP BY day_start, pay_channel
+"""
+
+
+def settlement_delay(spark: SparkSession, base_dir: str, percents: tuple[int, ...] = (50, 95),
+                     names: tuple[str, ...] = ("median_delay", "p95_delay")) -> DataFrame:
+    """Exact percentiles of the seconds from payment to receipt, per UTC day of payment and channel.
+
+    Matches are first counted by delay, in every task and then over all; the
+    percentiles are read off the running sums of those counts. So the last step
+    sees one row for each different delay, however many payments a channel has.
+    """
+    found = reconcile_payments(spark, base_dir).select(
+        (F.col("pay_ts") - F.pmod("pay_ts", F.lit(86400))).alias("day_start"), "pay_channel",
+        (F.col("receipt_ts") - F.col("pay_ts")).alias("delay"))
+    counts = found.groupBy("day_start", "pay_channel", "delay").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("day_start", "pay_channel")
+    upto = F.sum("n").over(group.orderBy("delay"))
+    ranked = counts.withColumns({"upto": upto, "all": F.sum("n").over(group)})
+    at = [F.min(F.when(100 * F.col("upto") >= percent * F.col("all"), F.col("delay"))).alias(name) for percent, name in zip(percents, names)]
+    return ranked.groupBy("day_start", "pay_channel").agg(F.sum("n").alias("matches"), *at)

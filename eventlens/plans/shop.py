@@ -180,3 +180,38 @@ def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
     flags = firsts.unionByName(anonymous)
     d = scan(flags, [], ["seq"], [Step("unique_visitors", "sum", F.col("_first").cast("bigint"))])
     return d.select("seq", "unique_visitors")
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH r AS (SELECT user_id, behavior, {'t': ts, 's': seq} AS place FROM user_behavior WHERE user_id IS NOT NULL),
+     v AS (SELECT user_id, min(place) AS place FROM r WHERE behavior = 'pv' GROUP BY user_id),
+     c AS (SELECT user_id, min(r.place) AS place FROM r JOIN v USING (user_id) WHERE behavior = 'cart' AND r.place > v.place GROUP BY user_id),
+     b AS (SELECT DISTINCT user_id FROM r JOIN c USING (user_id) WHERE behavior = 'buy' AND r.place > c.place)
+SELECT v.place.t - ((v.place.t % 86400) + 86400) % 86400 AS day_start, count(*) AS viewers, count(c.user_id) AS carters, count(b.user_id) AS buyers
+FROM v LEFT JOIN c USING (user_id) LEFT JOIN b USING (user_id) GROUP BY 1
+"""
+
+
+def purchase_funnel(spark: SparkSession, base_dir: str, stages: tuple[str, ...] = ("pv", "cart", "buy"),
+                    names: tuple[str, ...] = ("viewers", "carters", "buyers")) -> DataFrame:
+    """Users who reach each stage after the one before it, per UTC day of their first stage.
+
+    A stage's place is the earliest record of its kind after the user's place
+    in the stage before: a minimum that every task takes before the shuffle. So
+    a crawler's page views shrink to one row early, and no user's records are
+    gathered. Repeated deliveries change no minimum.
+    """
+    rows = read_log(spark, base_dir, "user_behavior").filter("user_id is not null").select(
+        "user_id", "behavior", F.struct("ts", "seq").alias("at"))
+    reached = rows.filter(F.col("behavior") == stages[0]).groupBy("user_id").agg(F.min("at").alias("place"))
+    day = F.col("place.ts") - F.pmod("place.ts", F.lit(86400))
+    reached = reached.withColumn("day_start", day)
+    counts = [reached.select("day_start", F.lit(0).alias("stage"))]
+    for number, stage in enumerate(stages[1:], 1):
+        later = rows.filter(F.col("behavior") == stage).join(reached, "user_id").filter(F.col("at") > F.col("place"))
+        reached = later.groupBy("user_id").agg(F.min("at").alias("place"), F.first("day_start").alias("day_start"))
+        counts.append(reached.select("day_start", F.lit(number).alias("stage")))
+    users = counts[0]
+    for more in counts[1:]:
+        users = users.union(more)
+    return users.groupBy("day_start").agg(*(F.count_if(F.col("stage") == i).alias(name) for i, name in enumerate(names)))

@@ -151,7 +151,7 @@ def start_window_counts(spark: SparkSession, source: str, checkpoint: str, resul
     """Readings per gauge and event-time window with Spark's own watermark, appended once closed.
 
     Spark advances the watermark between micro-batches, so lateness is judged
-    at batch granularity; ``streaming.buffered.start_watermark_windows``
+    at batch granularity; ``streaming.keyed.start_windows``
     judges it per row. Repeated deliveries of a reading count once.
     """
     rows = read_log_stream(spark, source, "sensor_log", max_files_per_trigger).select("seq", "id", "ts")
@@ -242,8 +242,7 @@ def start_sessions(spark: SparkSession, source: str, checkpoint: str, result: st
     return start(writer, checkpoint, available_now)
 
 
-COUNT_WINDOW_SCHEMA = ("kind string, id string, window_no bigint, first_seq bigint, last_seq bigint, readings bigint, "
-                       "vc_sum bigint")
+COUNT_WINDOW_SCHEMA = "kind string, id string, first_seq bigint, last_seq bigint, readings bigint, vc_sum bigint"
 COUNT_WINDOW_STATE = "last_seq bigint, n bigint, recent_seq array<bigint>, recent_vc array<int>"
 
 
@@ -265,14 +264,14 @@ def _count_windows(size: int, slide: int, tumble: int):
             if n % slide == 0:
                 win = recent[-size:]
                 vals = [v for _, v in win if v is not None]
-                out.append(("sliding", key[0], None, None, seq, len(win), sum(vals) if vals else None))
+                out.append(("sliding", key[0], win[0][0], seq, len(win), sum(vals) if vals else None))
             if n % tumble == 0:
                 win = recent[-tumble:]
                 vals = [v for _, v in win if v is not None]
-                out.append(("tumbling", key[0], n // tumble, win[0][0], seq, tumble, sum(vals) if vals else None))
+                out.append(("tumbling", key[0], win[0][0], seq, tumble, sum(vals) if vals else None))
         if len(pdf):
             state.update((int(pdf["seq"].iloc[-1]), n, [s for s, _ in recent], [v for _, v in recent]))
-        cols = ["kind", "id", "window_no", "first_seq", "last_seq", "readings", "vc_sum"]
+        cols = ["kind", "id", "first_seq", "last_seq", "readings", "vc_sum"]
         columns = list(zip(*out)) if out else [[] for _ in cols]
         # Nullable integer arrays keep 64-bit ids exact (a float column would round them).
         yield pd.DataFrame({

@@ -73,3 +73,21 @@ def kept_by_watermark(rows, delay):
             out.append(r)
         best = ts if best is None else max(best, ts)
     return out
+
+
+def sessions(rows, gap, delay):
+    """rows: (seq, id, ts, vc). Sessions that close for good as the largest earlier ts passes them by ``delay``."""
+    open_, out, latest = defaultdict(list), [], float("-inf")
+    for _, key, ts, vc in sorted(rows, key=lambda r: r[0]):
+        clock = latest - delay
+        for id_, held in open_.items():
+            out += [(id_, *s) for s in held if s[1] <= clock]
+            open_[id_] = [s for s in held if s[1] > clock]
+        latest = max(latest, ts)
+        touched = [s for s in open_[key] if s[0] <= ts + gap and ts <= s[1]]
+        if touched or ts + gap > clock:
+            parts = [*touched, (ts, ts + gap, 1, vc)]
+            levels = [s[3] for s in parts if s[3] is not None]
+            open_[key] = [s for s in open_[key] if s not in touched] + [
+                (min(s[0] for s in parts), max(s[1] for s in parts), sum(s[2] for s in parts), sum(levels) if levels else None)]
+    return out + [(id_, *s) for id_, held in open_.items() for s in held]

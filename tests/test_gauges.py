@@ -35,6 +35,8 @@ CASES = [
     (gauges.watermark_monotonic, gauges.WATERMARK_MONOTONIC_SQL),
     (gauges.window_sliding_arrival, gauges.WINDOW_SLIDING_ARRIVAL_SQL),
     (gauges.window_session_arrival, gauges.WINDOW_SESSION_ARRIVAL_SQL),
+    (gauges.rolling_fold, gauges.ROLLING_FOLD_SQL),
+    (gauges.flat_stretches, gauges.FLAT_STRETCHES_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (L.pattern_optional, L.PATTERN_OPTIONAL_SQL),
     (L.pattern_greedy, L.PATTERN_GREEDY_SQL),
     (L.pattern_group, L.PATTERN_GROUP_SQL),
+    (L.pattern_sequence, L.PATTERN_SEQUENCE_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (payments.unmatched_payments, payments.UNMATCHED_PAYMENTS_SQL),
     (payments.connect_streams, payments.CONNECT_STREAMS_SQL),
     (payments.order_timeouts, payments.ORDER_TIMEOUTS_SQL),
+    (payments.settlement_delay, payments.SETTLEMENT_DELAY_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     (shop.hourly_page_views, shop.HOURLY_PAGE_VIEWS_SQL),
     (shop.hourly_unique_visitors, shop.HOURLY_UNIQUE_VISITORS_SQL),
     (shop.hourly_top_items, shop.HOURLY_TOP_ITEMS_SQL),
+    (shop.purchase_funnel, shop.PURCHASE_FUNNEL_SQL),
     (marketing.marketing_by_channel, marketing.MARKETING_BY_CHANNEL_SQL),
     (marketing.marketing_by_behavior, marketing.MARKETING_BY_BEHAVIOR_SQL),
     (marketing.marketing_by_channel_hourly, marketing.MARKETING_BY_CHANNEL_HOURLY_SQL),
