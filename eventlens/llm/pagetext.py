@@ -27,10 +27,15 @@ INLINE = frozenset(
 SIDE_TAGS = frozenset("head nav footer aside form menu dialog".split())
 MAIN_TAGS = frozenset("article main".split())
 OPEN_ENDED = frozenset("p br hr li dt dd td th tr img input meta link option h1 h2 h3 h4 h5 h6 html body".split())
-SIDE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|alert|popup|modal|newsletter"""
-    r"""|subscri\w*|share|sharing|social|related|recommend\w*|sidebar|widget|menu|nav\w*|breadcrumbs?|masthead|site-header|page-header|footer|contentinfo"""
-    r"""|complementary|comments?|comment-\w+|repl(?:y|ies)|discussion|disclaimer|legal|login|signup)(?![a-z])""", re.I)
+NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Whole names of elements beside the article, alone or with the words that pages add to them.
+SIDE_NAME = re.compile(
+    r"(?:(?:site|page|top|main|post|article|social|user|reader|google|text)[-_])?"
+    r"(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscri\w*|share|sharing|social|related"
+    r"|recommend\w*|sidebar|widget|menu|nav\w*|breadcrumbs?|masthead|site-header|page-header|footer|contentinfo|complementary|comments?"
+    r"|repl(?:y|ies)|discussion|disclaimer|legal|login|signup)"
+    r"(?:[-_](?:area|banner|bar|block|body|bottom|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|menu|note|notice|posts?"
+    r"|right|section|slot|text|thread|top|unit|widget|wrapper|wrap|\d+))*", re.I)
 
 # Labelled blocks: words, link density, then both for the block before and the
 # block after; block in a side element; block in an article or main element;
@@ -97,9 +102,30 @@ EXAMPLES = """
 50 0.0 60 0.0 3 0.0 1 0 0 0
 8 0.0 2 1.0 50 0.0 1 0 0 0
 2 1.0 2 1.0 2 1.0 1 0 0 0
+2 0.0 60 0.0 50 0.0 0 0 0 1
+2 0.0 45 0.0 40 0.1 0 0 0 1
+4 0.0 30 0.0 80 0.0 0 0 0 1
+2 0.0 1 1.0 60 0.0 0 0 0 1
+3 0.0 2 1.0 45 0.0 0 0 0 1
+2 1.0 40 0.0 3 1.0 0 1 1 0
+3 1.0 2 1.0 3 1.0 0 1 1 0
+5 1.0 3 1.0 4 1.0 0 1 1 0
+3 1.0 4 1.0 0 0.0 0 1 1 0
+3 1.0 60 0.0 50 0.0 0 1 1 1
+3 1.0 5 0.0 6 0.0 0 1 1 1
+6 1.0 3 0.0 1 0.0 0 1 1 1
+4 1.0 30 0.0 4 0.0 0 1 1 1
+2 1.0 3 0.0 12 0.2 0 1 1 1
+2 1.0 8 0.0 30 0.0 0 1 1 1
 """
 
 
+def _beside(attributes: str | None) -> bool:
+    """Whether a class, id or role names something beside the article."""
+    return bool(attributes) and any(
+        SIDE_NAME.fullmatch(name) for value in NAMED.findall(attributes) for name in value.strip("\"'").split())
+
+
 def grow(rows: np.ndarray, keep: np.ndarray, depth: int = 6):
     """A decision tree as nested (feature, limit, at most, above), with True or False at the leaves."""
     if not depth or keep.all() or not keep.any():
@@ -130,7 +156,8 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     blocks, parts, linked = [], [], []
     open_tags: list[tuple[str, bool, bool]] = []  # name, side, main
     side = main = in_link = False
-    last = 0
+    hidden: list[str] = []  # inline elements open inside one beside the article
+    around = last = 0  # elements open around that one; where the last tag ended
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -141,7 +168,7 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         linked.clear()
 
     for token in TOKENS.finditer(page):
-        between = page[last:token.start()]
+        between = page[last:token.start()] if not hidden else ""
         last = token.end()
         parts.append(between)
         if in_link:
@@ -149,7 +176,13 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         name = (token[3] or "").lower()
         if not name:
             continue
-        if name in INLINE and not (side_name := bool(token[4]) and bool(SIDE_NAMES.search(token[4]))):
+        if name in INLINE:
+            if not token[2] and (hidden or _beside(token[4])) and name != "wbr" and not token[4].endswith("/"):
+                around = around if hidden else len(open_tags)
+                hidden.append(name)
+            elif token[2] and name in hidden:
+                while hidden.pop() != name:
+                    pass
             in_link = not token[2] if name == "a" else in_link
             continue
         if name == "br":
@@ -157,19 +190,23 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
             continue
         close()
         in_link = False
-        if name in INLINE or name in OPEN_ENDED and not (token[4] and SIDE_NAMES.search(token[4])):
+        if name in OPEN_ENDED and not _beside(token[4]):
+            if name == "p":
+                hidden.clear()  # an inline element ends with its paragraph
             continue
         if token[2]:
             for i in range(len(open_tags) - 1, -1, -1):
                 if open_tags[i][0] == name:
                     side, main = open_tags[i][1:]
                     del open_tags[i:]
+                    if len(open_tags) < around:
+                        hidden.clear()
                     break
         elif not token[4].endswith("/") and name not in OPEN_ENDED:
             open_tags.append((name, side, main))
             main = main or name in MAIN_TAGS
-            side = side or name in SIDE_TAGS or name == "header" and not main or bool(SIDE_NAMES.search(token[4]))
-    parts.append(page[last:])
+            side = side or name in SIDE_TAGS or name == "header" and not main or _beside(token[4])
+    parts.append(page[last:] if not hidden else "")
     close()
     return blocks
 

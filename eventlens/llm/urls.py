@@ -1,11 +1,12 @@
 """Allow or block page addresses: fixed rules first, then learned path templates.
 
 The addresses that a rule decides are the labelled ones. Each host has a tree
-of path templates: numbers, and segments with many values, become wildcards.
-A template's share of blocked pages among its labelled ones is smoothed with
-that of its parent, and a host's with the share over all hosts. A template that
-can't be told from its parent takes the parent's share. Pages of a template
-whose share reaches one half are blocked.
+of path templates, grown one segment at a time. Numbers, and values seen on one
+page only, become wildcards. Siblings whose share of blocked pages can't be told
+from their parent's are merged into one branch; so are those clearly above it,
+and those clearly below. A branch grows while it has pages of both verdicts. Its
+share is smoothed with its parent's, a host's with that over all hosts. Pages of
+a template whose share reaches one half are blocked.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEPTH = 3  # path segments that a template tells apart
-WIDE = 30  # different values that turn a segment into a wildcard
+from eventlens.llm.setup import prepare
+
 PRIOR = 5.0  # labelled pages that the parent counts for
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -44,46 +45,58 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def _rejected(pages: DataFrame, level: Sequence[str]) -> DataFrame:
-    """``_reject`` for each host and its path segments in ``level``, learned from the pages whose ``_known`` is set."""
-    leaves = pages.groupBy("host", *level).agg(
-        F.count("_known").alias("n"), F.count_if(F.col("_known") == "block").alias("blocked"))
-    template = leaves.withColumns({f"t{i}": F.col(name) for i, name in enumerate(level)})
-    names = ["host", *(f"t{i}" for i in range(len(level)))]
-    for i, name in enumerate(names[1:], 1):
-        parent = names[:i]
-        wide = template.select(*parent, name).distinct().groupBy(*parent).count().where(F.col("count") > WIDE).drop("count")
-        template = template.join(wide.withColumn("wide", F.lit(True)), parent, "left").withColumn(name, F.when(F.col("wide"), "*").otherwise(F.col(name))).drop("wide")
-
-    # Without any labelled page all are allowed.
-    share = template.agg((F.coalesce(F.sum("blocked"), F.lit(0)) / (F.coalesce(F.sum("n"), F.lit(0)) + PRIOR)).alias("share"))
-    for i, name in enumerate(names):
-        parent = names[:i]
-        branch = template.groupBy(*parent, name).agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
-        branch = branch.join(share, parent) if parent else branch.crossJoin(share)
-        expected = F.col("n") * F.col("share")
-        alike = F.pow(F.col("blocked") - expected, 2) <= 4 * expected * (1 - F.col("share"))
-        smooth = (F.col("blocked") + PRIOR * F.col("share")) / (F.col("n") + PRIOR)
-        share = branch.select(*parent, name, (F.when(alike, F.col("share")).otherwise(smooth) if i else smooth).alias("share"))
-    return template.join(share, names).select("host", *level, (F.col("share") >= 0.5).alias("_reject"))
+def _smooth(share: Column) -> Column:
+    """The share of blocked pages, where ``share`` counts for some labelled pages more."""
+    return (F.sum("blocked") + PRIOR * F.first(share)) / (F.sum("known") + PRIOR)
+
+
+def path_templates(leaves: DataFrame) -> DataFrame:
+    """Add ``template`` and ``share`` to rows of ``host, segments, pages, known, blocked``, one for each kind of path.
+
+    A template has a sign for every segment: ``*`` for values that are alike,
+    ``+`` and ``-`` for those with more or fewer blocked pages.
+    """
+    overall = leaves.agg(F.coalesce(F.sum("blocked") / (F.sum("known") + PRIOR), F.lit(0.0))).first()[0] or 0.0
+    node = ["host", "template"]
+    shares = leaves.groupBy("host").agg(_smooth(F.lit(overall)).alias("share"))
+    leaves = leaves.join(shares, "host").withColumns({"template": F.lit(""), "open": F.lit(True)}).checkpoint()
+    for level in range(leaves.agg(F.max(F.size("segments"))).first()[0] or 0):
+        mixed = leaves.where("open").groupBy(*node).agg(F.sum("known").alias("all"), F.sum("blocked").alias("bad")).where("bad > 0 and bad < all").select(*node)
+        if mixed.isEmpty():
+            break
+        value = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
+        growing = leaves.where("open").join(mixed, node, "left_semi").withColumn("value", value)
+        expected = F.sum("known") * F.first("share")
+        apart = F.pow(F.sum("blocked") - expected, 2) > 4 * expected * (1 - F.first("share"))
+        signs = (
+            growing.groupBy(*node, "value")
+            .agg(F.when(apart & (F.sum("pages") > 1), F.when(F.sum("blocked") > expected, "+").otherwise("-")).alias("sign"))
+            .where("sign is not null")
+        )
+        grown = growing.join(signs, [*node, "value"], "left").withColumn("template", F.concat("template", F.coalesce("sign", F.lit("*")))).drop("value", "sign")
+        shares = grown.groupBy(*node).agg(_smooth(F.col("share")).alias("share"))
+        grown = grown.drop("share").join(shares, node)
+        done = leaves.where("not open").unionByName(leaves.where("open").join(mixed, node, "left_anti").withColumn("open", F.lit(False)))
+        leaves = done.unionByName(grown).checkpoint()
+    return leaves.drop("open")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to every row.
 
     Null addresses and those without ``://`` have an empty host and path and
-    are judged like one host's pages. Columns of the four new names are
-    replaced.
+    are judged like one host's pages. Without a labelled page all are allowed.
+    Columns of the four new names are replaced; all others stay.
     """
+    prepare(pages.sparkSession)
     host, path = host_and_path(F.col(url_column))
-    pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
-    rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    segments = F.split(F.regexp_replace(F.regexp_replace("path", "^/", ""), "[0-9]+", "*"), "/")
-    level = [f"_segment{i}" for i in range(DEPTH)]
-    pages = pages.withColumns({"rule": rule, "_known": verdict} | {
-        name: F.coalesce(F.get(segments, F.lit(i)), F.lit("")) for i, name in enumerate(level)})
-    return (
-        pages.join(_rejected(pages, level), ["host", *level], "left")
-        .withColumn("verdict", F.coalesce("_known", F.when(F.col("_reject"), "block").otherwise("allow")))
-        .drop("_known", "_reject", *level)
-    )
+    row = F.struct(*(c for c in pages.columns if c not in ("host", "path", "rule", "verdict"))).alias("row")
+    judged = pages.select(row, host.alias("host"), path.alias("path"))
+    rule, known = matching_rule(F.col("host"), F.col("path"), rules)
+    kind = F.regexp_replace(F.regexp_replace("path", "^/", ""), "[0-9]+", "*")
+    judged = judged.select("row", "host", "path", rule.alias("rule"), known.alias("known"), kind.alias("kind"))
+    leaves = judged.groupBy("host", "kind").agg(
+        F.count("*").alias("pages"), F.count("known").alias("known"), F.count_if(F.col("known") == "block").alias("blocked"))
+    found = path_templates(leaves.withColumn("segments", F.split("kind", "/"))).select("host", "kind", "share")
+    verdict = F.coalesce("known", F.when(F.col("share") >= 0.5, "block").otherwise("allow"))
+    return judged.join(found, ["host", "kind"], "left").select("row.*", "host", "path", "rule", verdict.alias("verdict"))
