@@ -74,8 +74,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     Words are runs of letters, digits and non-ASCII characters, A-Z
     lower-cased. A benchmark item gives each run of ``window`` words, or all
     its words if it has fewer. Returns, for every row of ``docs``, the id,
-    ``row_key`` (xxhash64 of id and text), ``n_words``, ``n_hit`` (words inside an occurrence) and ``items`` (sorted
-    distinct item ids as strings).
+    ``row_key`` (xxhash64 of id and text), ``n_words``, ``n_hit`` (words inside an occurrence), ``longest`` (words of the
+    longest window found) and ``items`` (sorted distinct item ids as strings).
 
     Null and empty texts have no words and no hits; items without words match
     nothing. Items without an id count as hits but aren't listed. Repeated
@@ -102,7 +102,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     covered = (
         hits.join(bench.select(*window_keys).distinct(), window_keys, "left_semi")
         .withColumn("new", F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(before), F.lit(0)))))
-        .groupBy("id", "key").agg(F.sum("new").alias("n_hit"))
+        .groupBy("id", "key").agg(F.sum("new").alias("n_hit"), F.max("size").alias("longest"))
     )
     named = (
         hits.select("id", "key", *window_keys).distinct().join(bench, window_keys)
@@ -112,5 +112,6 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     return (
         read.alias("d").join(covered.alias("c"), same("c"), "left").join(named.alias("n"), same("n"), "left")
         .select(F.col("d.id").alias(id_column), F.col("d.key").alias("row_key"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+                F.coalesce("longest", F.lit(0)).alias("longest"),
                 F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )

@@ -14,6 +14,8 @@ shingles.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,12 +27,24 @@ from eventlens.llm.setup import prepare
 from eventlens.llm.sketch import band_keys, similarity_sketch
 from eventlens.llm.textrows import flat, pieces, shingles, spread, words
 
-ROWS = 5  # sketch coordinates of a band
-BANDS = 28  # at a similarity of 0.8 a pair shares no band once in 60,000 times
+MISSED = 1 / 60_000  # pairs at the lowest similarity that share no band, at most
 SIGNATURE = 16  # 64-bit words of a bit signature
 SIGNED = "id long, row_key long, n_shingles long, set_id binary, slot long, bands array<long>, signature array<long>"
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """(rows, bands) of a sketch that finds pairs with a similarity of ``percent`` or more.
+
+    A pair at that similarity shares about every third band.
+    """
+    if not 1 <= percent <= 100:
+        raise ValueError("percent lies between 1 and 100")
+    if percent == 100:
+        return 1, 1
+    rows = min(max(int(math.log(0.3) / math.log(percent / 100)), 1), 20)
+    return rows, math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** rows))
+
+
 def _set_ids(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A 128-bit identity of each set, as pairs of 64-bit values."""
     out = np.zeros((len(first) - 1, 2), np.uint64)
@@ -52,17 +66,17 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), pa.array(rows.ravel()))
 
 
-def _signer(size: int):
+def _signer(size: int, rows: int, bands: int):
     def sign(batches):
         for batch in pieces(batches, "text"):
             hashes, _, _, first = words(*flat(batch.column("text")))
             elements, first = shingles(hashes, first, size)
             ids = _set_ids(elements, first)
-            bands = band_keys(similarity_sketch(elements, first, ROWS * BANDS), ROWS)
+            keys = band_keys(similarity_sketch(elements, first, rows * bands), rows)
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), batch.column("row_key"), pa.array(np.diff(first)),
                 pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(ids[:, 0].view(np.int64)),
-                _lists(bands.view(np.int64)), _lists(_signatures(elements, first)),
+                _lists(keys.view(np.int64)), _lists(_signatures(elements, first)),
             ], ["id", "row_key", "n_shingles", "set_id", "slot", "bands", "signature"])
     return sign
 
@@ -120,7 +134,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     prepare(spark)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(id_column, text_column).alias("row_key"), F.col(text_column).alias("text"))
-    signed = docs.mapInArrow(_signer(shingle_words), SIGNED).checkpoint()
+    signed = docs.mapInArrow(_signer(shingle_words, *band_shape(percent)), SIGNED).checkpoint()
 
     classes = (
         signed.where("n_shingles > 0").groupBy("set_id")
@@ -128,7 +142,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
              F.first("slot").alias("slot"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
         .checkpoint()
     )
-    members = classes.select("set_id", F.explode("bands").alias("band"))
+    # The likest other set has one shingle more. Where that is too far off, the set is linked with nothing.
+    linkable = 100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1)
+    members = classes.where(linkable).select("set_id", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = members.join(leaders, "band").checkpoint()  # buckets of at least two classes
 

@@ -231,3 +231,17 @@ def test_components_of_a_chain(spark):
     links = spark.range(1, 60).selectExpr("id a", "id + 1 b")
     assert {r.root for r in components(links).collect()} == {1}
     assert components(links.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [30, 50, 95, 100])
+def test_near_duplicates_at_other_similarities(spark, percent):
+    random.seed(percent)
+    pairs = []
+    for i in range(0, 400, 2):  # two texts of 60 words that differ at the end
+        words = [f"w{random.randrange(10**9)}" for _ in range(80)]
+        pairs += [(i, words[:60]), (i + 1, words[:random.randint(30, 60)] + words[60:random.randint(60, 62)])]
+    sets = [_shingles(" ".join(words), 1) for _, words in pairs]
+    linked = {i for i in range(0, 400, 2) if 100 * len(sets[i] & sets[i + 1]) >= percent * len(sets[i] | sets[i + 1])}
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in pairs], "doc_id long, text string")
+    found = near_duplicates(table, shingle_words=1, percent=percent).where("not kept").collect()
+    assert {r.component_id for r in found} == linked
