@@ -42,17 +42,27 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 100 bytes that the corpus has had before; ``n_chars`` follows."""
+    """Cut strings of 100 bytes that the corpus has had before.
+
+    A column ``n_chars`` follows the text, where there is one. A null text stays null.
+    """
     rest = [c for c in docs.columns if c != "text"]
-    cut = cut_repeats(docs.select("doc_id", "text", F.struct(*rest).alias("row")), length=100).select("row", "kept_bytes")
-    texts = kept_texts(cut).select("row.*", "text")
-    return texts.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    row = F.struct(F.struct(*rest).alias("rest"), F.col("text").isNull().alias("empty")).alias("row")
+    cut = cut_repeats(docs.select("doc_id", "text", row), length=100).select("row", "kept_bytes")
+    texts = kept_texts(cut).select("row.rest.*", F.when(~F.col("row.empty"), F.col("text")).alias("text"))
+    if "n_chars" in rest:
+        texts = texts.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return texts.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    That is a run of ten of its words. Items may be shorter, down to a word that
+    any text can have; these count where they make up most of the document.
+    """
     found = benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
-    found = found.where("n_hit > 0").select(F.col("doc_id").alias("listed_id"), "row_key").distinct()
+    found = found.where("longest = 10 or 2 * n_hit > n_words").select(F.col("doc_id").alias("listed_id"), "row_key").distinct()
     return docs.join(found, _same_row(docs, found), "left_anti")
 
 

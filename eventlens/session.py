@@ -54,9 +54,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (local runs, tests) is a fresh local
-    folder created and registered.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
+    without one an error is raised, as executors can't share a local folder.
+    Only a local session that names none gets a fresh local folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -64,6 +64,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
+    elif not spark.sparkContext.master.startswith("local"):
+        raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
     else:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-ckpt-"))
     return spark.sparkContext.getCheckpointDir()
