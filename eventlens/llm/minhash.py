@@ -6,7 +6,7 @@ nothing beyond their own row. Classes that share a band of their sketches are
 candidates. Every link is confirmed on the full sets.
 
 A large bucket never becomes all its pairs. First each member is compared
-with the bucket's smallest member. Then only members of different components
+with the bucket's most central one. Then only members of different components
 are paired, and only if a bit signature leaves a link possible: a shingle
 toggles one bit, so two signatures can't differ in more bits than the sets in
 shingles.
@@ -145,8 +145,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # The likest other set has one shingle more. Where that is too far off, the set is linked with nothing.
     linkable = 100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1)
     members = classes.where(linkable).select("set_id", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = members.join(leaders, "band").checkpoint()  # buckets of at least two classes
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(sizes, "band").checkpoint()  # buckets of at least two classes
+    # The member that meets the most others over all its buckets lies in the middle of a group of copies.
+    middle = shared.groupBy("set_id").agg(F.sum("n").alias("met"))
+    leaders = shared.join(middle, "set_id").groupBy("band").agg(F.max(F.struct("met", "set_id"))["set_id"].alias("leader"))
+    shared = shared.drop("n").join(leaders, "band").checkpoint()
 
     facts = classes.select("set_id", "slot", "n_shingles", "signature")
 
