@@ -30,6 +30,7 @@ JOBS = {
         logins.pattern_one_or_more, logins.pattern_times_or_more, logins.pattern_consecutive,
         logins.pattern_combinations, logins.pattern_optional, logins.pattern_greedy, logins.pattern_group,
         logins.pattern_sequence, gauges.rolling_fold, gauges.flat_stretches, shop.purchase_funnel, payments.settlement_delay,
+        ads.billable_clicks, marketing.channel_retention, shop.bought_together, gauges.watermark_tradeoff, gauges.hourly_levels,
         delivery.sink_topic_json, delivery.sink_kv_set, delivery.sink_kv_hash, delivery.sink_search_index,
     ]
 }

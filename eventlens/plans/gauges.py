@@ -10,9 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import tumbling_start
 from eventlens.operators import rolling, windows
 from eventlens.operators.alerts import rising_alerts
 from eventlens.operators.ordered import Aggregate, Fold, aggregate_in_order, fold_rows
+from eventlens.operators.scan import Step, scan
 from eventlens.operators.transforms import (keep_listed, parity_key, rebalance, route_by_tag,
                                             shuffle_by_seed)
 from eventlens.session import work_dir
@@ -501,3 +503,56 @@ def flat_stretches(spark: SparkSession, base_dir: str, aggregate: Aggregate = LO
     out = aggregate_in_order(levels, ["id", "window_start"], ["ts", "seq"], aggregate)
     rest = [c for c in out.columns if c not in ("id", "window_start")]
     return out.select("id", "window_start", (F.col("window_start") + size).alias("window_end"), *rest)
+
+
+WATERMARK_TRADEOFF_SQL = f"""
+WITH n AS (SELECT greatest(coalesce(watermark_ts - window_start - 5, -1) + 1, 0) AS delay, count(*) AS n FROM ({_WATERMARK}) x GROUP BY 1)
+SELECT delay, CAST(sum(n) OVER () - sum(n) OVER (ORDER BY delay) AS BIGINT) AS lost, 1 - sum(n) OVER (ORDER BY delay) / sum(n) OVER () AS lost_share FROM n
+"""
+
+
+def watermark_tradeoff(spark: SparkSession, base_dir: str, size: int = SIZE, **kw) -> DataFrame:
+    """Readings that each watermark delay would lose; one row per delay that loses fewer than a shorter one.
+
+    Each reading has a smallest delay that keeps it: how long its window was
+    over when it arrived. One pass finds it for all readings, and all delays are
+    read off the counts per smallest delay. ``kw`` goes to the blocked scans.
+    """
+    readings = windows.watermark_before(sensor_log(spark, base_dir).select("seq", "ts"), "ts", ORDER, **kw)
+    over = F.col("watermark_ts") - tumbling_start("ts", size) - size
+    needed = F.greatest(F.coalesce(over + 1, F.lit(0)), F.lit(0)).alias("delay")
+    counts = readings.groupBy(needed).agg(F.count(F.lit(1)).alias("n"))
+    kept = scan(counts, [], ["delay"], [Step("kept", "sum", F.col("n"))], dedupe_on=None, **kw)
+    total = counts.agg(F.sum("n")).scalar()
+    lost = total - F.col("kept")
+    return kept.select("delay", lost.alias("lost"), (lost / total).alias("lost_share"))
+
+
+HOURLY_LEVELS_SQL = f"""
+WITH r AS (SELECT id, ts, vc, lead(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS until FROM ({_LEVELS}) s),
+     h AS (SELECT *, unnest(range(CAST(floor(ts / 3600) * 3600 AS BIGINT), greatest(coalesce(until, ts), ts + 1), 3600)) AS hour_start FROM r),
+     p AS (SELECT *, least(coalesce(until, ts), hour_start + 3600) - greatest(ts, hour_start) AS s FROM h)
+SELECT id, hour_start, count(*) FILTER (ts >= hour_start) AS readings, CAST(sum(s) AS BIGINT) AS seconds, sum(vc::BIGINT * s) / sum(s) AS mean_level
+FROM p GROUP BY id, hour_start HAVING sum(s) > 0
+"""
+
+
+def hourly_levels(spark: SparkSession, base_dir: str, size: int = 3600, **kw) -> DataFrame:
+    """Mean level of each gauge in every hour, weighted by how long each level held; silent hours included.
+
+    A level holds until the gauge's next reading in event time. Only a reading
+    whose level outlasts its hour becomes several rows, one for each hour of the
+    result. ``kw`` goes to the blocked scan.
+    """
+    levels = read_log(spark, base_dir, "sensor_log").select("seq", "id", "ts", "vc").filter("vc is not null")
+    held = scan(levels, ["id"], ["ts", "seq"], [Step("until", "next", F.col("ts"))], **kw)
+    last_second = F.greatest(F.coalesce(F.col("until") - 1, F.col("ts")), F.col("ts"))
+    hours = F.sequence(tumbling_start("ts", size), tumbling_start(last_second, size), F.lit(size).cast("bigint"))
+    parts = held.withColumn("hour_start", F.explode(hours))
+    covered = F.least(F.coalesce("until", "ts"), F.col("hour_start") + size) - F.greatest("ts", "hour_start")
+    parts = parts.withColumn("covered", covered)
+    return (parts.groupBy("id", "hour_start")
+            .agg(F.count_if(F.col("ts") >= F.col("hour_start")).alias("readings"), F.sum("covered").alias("seconds"),
+                 F.sum(F.col("vc") * F.col("covered")).alias("_area"))
+            .filter("seconds > 0")
+            .select("id", "hour_start", "readings", "seconds", (F.col("_area") / F.col("seconds")).alias("mean_level")))

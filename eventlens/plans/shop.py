@@ -215,3 +215,40 @@ def purchase_funnel(spark: SparkSession, base_dir: str, stages: tuple[str, ...]
     for more in counts[1:]:
         users = users.union(more)
     return users.groupBy("day_start").agg(*(F.count_if(F.col("stage") == i).alias(name) for i, name in enumerate(names)))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_behavior
+           WHERE behavior = 'buy' AND user_id IS NOT NULL AND item_id IS NOT NULL),
+     c AS (SELECT item_id, count(*) AS buyers FROM b GROUP BY item_id),
+     p AS (SELECT x.item_id AS item_a, y.item_id AS item_b, count(*) AS buyers_both
+           FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id < y.item_id GROUP BY 1, 2)
+SELECT item_a, item_b, buyers_both, ca.buyers AS buyers_a, cb.buyers AS buyers_b,
+       buyers_both::DOUBLE * (SELECT count(DISTINCT user_id) FROM b) / (ca.buyers::DOUBLE * cb.buyers) AS lift
+FROM p JOIN c ca ON ca.item_id = item_a JOIN c cb ON cb.item_id = item_b
+"""
+
+
+def bought_together(spark: SparkSession, base_dir: str, items_per_part: int = 2000) -> DataFrame:
+    """Pairs of items with common buyers, and how much likelier a buyer of one is to buy the other.
+
+    The work is one row for each pair that a user bought, added up in each task
+    before the shuffle. A user with more than ``items_per_part`` items is dealt
+    over several parts: an item stays in its own part on one side and visits
+    all parts on the other, so no task has to pair all that one user bought.
+    """
+    buys = (read_log(spark, base_dir, "user_behavior")
+            .filter("behavior = 'buy' and user_id is not null and item_id is not null")
+            .select("user_id", "item_id").distinct())
+    buyers = buys.groupBy("item_id").agg(F.count(F.lit(1)).alias("buyers"))
+    users = buys.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / items_per_part).cast("int").alias("parts"))
+    dealt = buys.join(buyers, "item_id").join(users, "user_id")
+    own = F.pmod(F.xxhash64("item_id"), F.col("parts")).cast("int")
+    a = dealt.select("user_id", own.alias("part"), F.col("item_id").alias("item_a"), F.col("buyers").alias("buyers_a"))
+    b = dealt.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                     F.col("item_id").alias("item_b"), F.col("buyers").alias("buyers_b"))
+    pairs = (a.join(b, ["user_id", "part"]).filter("item_a < item_b")
+             .groupBy("item_a", "item_b", "buyers_a", "buyers_b").agg(F.count(F.lit(1)).alias("buyers_both")))
+    n = users.agg(F.count(F.lit(1)).cast("double")).scalar()
+    lift = F.col("buyers_both") * n / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return pairs.select("item_a", "item_b", "buyers_both", "buyers_a", "buyers_b", lift.alias("lift"))
