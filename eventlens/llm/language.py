@@ -111,18 +111,35 @@ def _share_rows(batches):
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([x.tobytes() for x in shares], pa.binary())], ["lang", "shares"])
 
 
+def pick_each(rows: DataFrame, group: str, count: int) -> DataFrame:
+    """``count`` distinct rows of each group, or all it has: those whose ``id`` has the lowest hash.
+
+    Only rows with hashes low enough for their group's size are ranked, about
+    twice as many as wanted. So a group with most of the rows is no more work
+    for one task than any other. Groups must be few, like languages.
+    """
+    shares = rows.groupBy(group).agg(((2 * count + 50) / F.approx_count_distinct("id")).alias("share"))
+    low = (
+        rows.withColumn("place", F.xxhash64("id")).join(F.broadcast(shares), group)
+        .where(F.col("place") / 2.0**63 <= 2 * F.col("share") - 1).drop("share").distinct()
+    )
+    turn = F.row_number().over(Window.partitionBy(group).orderBy("place", "id"))
+    return low.withColumn("turn", turn).where(F.col("turn") <= count).select(rows.columns)
+
+
 def train_language(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
                    sample: int = SAMPLE) -> LanguageModel:
     """Fit the machines on at most ``sample`` documents of each language, picked by a hash of the id.
 
-    Rows without an id, a text or a language are left out.
+    Rows without an id, a text or a language are left out. An id that is
+    repeated within a language counts once, with its first text in byte order.
     """
     prepare(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    picked = docs.select("id", "lang").withColumn("turn", turn).where(F.col("turn") <= sample).select("id", "lang")
+    picked = pick_each(docs.select("id", "lang"), "lang", sample)
     rows = (
-        docs.join(F.broadcast(picked), ["id", "lang"]).select("lang", "text")  # ``sample`` ids a language at most
+        docs.join(F.broadcast(picked), ["id", "lang"])  # ``sample`` ids a language at most
+        .groupBy("id", "lang").agg(F.min("text").alias("text")).select("lang", "text")
         .mapInArrow(_share_rows, "lang string, shares binary").toArrow()
     )
     langs = np.array(rows["lang"].to_pylist(), object)

@@ -12,7 +12,7 @@ from eventlens.llm import bpe
 from eventlens.llm.contamination import benchmark_overlap
 from eventlens.llm.fingerprints import compare_neighbours
 from eventlens.llm.graph import components
-from eventlens.llm.language import predict_language, train_language
+from eventlens.llm.language import pick_each, predict_language, train_language
 from eventlens.llm.lattice import Pieces, text_likelihood
 from eventlens.llm.minhash import near_duplicates
 from eventlens.llm.pagetext import extract_text, main_text
@@ -201,6 +201,14 @@ def test_language(spark, docs, empty):
     assert predict_language(empty, model).count() == 0
 
 
+def test_a_sample_of_each_group(spark):
+    rows = spark.range(40_000).selectExpr("id", "if(id % 100 = 0, 'small', if(id % 4000 = 1, 'tiny', 'large')) AS lang")
+    places = rows.selectExpr("id", "lang", "xxhash64(id) AS place").collect()
+    expected = {r.id for lang in ("small", "tiny", "large") for r in sorted((r for r in places if r.lang == lang), key=lambda r: r.place)[:30]}
+    found = [r.id for r in pick_each(rows.crossJoin(spark.range(5).select()), "lang", 30).collect()]
+    assert len(found) == 70 and set(found) == expected
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a="</p>"</script></head><body><header><a href=/>Home</a></header>
     <nav><ul><li><a href=/a>A</a></li></ul></nav><div class="cookie-notice">We use cookies on this site.</div>
