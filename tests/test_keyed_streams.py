@@ -2,11 +2,14 @@
 
 import os
 import random
+import subprocess
+import sys
 import time
 from datetime import datetime, timedelta, timezone
 
 import brute
 import pytest
+from pyspark import cloudpickle
 
 from eventlens.sources.logs import LOG_SCHEMAS
 from eventlens.streaming import arrival, keyed
@@ -90,3 +93,37 @@ def test_a_live_session_closes_in_silence(spark, tmp_path):
             query.stop()
     (id_, start, stop, readings, total), = feed.rows(keyed.ArrivalSessions)
     assert (id_, stop - start, readings, total) == ("a", 6_000_000, 2, 11)
+
+
+@pytest.fixture
+def default_store(spark):
+    """The state store of a session that names none."""
+    own = spark.conf.get(keyed.STATE_STORE)
+    spark.conf.set(keyed.STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    yield spark.conf.get(keyed.STATE_STORE)
+    spark.conf.set(keyed.STATE_STORE, own)
+
+
+NOON = datetime(2024, 1, 1, 12, tzinfo=timezone.utc)
+MICROS = int(NOON.timestamp()) * 1_000_000
+STARTED = {
+    "login_failure_bursts": (
+        "login_log", lambda *to: keyed.start_login_pattern(*to, keyed.FailureBursts(2)), keyed.FailureBursts,
+        [(1, 7, "", "fail", 97), (2, 7, "", "fail", 98), (3, None, None, None, keyed.CLOSING)], (7, 1, 2, 97, 98, 2)),
+}
+
+
+@pytest.mark.parametrize("name", STARTED)
+def test_jobs_run_in_a_session_with_the_default_state_store(spark, tmp_path, default_store, name):
+    log, start, job, rows, result = STARTED[name]
+    feed = Feed(spark, tmp_path, log)
+    feed.add(rows)
+    feed.run(start)
+    assert feed.rows(job) == [result]
+    assert spark.conf.get(keyed.STATE_STORE) == default_store
+
+
+def test_a_job_loads_where_the_package_is_missing(tmp_path):
+    code = "import pickle, sys; print(pickle.load(sys.stdin.buffer).gap, 'eventlens' in sys.modules)"
+    done = subprocess.run([sys.executable, "-I", "-c", code], input=cloudpickle.dumps(keyed.Sessions(5, 2)), capture_output=True, cwd=tmp_path)
+    assert done.stdout.split() == [b"5", b"False"], done.stderr.decode()
