@@ -110,6 +110,9 @@ STARTED = {
     "login_failure_bursts": (
         "login_log", lambda *to: keyed.start_login_pattern(*to, keyed.FailureBursts(2)), keyed.FailureBursts,
         [(1, 7, "", "fail", 97), (2, 7, "", "fail", 98), (3, None, None, None, keyed.CLOSING)], (7, 1, 2, 97, 98, 2)),
+    "order_timeouts": (
+        "order_log", keyed.start_order_timeouts, keyed.OrderTimeouts,
+        [(1, 5, "create", "", 100), (2, 5, "pay", "x", 110), (3, None, None, None, keyed.CLOSING)], (5, 1, 100, "paid", 2, 110)),
 }
 
 
