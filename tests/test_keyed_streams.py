@@ -113,6 +113,9 @@ STARTED = {
     "order_timeouts": (
         "order_log", keyed.start_order_timeouts, keyed.OrderTimeouts,
         [(1, 5, "create", "", 100), (2, 5, "pay", "x", 110), (3, None, None, None, keyed.CLOSING)], (5, 1, 100, "paid", 2, 110)),
+    "pattern_followed_by_any": (
+        "login_log", lambda *to: keyed.start_login_pattern(*to, keyed.FailureThenSuccess(60)), keyed.FailureThenSuccess,
+        [(1, 7, "", "fail", 97), (2, 7, "", "success", 98), (3, None, None, None, keyed.CLOSING)], (7, 1, 2, 97, 98)),
 }
 
 
