@@ -129,6 +129,14 @@ def test_jobs_run_in_a_session_with_the_default_state_store(spark, tmp_path, def
     assert spark.conf.get(keyed.STATE_STORE) == default_store
 
 
+def test_reconciliation_runs_in_a_session_with_the_default_state_store(spark, tmp_path, default_store):
+    orders, receipts = Feed(spark, tmp_path / "orders", "order_log"), Feed(spark, tmp_path / "receipts", "receipt_log")
+    orders.add([(1, 5, "pay", "x", 100), (10 ** 17, None, None, None, keyed.CLOSING)])
+    receipts.add([(2, "x", "card", 103), (10 ** 17, None, None, keyed.CLOSING)])
+    keyed.start_reconciliation(spark, orders.source, receipts.source, f"{tmp_path}/job", f"{orders.result}-job").awaitTermination()
+    assert orders.rows(keyed.Reconciliation) == [("x", 5, 1, 100, 2, 103, "card")]
+
+
 def test_a_job_loads_where_the_package_is_missing(tmp_path):
     code = "import pickle, sys; print(pickle.load(sys.stdin.buffer).gap, 'eventlens' in sys.modules)"
     done = subprocess.run([sys.executable, "-I", "-c", code], input=cloudpickle.dumps(keyed.Sessions(5, 2)), capture_output=True, cwd=tmp_path)
