@@ -116,6 +116,9 @@ STARTED = {
     "pattern_followed_by_any": (
         "login_log", lambda *to: keyed.start_login_pattern(*to, keyed.FailureThenSuccess(60)), keyed.FailureThenSuccess,
         [(1, 7, "", "fail", 97), (2, 7, "", "success", 98), (3, None, None, None, keyed.CLOSING)], (7, 1, 2, 97, 98)),
+    "rising_alert": (
+        "sensor_log", keyed.start_rising_alerts, keyed.RisingAlerts,
+        [(1, "a", 100, 5, None), (2, None, keyed.CLOSING, None, None)], ("a", 105, 1)),
 }
 
 
