@@ -119,6 +119,9 @@ STARTED = {
     "rising_alert": (
         "sensor_log", keyed.start_rising_alerts, keyed.RisingAlerts,
         [(1, "a", 100, 5, None), (2, None, keyed.CLOSING, None, None)], ("a", 105, 1)),
+    "window_session_arrival": (
+        "sensor_log", keyed.start_arrival_sessions, keyed.ArrivalSessions,
+        [(1, "a", 100, 5, NOON), (2, None, keyed.CLOSING, None, None)], ("a", MICROS, MICROS + 5_000_000, 1, 5)),
 }
 
 
