@@ -122,6 +122,9 @@ STARTED = {
     "window_session_arrival": (
         "sensor_log", keyed.start_arrival_sessions, keyed.ArrivalSessions,
         [(1, "a", 100, 5, NOON), (2, None, keyed.CLOSING, None, None)], ("a", MICROS, MICROS + 5_000_000, 1, 5)),
+    "window_session_event": (
+        "sensor_log", keyed.start_sessions, keyed.Sessions,
+        [(1, "a", 100, 5, None), (2, None, keyed.CLOSING, None, None)], ("a", 100, 105, 1, 5)),
 }
 
 
