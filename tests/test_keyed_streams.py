@@ -150,3 +150,13 @@ def test_a_job_loads_where_the_package_is_missing(tmp_path):
     code = "import pickle, sys; print(pickle.load(sys.stdin.buffer).gap, 'eventlens' in sys.modules)"
     done = subprocess.run([sys.executable, "-I", "-c", code], input=cloudpickle.dumps(keyed.Sessions(5, 2)), capture_output=True, cwd=tmp_path)
     assert done.stdout.split() == [b"5", b"False"], done.stderr.decode()
+
+
+def test_a_record_counts_though_the_clock_stands_still(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "sensor_log")
+    start = lambda *to: keyed.start_windows(*to, delay=0)
+    feed.add([(1, "a", 100, 5, None), (2, "a", 101, 5, None)])
+    feed.run(start)
+    feed.add([(3, "a", 101, 5, None), (4, None, keyed.CLOSING, None, None)])
+    feed.run(start)
+    assert feed.rows(keyed.Windows) == [("a", 100, 105, 3)]
