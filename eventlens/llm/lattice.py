@@ -9,9 +9,9 @@ weights start from their order in the vocabulary file and are fitted to all
 distinct training words by expectation maximisation.
 
 A word seen in training is also one arc of its own. Its weight depends on the
-group of texts (languages, mostly) that a text belongs to; groups are found on
-a sample of training texts, words are counted in all. In each group the share
-of words seen once is left to the pieces. Along a text the weights move towards
+group of texts (languages, mostly) that a text belongs to; groups are fitted to
+all training texts, and words are counted in all. In each group the share of
+words seen once is left to the pieces. Along a text the weights move towards
 the words it has used so far, as under a Dirichlet prior. A text's probability
 is the sum over all groups.
 """
@@ -34,7 +34,8 @@ HEAD = 1 << 19  # most frequent words, at most, whose scores every task holds; t
 PRIOR = 0.1  # pseudo-count of each piece
 TRUST = 3000.0  # words of a text that the corpus as a whole counts for
 GROUPS = 8  # groups of texts
-GROUP_SAMPLE = 2000  # training texts that the groups are found on, at most
+GROUP_START = 2000  # training texts that give the first guess of the groups, at most
+GROUP_TURNS = 10  # of fitting the groups, at most, each over all training texts
 CELLS = 1024  # hashed words by which texts are compared
 ELSEWHERE = 0.2  # share of the words new to a group that other groups have; the pieces make up the others
 IN_GROUP = [f"group{k}" for k in range(GROUPS)]
@@ -150,14 +151,56 @@ def _centres(rows: np.ndarray, starts: int = 10, turns: int = 15) -> np.ndarray:
     return centres
 
 
-def _find_groups(docs: DataFrame) -> np.ndarray:
-    """Group middles from the texts whose ids have the smallest hashes."""
-    docs = docs.where("not held_out and id is not null and text is not null").withColumn("turn", F.xxhash64("id"))
-    last = docs.select("turn").orderBy("turn").limit(GROUP_SAMPLE).agg(F.max("turn")).first()[0]
-    some = docs.where(F.col("turn") <= F.lit(last)).limit(GROUP_SAMPLE).select("text").mapInArrow(_share_rows, "shares binary").toArrow()
+def _first_groups(docs: DataFrame) -> np.ndarray:
+    """A first guess of the group middles, from the texts whose ids have the smallest hashes."""
+    docs = docs.where("id is not null and text is not null").withColumn("turn", F.xxhash64("id"))
+    last = docs.select("turn").orderBy("turn").limit(GROUP_START).agg(F.max("turn")).first()[0]
+    some = docs.where(F.col("turn") <= F.lit(last)).limit(GROUP_START).select("text").mapInArrow(_share_rows, "shares binary").toArrow()
     return _centres(np.frombuffer(b"".join(some["shares"].to_pylist()), np.float32).reshape(-1, CELLS))
 
 
+def _cell_rows(batches):
+    """The hashed words of each slice of texts, two bytes a word, and where each text begins."""
+    for batch in pieces(batches, "text"):
+        hashes, _, _, first = words(*flat(batch.column("text")))
+        cells = (hashes & np.uint64(CELLS - 1)).astype(np.uint16)
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (cells, first.astype(np.int64))], ["cells", "first"])
+
+
+def _group_sums(middles: np.ndarray):
+    """Summed shares of the texts nearest to each middle; the last place of a group has their likeness to it."""
+    def add(batches):
+        sums = np.zeros((GROUPS, CELLS + 1))
+        for batch in batches:
+            for cells, first in zip(*(column.to_pylist() for column in batch.columns)):
+                shares = _shares(np.frombuffer(cells, np.uint16).astype(np.uint64), np.frombuffer(first, np.int64))
+                like = shares @ middles.T
+                near = np.eye(GROUPS)[like.argmax(axis=1)].T
+                sums[:, :-1] += near @ shares
+                sums[:, -1] += near @ like.max(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "n"])
+    return add
+
+
+def _find_groups(docs: DataFrame) -> np.ndarray:
+    """Group middles fitted to all training texts, until these hardly get more like them."""
+    docs = docs.where("not held_out")
+    middles, best = _first_groups(docs), 0.0
+    texts = docs.select("text").mapInArrow(_cell_rows, "cells binary, first binary").checkpoint()
+    for _ in range(GROUP_TURNS):
+        found = texts.mapInArrow(_group_sums(middles), "place long, n double").groupBy("place").agg(F.sum("n")).toArrow()
+        sums = np.zeros(GROUPS * (CELLS + 1))
+        sums[found[0].to_numpy()] = found[1].to_numpy()
+        sums = sums.reshape(GROUPS, -1)
+        fit = sums[:, -1].sum()
+        if fit <= best * 1.0001:
+            break
+        best = fit
+        middles = sums[:, :-1] / np.maximum(np.linalg.norm(sums[:, :-1], axis=1, keepdims=True), 1e-9)
+        middles = middles.round(9)  # tasks may add up in another order next time
+    return middles
+
+
 def _word_counts(centres: np.ndarray):
     """Each distinct word of a slice, with its training count in every group."""
     lower = np.arange(256, dtype=np.uint8)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe
+from eventlens.llm import bpe, lattice
 from eventlens.llm.contamination import benchmark_overlap
 from eventlens.llm.fingerprints import compare_neighbours
 from eventlens.llm.graph import components
@@ -150,6 +150,22 @@ def test_likelihood_base_equals_counts(docs, rows, empty):
     assert text_likelihood(empty, held_out, path).count() == 0
 
 
+def test_text_groups_are_fitted_to_all_texts(spark, monkeypatch):
+    for name in ("GROUP_START", "GROUP_SAMPLE"):
+        monkeypatch.setattr(lattice, name, 40, raising=False)
+    random.seed(4)
+    tongues = [["".join(random.choices("abcdeilnorst", k=5)) for _ in range(60)] for _ in range(lattice.GROUPS)]
+    texts = [" ".join(random.choices(tongues[i % lattice.GROUPS], k=50)) for i in range(800)]
+    table = spark.createDataFrame([(i, i >= 700, text) for i, text in enumerate(texts)], "id long, held_out boolean, text string")
+    middles = lattice._find_groups(table)
+    (batch,) = lattice._share_rows(table.where("not held_out").select("text").toArrow().combine_chunks().to_batches())
+    shares = np.stack([np.frombuffer(x, np.float32) for x in batch["shares"].to_pylist()])
+    near = (shares @ middles.T).argmax(axis=1)
+    for k in set(near):
+        whole = shares[near == k].sum(axis=0)
+        assert np.allclose(middles[k], whole / np.linalg.norm(whole), atol=1e-5)
+
+
 def test_likelihood_fits_pieces_to_all_words(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     random.seed(9)
