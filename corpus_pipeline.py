@@ -48,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     rest = [c for c in docs.columns if c != "text"]
     row = F.struct(F.struct(*rest).alias("rest"), F.col("text").isNull().alias("empty")).alias("row")
-    cut = cut_repeats(docs.select("doc_id", "text", row), length=100).select("row", "kept_bytes")
+    cut = cut_repeats(docs.select("doc_id", "text", row), length=100, whole_characters=True).select("row", "kept_bytes")
     texts = kept_texts(cut).select("row.rest.*", F.when(~F.col("row.empty"), F.col("text")).alias("text"))
     if "n_chars" in rest:
         texts = texts.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

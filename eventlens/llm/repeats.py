@@ -133,23 +133,26 @@ def _listed(table: np.ndarray, shared_ids: np.ndarray, wanted: bool):
         for batch in batches:
             ids, keys = _keys(batch, shared_ids)
             batch = batch.set_column(batch.schema.get_field_index("key"), "key", pa.array(keys))
-            yield batch.filter(pa.array(maybe_present(table, ids ^ keys) == wanted))
+            found = maybe_present(table, ids ^ keys) == wanted
+            if found.any():
+                yield batch.filter(pa.array(found))
     return read
 
 
-def _cutter(length: int):
-    """Remove the windows that start at the listed places from each text."""
+def _cutter(length: int, whole_characters: bool):
+    """Remove the windows that start at the listed places from each text; without ``spans`` nothing goes."""
     def cut(batches):
         for batch in pieces(batches, "text", SLICE):
             data, offsets = flat(batch.column("text"))
             edge = np.zeros(len(data) + 1, np.int32)
-            lists = batch.column("spans")
-            found = lists.flatten()
-            owner = np.repeat(np.arange(batch.num_rows), lists.fill_null([]).value_lengths().to_numpy(zero_copy_only=False))
-            low, n = (found.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
-            low = low + offsets[owner]
-            np.add.at(edge, low, 1)
-            np.add.at(edge, low + n + length - 1, -1)
+            if "spans" in batch.schema.names:
+                lists = batch.column("spans")
+                found = lists.flatten()
+                owner = np.repeat(np.arange(batch.num_rows), lists.fill_null([]).value_lengths().to_numpy(zero_copy_only=False))
+                low, n = (found.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+                low = low + offsets[owner]
+                np.add.at(edge, low, 1)
+                np.add.at(edge, low + n + length - 1, -1)
             gone = np.cumsum(edge[:-1]) > 0
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
@@ -160,14 +163,16 @@ def _cutter(length: int):
             kept = data[~gone]
             ends = np.concatenate([[0], np.cumsum(np.diff(offsets) - removed)])
             texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int64).tobytes()), pa.py_buffer(kept.tobytes())])
-            rest = [c for c in batch.schema.names if c not in ("text", "spans")]
+            if whole_characters:
+                texts = pa.array([text.as_py().decode("utf-8", "ignore").encode() for text in texts], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in rest), texts.cast(pa.binary()), pa.array(np.diff(offsets)), pa.array(removed), pa.array(count(begins))],
-                [*rest, "kept_bytes", "n_bytes", "n_removed", "n_spans"])
+                [batch.column("row"), texts.cast(pa.binary()), pa.array(np.diff(offsets)), pa.array(removed), pa.array(count(begins))],
+                ["row", "kept_bytes", "n_bytes", "n_removed", "n_spans"])
     return cut
 
 
-def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text",
+                whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier in the corpus.
 
     Earlier means in a document of smaller id, or before it in the same
@@ -175,7 +180,8 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     never cross two documents. Every row of ``docs`` stays, with its columns
     other than the text, and gets ``kept_bytes`` (what is left, as UTF-8
     bytes, possibly cut inside a character), ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (maximal removed runs).
+    ``n_spans`` (maximal removed runs). With ``whole_characters``, characters
+    of which a part was removed are left out of ``kept_bytes``.
 
     Null and empty texts give 0 bytes. Rows without an id come first. Equal
     rows count as one document, so a repeated row does not remove itself;
@@ -233,23 +239,17 @@ def cut_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", t
     marked = docs.select(F.struct(*rest).alias("row"), place.alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     kind = marked.schema["row"].dataType.simpleString()
     table = presence_table(found, document)
-    listed, others = (marked.mapInArrow(_listed(table, shared_ids, wanted), f"row {kind}, id long, key long, text string") for wanted in (True, False))
+    listed = marked.mapInArrow(_listed(table, shared_ids, True), f"row {kind}, id long, key long, text string")
+    cut, others = _cutter(length, whole_characters), _listed(table, shared_ids, False)
+    made = f"row {kind}, kept_bytes binary, n_bytes long, n_removed long, n_spans long"
+    # One Python step in each stage: every further one keeps a worker process of its own in each core's memory.
     return (
-        listed.join(found, ["id", "key"], "left").select("row", "text", "spans")
-        .union(others.select("row", "text", F.lit(None).cast("array<struct<low:int,n:int>>")))
-        .mapInArrow(_cutter(length), f"row {kind}, kept_bytes binary, n_bytes long, n_removed long, n_spans long")
+        listed.join(found, ["id", "key"], "left").select("row", "text", "spans").mapInArrow(cut, made)
+        .union(marked.mapInArrow(lambda batches: cut(others(batches)), made))
         .select("row.*", "kept_bytes", "n_bytes", "n_removed", "n_spans")
     )
 
 
 def kept_texts(cut: DataFrame, text_column: str = "text") -> DataFrame:
-    """Turn ``kept_bytes`` into text; characters of which a part was removed go."""
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema if f.name != "kept_bytes")
-
-    def decode(batches):
-        for batch in batches:
-            texts = [kept.as_py().decode("utf-8", "ignore") for kept in batch.column("kept_bytes")]
-            rest = [c for c in batch.schema.names if c != "kept_bytes"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(texts, pa.string())], [*rest, text_column])
-
-    return cut.mapInArrow(decode, f"{schema}, `{text_column}` string")
+    """Turn ``kept_bytes`` of whole characters into text."""
+    return cut.withColumn(text_column, F.make_valid_utf8(F.col("kept_bytes").cast("string"))).drop("kept_bytes")

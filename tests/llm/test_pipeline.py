@@ -62,6 +62,27 @@ def test_a_passage_stays_where_it_came_first(spark, folder, words):
     assert {(r.doc_id, r.text, r.n_chars) for r in found.collect()} == {(1, f"a {shared} b", len(shared) + 4), (2, "xy", 2)}
 
 
+def test_passages_are_cut_in_one_python_step_a_stage(spark, folder, words):
+    """Each step in a row holds a worker process of its own, which stays in memory for the stages after it."""
+    plan = pipeline.cut_repeated_passages(spark, _table(spark, [(1, " ".join(words[:60])), (2, "\u00e9" * 70)]), folder)
+    lines = plan._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth, steps = [], []  # Python steps above each line since the last shuffle
+    for line in lines:
+        indent = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        while depth and depth[-1][0] >= indent:
+            depth.pop()
+        above = depth[-1][1] if depth else 0
+        depth.append((indent, 0 if "Exchange" in line else above + ("MapInArrow" in line)))
+        steps.append(depth[-1][1])
+    assert max(steps) == 1
+
+
+def test_characters_cut_in_part_go(spark, folder):
+    text = "\u00e9" * 70  # 140 bytes: the strings from the third byte on came before
+    found = {r.doc_id: r.text for r in pipeline.cut_repeated_passages(spark, _table(spark, [(1, "a" + text), (2, text), (3, None)]), folder).collect()}
+    assert found[2] == "" and found[3] is None and set(found[1]) == {"a", "\u00e9"}
+
+
 def test_a_common_word_of_the_benchmark_drops_nothing(spark, folder, words):
     texts = [(1, " ".join(words[30:60] + words[2:13])), (2, " ".join(words[19:60])), (3, words[20]), (4, " ".join(words[2:11]))]
     assert _ids(pipeline.drop_contaminated(spark, _table(spark, texts), folder)) == [2, 4]
