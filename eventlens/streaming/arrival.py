@@ -1,10 +1,12 @@
-"""The shared clock of a log: every record with the largest event time that arrived before it.
+"""The shared clock of a log: every record with the largest event time that arrived before it (``before``).
 
 Whether a record is late depends on all records before it, of any key. This job
 writes that time beside each record once, in arrival order, and any number of
 keyed jobs (``streaming.keyed``) read the result as their stream. Each
 micro-batch becomes one folder, renamed into place when it is complete, so a
-batch that is run again after a failure changes nothing.
+batch that is run again after a failure changes nothing. Its records also tell
+the clock at its end (``after``), so a job that gets the whole folder need not
+wait for a later one to know how far time has come.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from eventlens.operators.scan import Step, scan
 from eventlens.sources.logs import LOG_SCHEMAS, read_log_stream
 from eventlens.streaming.common import start
 
-BEFORE = "before bigint"  # the added column; the smallest number for the first record
+ADDED = "before bigint, after bigint"  # the added columns; before is the smallest number for the first record
 NOTHING = -(2 ** 62)
 
 
@@ -26,15 +28,17 @@ def _folder(batch_id: int) -> str:
 
 
 def add_clock(batch: DataFrame, last_seq: int, latest: int) -> DataFrame:
-    """Records after ``last_seq`` with ``before``: the largest ``ts`` of those before, ``latest`` at least."""
-    new = scan(batch.filter(F.col("seq") > last_seq), [], ["seq"], [Step("before", "max_before", F.col("ts"))])
+    """Records after ``last_seq`` with the largest ``ts`` of those before and of the whole batch, ``latest`` at least."""
+    records = batch.filter(F.col("seq") > last_seq)
+    after = F.greatest(F.lit(records.agg(F.max("ts")).first()[0]).cast("bigint"), F.lit(latest))
+    new = scan(records, [], ["seq"], [Step("before", "max_before", F.col("ts"))])
     heartbeats = batch.filter(F.col("seq").isNull()).withColumn("before", F.lit(latest))
-    return new.withColumn("before", F.greatest("before", F.lit(latest))).unionByName(heartbeats)
+    return new.withColumn("before", F.greatest("before", F.lit(latest))).unionByName(heartbeats).withColumn("after", after)
 
 
 def start_clock(spark: SparkSession, source: str, log: str, checkpoint: str, clocked: str,
                 available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Copy ``log``, read as a stream in seq order, to ``clocked`` with ``before`` in every record.
+    """Copy ``log``, read as a stream in seq order, to ``clocked`` with ``before`` and ``after`` in every record.
 
     Repeated deliveries are left out. A batch takes up the clock from the
     folder of the batch before it.
@@ -84,4 +88,4 @@ def start_heartbeats(spark: SparkSession, source: str, log: str, checkpoint: str
 
 def read_clocked(spark: SparkSession, clocked: str, log: str) -> DataFrame:
     """The records of ``start_clock`` as a stream. A batch takes whole folders, so records stay in order."""
-    return spark.readStream.schema(f"{LOG_SCHEMAS[log]}, {BEFORE}").parquet(f"{clocked}/batch-*")
+    return spark.readStream.schema(f"{LOG_SCHEMAS[log]}, {ADDED}").parquet(f"{clocked}/batch-*")

@@ -6,10 +6,12 @@ import subprocess
 import sys
 import time
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import brute
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import Row
 
 from eventlens.sources.logs import LOG_SCHEMAS
 from eventlens.streaming import arrival, keyed
@@ -160,3 +162,50 @@ def test_a_record_counts_though_the_clock_stands_still(spark, tmp_path):
     feed.add([(3, "a", 101, 5, None), (4, None, keyed.CLOSING, None, None)])
     feed.run(start)
     assert feed.rows(keyed.Windows) == [("a", 100, 105, 3)]
+
+
+class Kept:
+    """Stands in for a key's state and timers; notes what is written."""
+
+    def __init__(self):
+        self.rows, self.timers, self.writes = {}, set(), []
+
+    def getListState(self, name, schema):
+        def put(rows):
+            self.writes.append(name)
+            self.rows[name] = rows
+
+        return SimpleNamespace(get=lambda: iter(self.rows.get(name, [])), put=put, clear=lambda: put([]))
+
+    def registerTimer(self, time):
+        self.timers.add(time)
+
+    def deleteTimer(self, time):
+        self.timers.remove(time)
+
+    def listTimers(self):
+        return iter(self.timers)
+
+
+def test_records_that_their_own_batch_settles_do_not_wait():
+    kept, job = Kept(), keyed.OrderTimeouts(900)
+    job.init(kept)
+    came = Row("order_id", "ts", "seq", "event_type", "_passed")
+    times = SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)
+    rows = job.handleInputRows((5,), iter([came(5, 100, 1, "create", 5000), came(5, 110, 2, "pay", 5000)]), times)
+    assert [tuple(row) for row in rows] == [(5, 1, 100, "paid", 2, 110)]
+    assert kept.writes == [] and not kept.timers
+    assert list(job.handleInputRows((5,), iter([came(5, 4990, 3, "create", 5000)]), times)) == []
+    assert kept.writes == ["memory"] and kept.timers == {5_890_001}  # open until its time limit
+    later = SimpleNamespace(getCurrentWatermarkInMs=lambda: 5_890_001)
+    assert [tuple(row) for row in job.handleExpiredTimer((5,), later, None)] == [(5, 3, 4990, "timeout", None, None)]
+    assert kept.rows["memory"] == [] and not kept.timers
+
+
+def test_every_record_tells_the_clock_at_the_end_of_its_batch(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "sensor_log")
+    feed.add([(1, "a", 100, 5, None), (2, "a", 109, 5, None), (3, "b", 104, 5, None)])
+    feed.add([(3, "b", 104, 5, None), (4, "b", 103, 5, None)])
+    arrival.start_clock(spark, feed.source, feed.log, f"{tmp_path}/clock", feed.clocked, max_files_per_trigger=1).awaitTermination()
+    rows = spark.read.parquet(f"{feed.clocked}/batch-*").orderBy("seq").select("seq", "after").collect()
+    assert [tuple(row) for row in rows] == [(1, 109), (2, 109), (3, 109), (4, 109)]
