@@ -72,18 +72,20 @@ class Pieces:
         n, size = letters.shape
         sums = np.zeros((size + 1, n), np.uint64)
         np.cumsum(byte_codes()[letters.T] * up[np.arange(size) % len(up), None], axis=0, out=sums[1:])
+        begun = np.zeros(1 << 19, bool)  # first bits of the pieces' hashes: few other strings get past them
+        begun[self.hashes >> np.uint64(45)] = True
         found = []
         for length in range(1, min(self.longest, size) + 1):
             hashes = spread((sums[length:] - sums[:-length]) * down[np.arange(size - length + 1) % len(down), None])
+            start, rows = np.nonzero(begun[hashes >> np.uint64(45)])
+            hashes = hashes[start, rows]
             at = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
-            start, rows = np.nonzero(self.hashes[at] == hashes)
-            found.append((start, start + length, rows, at[start, rows]))
-        start, end, rows, at = map(np.concatenate, zip(*found))
-        order = np.lexsort((start, end))
-        start, end, rows, at = start[order], end[order], rows[order], at[order]
-        cuts = np.flatnonzero((np.diff(start) != 0) | (np.diff(end) != 0)) + 1
-        for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(start)]):
-            yield start[low], end[low], rows[low:high], at[low:high]
+            hit = self.hashes[at] == hashes
+            start, rows, at = start[hit], rows[hit], at[hit]
+            cuts = np.searchsorted(start, np.arange(size - length + 2)).tolist()
+            found += [(i + length, i, rows[low:high], at[low:high]) for i, (low, high) in enumerate(zip(cuts, cuts[1:])) if high > low]
+        for end, start, rows, at in sorted(found, key=lambda arc: arc[:2]):
+            yield start, end, rows, at
 
     def score(self, shape: tuple[int, int], arcs, counts: np.ndarray | None = None) -> np.ndarray:
         """Log probability of each word, from the number and length of the words and their arcs.
@@ -91,6 +93,29 @@ class Pieces:
         ``counts`` gathers the expected uses of pieces; the arcs are a list then.
         """
         n, size = shape
+        lift = -self.logs.min() / 2  # for each byte, so that sums of plain probabilities stay within a float's range
+        if size * lift > 600:
+            return self._score_long(shape, arcs, counts)
+        weights, lifts = np.exp(self.logs), np.exp(lift * np.arange(size + 1))
+        forward = np.zeros((size + 1, n))
+        forward[0] = 1
+        for start, end, rows, at in arcs:
+            forward[end][rows] += forward[start][rows] * (weights[at] * lifts[end - start])
+        if counts is not None:
+            backward = np.zeros((size + 1, n))
+            backward[size] = 1
+            whole, uses = 1 / forward[size], []
+            arcs = sorted(arcs, key=lambda arc: -arc[1])
+            for start, end, rows, at in arcs:
+                through = backward[end][rows] * (weights[at] * lifts[end - start])
+                backward[start][rows] += through
+                uses.append(forward[start][rows] * through * whole[rows])
+            counts += np.bincount(np.concatenate([arc[3] for arc in arcs]), np.concatenate(uses), len(counts))
+        return np.log(forward[size]) - lift * size
+
+    def _score_long(self, shape: tuple[int, int], arcs, counts: np.ndarray | None) -> np.ndarray:
+        """``score`` in log space, for words whose probability may be too small for a float."""
+        n, size = shape
         forward = np.full((size + 1, n), -np.inf)
         forward[0] = 0
         for start, end, rows, at in arcs:
@@ -289,34 +314,47 @@ def _scored(model: Pieces, inside: float, sizes: np.ndarray, unseen: np.ndarray)
 def _summed(head: np.ndarray, counts: np.ndarray, scores: list[np.ndarray], total: float, trust: float):
     """Sums over the frequent words of each text, and its other words."""
     base = np.log10((counts + 0.5) / total)
+    fixed = float(np.log10(trust))
 
     def add(batches):
         for batch in pieces(batches, "text"):
             hashes, _, _, first = words(*flat(batch.column("text")))
             n = batch.num_rows
             owner = np.repeat(np.arange(n), np.diff(first))
-            at = np.searchsorted(head, hashes).clip(max=max(len(head) - 1, 0))
-            hit = head[at] == hashes if len(head) else np.zeros(len(hashes), bool)
-            known = at[hit]
-            order = np.lexsort((hashes, owner))  # stable: equal words stay in text order
+            order = np.argsort(hashes, kind="stable")  # equal words stay in text order, so those of one text are neighbours
+            ordered, owners = hashes[order], owner[order]
             new = np.ones(len(order), bool)
-            new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
+            new[1:] = ordered[1:] != ordered[:-1]
+            begins = np.flatnonzero(new)
+            distinct = ordered[begins]
+            place = np.searchsorted(head, distinct).clip(max=max(len(head) - 1, 0))
+            found = head[place] == distinct if len(head) else np.zeros(len(distinct), bool)
+            at = np.empty(len(order), np.int64)  # the word's place among the frequent ones
+            at[order] = np.repeat(np.where(found, place, -1), np.diff(np.append(begins, len(order))))
+            hit = at >= 0
+            known = at[hit]
+            new[1:] |= owners[1:] != owners[:-1]
             begins = np.flatnonzero(new)
             before = np.empty(len(order), np.int64)  # earlier uses of the word in its text
             before[order] = np.arange(len(order)) - np.repeat(begins, np.diff(np.append(begins, len(order))))
-            past = np.bincount(owner, np.log10(np.arange(len(owner)) - first[owner] + trust), n) + np.log10(np.diff(first) + trust)
-            again = before[hit]
+            sizes = np.diff(first)
+            past = np.cumsum(np.log10(np.arange(sizes.max() + 1) + trust))[sizes]
+            owners, again = owner[hit], before[hit]
+            repeats = np.flatnonzero(again)
+            again = again[repeats]
             sums = []
             for logs in scores:
-                fresh = logs[known].astype(float)
-                adapted = np.where(again > 0, np.log10(np.maximum(again, 1) + trust * 10 ** fresh), np.log10(trust) + fresh)
-                sums.append(pa.array(np.bincount(owner[hit], adapted, n) - past))
+                adapted = logs[known].astype(float)
+                used = np.log10(again + trust * 10 ** adapted[repeats])
+                adapted += fixed
+                adapted[repeats] = used
+                sums.append(pa.array(np.bincount(owners, adapted, n) - past))
             cells = pa.StructArray.from_arrays([pa.array(hashes[~hit].view(np.int64)), pa.array(before[~hit].astype(np.int32))], ["word", "before"])
             cuts = np.searchsorted(owner[~hit], np.arange(n + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), batch.column("key"), pa.array(np.diff(first) + 1),
-                pa.array(np.bincount(owner[hit], counts[known] > 0, n).astype(np.int64)),
-                pa.array(np.bincount(owner[hit], base[known], n)), *sums,
+                pa.array(np.bincount(owners, counts[known] > 0, n).astype(np.int64)),
+                pa.array(np.bincount(owners, base[known], n)), *sums,
                 pa.ListArray.from_arrays(cuts, cells)], ["id", "key", "n_tokens", "n_known", "base", *IN_GROUP, "rare"])
     return add
 

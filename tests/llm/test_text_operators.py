@@ -191,6 +191,20 @@ def test_likelihood_fits_pieces_to_all_words(spark, monkeypatch):
     assert np.allclose(loaded[0].logs, plain.logs, atol=1e-6)
 
 
+def test_short_words_score_as_in_log_space():
+    model = Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model.logs[::7] -= 9  # a wide range of weights
+    model.logs -= np.logaddexp.reduce(model.logs)
+    random.seed(3)
+    for size in (0, 1, 12, 40, 400):
+        letters = np.array([[32, *random.choices([*b"etaoinshr", 0, 195, 169, 255], k=size)] for _ in range(50)], np.uint8)
+        arcs = list(model.arcs(letters))
+        uses, plain = np.zeros(len(model.logs)), np.zeros(len(model.logs))
+        scores = model.score(letters.shape, arcs, uses)
+        assert np.allclose(scores, model._score_long(letters.shape, arcs, plain), rtol=1e-12)
+        assert np.allclose(uses, plain, atol=1e-9) and np.isfinite(scores).all()
+
+
 def test_severity_finds_toxic_words(spark, docs, empty):
     random.seed(5)
     plain = ["tree", "river", "stone", "cloud", "house", "bread", "light", "water"]
